@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, season_of
+from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 
 def batter_daily_line(current: DataFrame) -> DataFrame:
@@ -44,3 +45,24 @@ def batter_daily_table(current: DataFrame, register: DataFrame, stints: DataFram
     teams = batter_teams(register, stints)
     return (daily.join(teams, ["batter", "season"])
             .select("game_date", "batter", "at_bats", XBA, "teamID"))
+
+
+# Reference SQL (DuckDB).
+BATTER_DAILY_LINE_SQL = f"""
+WITH {_CUR}
+SELECT game_date, batter, count(DISTINCT at_bat_number) AS at_bats,
+       coalesce(median(estimated_ba_using_speedangle), 0.0) AS estimated_ba_using_speedangle
+FROM cur GROUP BY game_date, batter
+"""
+
+BATTER_DAILY_TABLE_SQL = f"""
+WITH {_CUR},
+d AS (SELECT game_date, batter, count(DISTINCT at_bat_number) AS at_bats,
+             coalesce(median(estimated_ba_using_speedangle), 0.0) AS estimated_ba_using_speedangle
+      FROM cur GROUP BY game_date, batter),
+t AS (SELECT DISTINCT r.key_mlbam AS batter, s.yearID AS season, s.teamID
+      FROM player_register r JOIN batting_stints s ON s.playerID = r.key_bbref
+      WHERE r.key_bbref IS NOT NULL)
+SELECT d.game_date, d.batter, d.at_bats, d.estimated_ba_using_speedangle, t.teamID
+FROM d JOIN t ON t.batter = d.batter AND t.season = year(d.game_date)
+"""

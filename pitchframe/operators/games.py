@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import BOT, TOP, batting_side
+from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 HEADER_COLUMNS = ["game_pk", "game_date", "home_team", "away_team"]
 
@@ -65,3 +66,42 @@ def game_results(current: DataFrame) -> DataFrame:
                         F.when(F.col("home_runs") > F.col("away_runs"), F.col("home_team"))
                         .when(F.col("away_runs") > F.col("home_runs"), F.col("away_team")))
             .select(*HEADER_COLUMNS, "home_runs", "away_runs", "total_runs", "winner"))
+
+
+# Reference SQL (DuckDB) for the game-level queries.
+
+GAME_HEADERS_SQL = "SELECT DISTINCT game_pk, game_date, home_team, away_team FROM pitches"
+
+TEAM_OPPONENTS_SQL = """
+WITH h AS (SELECT DISTINCT game_pk, game_date, home_team, away_team FROM pitches)
+SELECT game_pk, game_date, 'home' AS side, home_team AS team, away_team AS opponent FROM h
+UNION ALL
+SELECT game_pk, game_date, 'away' AS side, away_team AS team, home_team AS opponent FROM h
+"""
+
+STARTING_PITCHERS_SQL = f"""
+WITH {_CUR}
+SELECT game_pk, side, pitcher FROM (
+  SELECT game_pk, CASE WHEN inning_topbot = 'Top' THEN 'home' ELSE 'away' END AS side, pitcher,
+         row_number() OVER (PARTITION BY game_pk, inning_topbot
+                            ORDER BY at_bat_number, pitch_number) AS rn
+  FROM cur WHERE inning = 1 AND inning_topbot IN ('Top', 'Bot'))
+WHERE rn = 1
+"""
+
+GAME_LINEUPS_SQL = """
+SELECT DISTINCT game_pk, CASE WHEN inning_topbot = 'Bot' THEN 'home' ELSE 'away' END AS side, batter
+FROM pitches WHERE inning_topbot IN ('Top', 'Bot')
+"""
+
+GAME_RESULTS_SQL = f"""
+WITH {_CUR},
+r AS (SELECT game_pk, game_date, home_team, away_team, max(post_home_score) AS home_runs,
+             max(post_away_score) AS away_runs
+      FROM cur GROUP BY game_pk, game_date, home_team, away_team)
+SELECT game_pk, game_date, home_team, away_team, home_runs, away_runs,
+       CAST(home_runs + away_runs AS INTEGER) AS total_runs,
+       CASE WHEN home_runs > away_runs THEN home_team
+            WHEN away_runs > home_runs THEN away_team END AS winner
+FROM r
+"""

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import season_of
 from pitchframe.operators.games import game_results
+from pitchframe.operators.trailing import _form_ctes
+from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
+
+_FORM = _form_ctes()
 
 # The two header layouts of the exports: the older files spell the total-runs
 # lines OpenTotal/CloseTotal, the newer ones OpenOU/CloseOU.
@@ -122,3 +126,44 @@ def read_odds_exports(spark, path: str, layout: tuple[str, str]) -> DataFrame:
     df = spark.read.schema(schema).option("header", True).csv(path)
     return (df.withColumn("source_file", F.col("_metadata.file_name"))
             .withColumn("season", F.regexp_extract("source_file", r"(\d{4})", 1).cast("int")))
+
+
+# Reference SQL (DuckDB).
+_HOME_LINES = """hl AS (SELECT make_date(season, Date // 100, Date % 100) AS game_date,
+                   upper(trim(Team)) AS home_team, Rot,
+                   coalesce(OpenTotal, OpenOU) AS open_ou, coalesce(CloseTotal, CloseOU) AS close_ou
+            FROM (SELECT DISTINCT * FROM betting_lines WHERE VH = 'H')),
+hn AS (SELECT *, row_number() OVER (PARTITION BY game_date, home_team ORDER BY Rot) AS n FROM hl)"""
+
+_TOTALS = f"""r AS (SELECT game_pk, game_date, home_team, CAST(max(post_home_score) + max(post_away_score)
+                  AS INTEGER) AS total_runs FROM cur GROUP BY ALL),
+rn AS (SELECT *, row_number() OVER (PARTITION BY game_date, home_team ORDER BY game_pk) AS n FROM r),
+gt AS (SELECT rn.game_pk, rn.game_date, rn.home_team, rn.total_runs, hn.open_ou, hn.close_ou,
+              CASE WHEN hn.close_ou IS NULL THEN NULL WHEN rn.total_runs > hn.close_ou THEN 'over'
+                   WHEN rn.total_runs < hn.close_ou THEN 'under' ELSE 'push' END AS result
+       FROM rn LEFT JOIN hn USING (game_date, home_team, n))"""
+
+GAME_TOTALS_VS_LINE_SQL = f"WITH {_CUR}, {_HOME_LINES}, {_TOTALS} SELECT * FROM gt"
+
+OVER_UNDER_RATES_SQL = f"""
+WITH {_CUR}, {_HOME_LINES}, {_TOTALS},
+a AS (SELECT year(game_date) AS season, home_team, count(*) AS games,
+             count(*) FILTER (WHERE result = 'over') AS overs,
+             count(*) FILTER (WHERE result = 'under') AS unders,
+             count(*) FILTER (WHERE result = 'push') AS pushes
+      FROM gt WHERE result IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN overs + unders = 0 THEN NULL ELSE overs / (overs + unders) END AS over_rate FROM a
+"""
+
+GAME_FEATURES_WITH_LINES_SQL = f"""
+WITH {_FORM}, {_HOME_LINES},
+gn AS (SELECT *, row_number() OVER (PARTITION BY game_date, home_team ORDER BY game_pk) AS n FROM gf)
+SELECT gn.* EXCLUDE (n), hn.open_ou, hn.close_ou FROM gn LEFT JOIN hn USING (game_date, home_team, n)
+"""
+
+INGEST_ODDS_SQL = """
+SELECT DISTINCT season, make_date(season, Date // 100, Date % 100) AS game_date, Rot, VH,
+       upper(trim(Team)) AS Team, Pitcher, Open, Close,
+       coalesce(OpenOU, OpenTotal) AS OpenOU, coalesce(CloseOU, CloseTotal) AS CloseOU
+FROM betting_lines
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import count_if, dated_plate_appearance, rounded_ratio
+from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 PAIR = ["pitcher", "batter"]
 TOP_K = 10
@@ -121,3 +122,88 @@ def pitch_description_splits(current: DataFrame) -> DataFrame:
             .where(F.col("split_value").isNotNull())
             .groupBy("pitcher", "split", "split_value", "description")
             .agg(F.count(F.lit(1)).alias("pitches")))
+
+
+# Reference SQL (DuckDB).
+def _half_even_sql(num: str, den: str, places: int = 3) -> str:
+    s = 10 ** places
+    q = f"(({num}) * {s} // ({den}))"
+    r2 = f"(2 * ((({num}) * {s}) % ({den})))"
+    return (f"CASE WHEN ({den}) = 0 THEN NULL ELSE CAST(CASE WHEN {r2} > ({den}) "
+            f"OR ({r2} = ({den}) AND {q} % 2 = 1) THEN {q} + 1 ELSE {q} END AS DOUBLE) / {s} END")
+
+
+_PAIR_PA = ("count(DISTINCT CAST(game_date AS VARCHAR) || '#' || CAST(at_bat_number AS VARCHAR))")
+
+PITCH_OUTCOME_COUNTS_SQL = f"""
+WITH {_CUR}
+SELECT pitcher, game_date, pitch_type, description, count(*) AS pitches FROM cur
+WHERE pitcher IS NOT NULL AND game_date IS NOT NULL AND pitch_type IS NOT NULL AND description IS NOT NULL
+GROUP BY pitcher, game_date, pitch_type, description
+"""
+
+MATCHUP_PITCH_COUNTS_SQL = f"WITH {_CUR} SELECT pitcher, batter, count(*) AS pitches FROM cur GROUP BY pitcher, batter"
+
+MATCHUP_PLATE_APPEARANCES_SQL = (f"WITH {_CUR} SELECT pitcher, batter, {_PAIR_PA} AS pa "
+                                 "FROM cur GROUP BY pitcher, batter")
+
+MATCHUP_EVENT_COUNTS_SQL = f"""
+WITH {_CUR}
+SELECT pitcher, batter, events, count(*) AS count FROM cur WHERE events IS NOT NULL
+GROUP BY pitcher, batter, events
+"""
+
+MATCHUP_EVENT_SHARES_SQL = f"""
+WITH {_CUR},
+c AS (SELECT pitcher, batter, events, count(*) AS Count FROM cur WHERE events IS NOT NULL
+      GROUP BY pitcher, batter, events),
+p AS (SELECT pitcher, batter, {_PAIR_PA} AS Total_ABs FROM cur GROUP BY pitcher, batter)
+SELECT c.pitcher, c.batter, c.events, c.Count, p.Total_ABs, c.Count / p.Total_ABs AS Pct
+FROM c JOIN p USING (pitcher, batter)
+"""
+
+PITCHER_STRIKEOUT_RATES_SQL = f"""
+WITH {_CUR},
+p AS (SELECT pitcher, batter, {_PAIR_PA} AS pa FROM cur GROUP BY pitcher, batter),
+e AS (SELECT DISTINCT pitcher, batter, events FROM cur WHERE events IS NOT NULL),
+k AS (SELECT pitcher, count(*) FILTER (WHERE events = 'strikeout') AS strikeouts FROM cur GROUP BY pitcher),
+t AS (SELECT pitcher, CAST(sum(pa) AS BIGINT) AS pa FROM p GROUP BY pitcher),
+w AS (SELECT e.pitcher, CAST(sum(p.pa) AS BIGINT) AS weighted_pa FROM e JOIN p USING (pitcher, batter)
+      GROUP BY e.pitcher),
+j AS (SELECT k.pitcher, coalesce(t.pa, 0) AS pa, k.strikeouts, coalesce(w.weighted_pa, 0) AS weighted_pa
+      FROM k LEFT JOIN t USING (pitcher) LEFT JOIN w USING (pitcher))
+SELECT pitcher, pa, strikeouts, weighted_pa,
+       {_half_even_sql('strikeouts', 'pa')} AS k_rate,
+       {_half_even_sql('strikeouts', 'weighted_pa')} AS k_rate_event_weighted
+FROM j
+"""
+
+TOP_MATCHUPS_BY_PITCHES_SQL = f"""
+WITH {_CUR},
+c AS (SELECT pitcher, batter, count(*) AS pitches FROM cur GROUP BY pitcher, batter),
+r AS (SELECT pitcher, CAST(row_number() OVER (PARTITION BY pitcher ORDER BY pitches DESC, batter)
+             AS INTEGER) AS rank, batter, pitches FROM c)
+SELECT * FROM r WHERE rank <= {TOP_K}
+"""
+
+PFX_Z_HISTOGRAM_SQL = f"""
+WITH {_CUR}
+SELECT pfx_z + 0.0 AS pfx_z, count(*) AS count FROM cur WHERE pfx_z IS NOT NULL
+GROUP BY pfx_z + 0.0 ORDER BY 1
+"""
+
+EVENT_CODES_SQL = "SELECT DISTINCT events FROM pitches"
+
+PITCH_DESCRIPTION_SPLITS_SQL = f"""
+WITH {_CUR},
+d AS (SELECT * FROM cur WHERE description IS NOT NULL),
+s AS (SELECT pitcher, 'batter' AS split, CAST(batter AS VARCHAR) AS split_value, description FROM d
+      UNION ALL SELECT pitcher, 'batter_side', stand, description FROM d
+      UNION ALL SELECT pitcher, 'stadium', home_team, description FROM d
+      UNION ALL SELECT pitcher, 'month', CAST(month(game_date) AS VARCHAR), description FROM d
+      UNION ALL SELECT pitcher, 'inning', CAST(inning AS VARCHAR), description FROM d
+      UNION ALL SELECT pitcher, 'game', CAST(game_pk AS VARCHAR), description FROM d
+      UNION ALL SELECT pitcher, 'pitch_type', pitch_type, description FROM d)
+SELECT pitcher, split, split_value, description, count(*) AS pitches FROM s
+WHERE split_value IS NOT NULL GROUP BY pitcher, split, split_value, description
+"""

@@ -149,3 +149,60 @@ def register_names(register: DataFrame) -> DataFrame:
                        F.when(F.col("e.key_fangraphs") == UNKNOWN_ID, F.lit(None).cast("long"))
                        .otherwise(F.col("e.key_fangraphs")).alias("IDfg"))
 
+
+
+# Reference SQL (DuckDB).
+CLEAN_REGISTER_SQL = """
+SELECT * FROM player_register
+WHERE key_mlbam IS NOT NULL AND key_mlbam <> -1 AND key_fangraphs IS DISTINCT FROM -1
+"""
+
+
+def lookup_player_sql(name_last: str, name_first: str) -> str:
+    def q(v: str) -> str:
+        return "'" + v.replace("'", "''") + "'"
+    return (f"SELECT * FROM player_register WHERE lower(trim(name_last)) = lower(trim({q(name_last)})) "
+            f"AND lower(trim(name_first)) = lower(trim({q(name_first)}))")
+
+
+RESOLVE_NAMES_SQL = """
+WITH n AS (SELECT DISTINCT trim(name_first) || ' ' || trim(name_last) AS full_name
+           FROM player_register WHERE name_first IS NOT NULL AND name_last IS NOT NULL),
+t AS (SELECT full_name, lower(trim(string_split(full_name, ' ')[1])) AS f,
+             lower(trim(string_split(full_name, ' ')[2])) AS l FROM n)
+SELECT DISTINCT t.full_name, r.key_person, r.key_mlbam
+FROM t JOIN player_register r ON lower(trim(r.name_first)) = t.f AND lower(trim(r.name_last)) = t.l
+"""
+
+CROSSWALK_IDS_SQL = """
+SELECT DISTINCT s.playerID, s.yearID, s.stint, s.teamID, r.key_mlbam
+FROM batting_stints s JOIN player_register r ON s.playerID = r.key_bbref
+WHERE r.key_mlbam IS NOT NULL AND r.key_mlbam <> -1
+"""
+
+SEASON_TEAM_STINTS_SQL = """
+SELECT DISTINCT playerID, yearID, teamID FROM batting_stints
+WHERE yearID IN (SELECT DISTINCT year(game_date) FROM pitches)
+"""
+
+MULTI_STINT_BATTERS_SQL = """
+SELECT playerID, yearID, count(DISTINCT teamID) AS n_teams, list_sort(list_distinct(list(teamID))) AS teams
+FROM batting_stints GROUP BY playerID, yearID HAVING count(DISTINCT teamID) >= 2
+"""
+
+# Transitive closure over shared IDs; fine for the small test tables only.
+PLAYER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT key_person, 'm:' || CAST(key_mlbam AS VARCHAR) AS token FROM player_register
+    WHERE key_mlbam IS NOT NULL AND key_mlbam <> -1
+  UNION SELECT key_person, 'f:' || CAST(key_fangraphs AS VARCHAR) FROM player_register
+    WHERE key_fangraphs IS NOT NULL AND key_fangraphs <> -1
+  UNION SELECT key_person, 'b:' || key_bbref FROM player_register WHERE key_bbref IS NOT NULL
+  UNION SELECT key_person, 'r:' || key_retro FROM player_register WHERE key_retro IS NOT NULL),
+edges AS (SELECT DISTINCT a.key_person AS src, b.key_person AS dst FROM links a JOIN links b USING (token)),
+reach(src, dst) AS (
+  SELECT key_person, key_person FROM player_register
+  UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst)
+SELECT src AS key_person, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
+FROM reach GROUP BY src
+"""

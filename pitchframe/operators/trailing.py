@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import TOP, XBA, batting_side, slot_label
 from pitchframe.operators.games import HEADER_COLUMNS, game_headers
+from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 WINDOW_DAYS = 28
 SLOTS = 9
@@ -197,3 +198,60 @@ def team_day_targets(current: DataFrame, team: str, day) -> DataFrame:
     """Current pitches of the games ``team`` played (home or away) on ``day``."""
     return current.where((F.col("game_date") == F.lit(day).cast("date"))
                          & ((F.col("home_team") == team) | (F.col("away_team") == team)))
+
+
+# Reference SQL (DuckDB): the same measures by a plain range join over pitch
+# rows, without day reduction or buckets. ``_form_ctes`` builds the shared
+# steps; each query selects from them.
+def _form_ctes(window_days: int = WINDOW_DAYS, rank_limit: int = RANK_LIMIT) -> str:
+    return f"""{_CUR},
+st AS (SELECT game_pk, game_date, side, pitcher FROM (
+         SELECT game_pk, game_date, CASE WHEN inning_topbot = 'Top' THEN 'home' ELSE 'away' END AS side,
+                pitcher, row_number() OVER (PARTITION BY game_pk, inning_topbot
+                                            ORDER BY at_bat_number, pitch_number) AS rn
+         FROM cur WHERE inning = 1 AND inning_topbot IN ('Top', 'Bot')) WHERE rn = 1),
+ptx AS (SELECT s.game_pk, s.side, s.pitcher, count(c.estimated_ba_using_speedangle) AS n_xba,
+               median(c.estimated_ba_using_speedangle) AS xba_28d
+        FROM st s LEFT JOIN cur c ON c.pitcher = s.pitcher
+             AND c.game_date BETWEEN s.game_date - {window_days} AND s.game_date - 1
+        GROUP BY s.game_pk, s.side, s.pitcher),
+lu AS (SELECT DISTINCT game_pk, game_date,
+              CASE WHEN inning_topbot = 'Bot' THEN 'home' ELSE 'away' END AS side, batter
+       FROM cur WHERE inning_topbot IN ('Top', 'Bot')),
+bf AS (SELECT l.game_pk, l.side, l.batter,
+              count(DISTINCT CASE WHEN c.game_date IS NOT NULL
+                    THEN CAST(c.game_date AS VARCHAR) || '#' || CAST(c.at_bat_number AS VARCHAR) END) AS pa_28d,
+              median(c.estimated_ba_using_speedangle) AS xba_28d
+       FROM lu l LEFT JOIN cur c ON c.batter = l.batter
+            AND c.game_date BETWEEN l.game_date - {window_days} AND l.game_date - 1
+       GROUP BY l.game_pk, l.side, l.batter),
+tb AS (SELECT game_pk, side, batter, pa_28d,
+              CAST(rank() OVER (PARTITION BY game_pk, side ORDER BY pa_28d DESC) AS DOUBLE)
+              + (count(*) OVER (PARTITION BY game_pk, side, pa_28d) - 1) / 2.0 AS avg_rank
+       FROM bf WHERE pa_28d >= 1),
+tk AS (SELECT * FROM tb WHERE avg_rank < {rank_limit}),
+sl AS (SELECT b.game_pk, b.side,
+              CAST(row_number() OVER (PARTITION BY b.game_pk, b.side
+                                      ORDER BY round(b.xba_28d, 6) DESC, b.batter) AS INTEGER) AS rank,
+              b.batter, b.xba_28d
+       FROM bf b JOIN tk USING (game_pk, side, batter) WHERE b.xba_28d IS NOT NULL),
+hdr AS (SELECT DISTINCT game_pk, game_date, home_team, away_team FROM cur),
+feat AS (SELECT game_pk, CASE WHEN side = 'home' THEN 'homeP_xBA_4weeks' ELSE 'awayP_xBA_4weeks' END AS f,
+                xba_28d AS v FROM ptx
+         UNION ALL
+         SELECT game_pk, side || CAST(rank AS VARCHAR) AS f, xba_28d AS v FROM sl WHERE rank <= {SLOTS}),
+gf AS (SELECT h.game_pk, h.game_date, h.home_team, h.away_team,
+              {", ".join(f"max(v) FILTER (WHERE f = '{n}') AS {n}" for n in FEATURE_COLUMNS)}
+       FROM hdr h LEFT JOIN feat USING (game_pk)
+       GROUP BY h.game_pk, h.game_date, h.home_team, h.away_team)"""
+
+
+PITCHER_TRAILING_XBA_SQL = f"WITH {_form_ctes()} SELECT game_pk, side, pitcher, n_xba, xba_28d FROM ptx"
+BATTER_TRAILING_FORM_SQL = f"WITH {_form_ctes()} SELECT game_pk, side, batter, pa_28d, xba_28d FROM bf"
+TOP_BATTERS_BY_PA_SQL = f"WITH {_form_ctes()} SELECT game_pk, side, batter, pa_28d, avg_rank FROM tk"
+LINEUP_SLOT_RANKS_SQL = (f"WITH {_form_ctes()} SELECT game_pk, side, rank, "
+                         "side || CAST(rank AS VARCHAR) AS slot, batter, xba_28d FROM sl")
+GAME_FEATURES_SQL = f"WITH {_form_ctes()} SELECT * FROM gf"
+TEAM_DAY_FEATURES_SQL = f"""WITH {_form_ctes()},
+p AS (SELECT arg_max(home_team, game_pk) AS t, arg_max(game_date, game_pk) AS d FROM pitches)
+SELECT gf.* FROM gf, p WHERE gf.game_date = p.d AND (gf.home_team = p.t OR gf.away_team = p.t)"""

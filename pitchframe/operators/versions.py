@@ -37,3 +37,24 @@ def drop_deprecated_columns(df: DataFrame) -> DataFrame:
     ``spin_dir``, stays.
     """
     return df.select(*[c for c in df.columns if not DEPRECATED.search(c)])
+
+
+def _nan_free_columns() -> str:
+    # The NaN test goes through text: DuckDB folds isnan() to false from
+    # Parquet statistics that do not record NaN.
+    from pitchframe.sources.tables import DOUBLE_PITCH_COLUMNS
+    return ", ".join(f"CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END AS {c}"
+                     for c in DOUBLE_PITCH_COLUMNS)
+
+
+# DuckDB SQL over a view ``pitches`` of the landed rows: ``px`` is every row
+# with NaN read as NULL, ``cur`` the current version of every pitch. Reference
+# queries start with ``WITH`` + this text.
+CURRENT_PITCHES_CTE = (
+    f"px AS (SELECT * REPLACE ({_nan_free_columns()}) FROM pitches), "
+    "cur AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY game_pk, at_bat_number, pitch_number ORDER BY updated_at DESC) AS _rn "
+    "FROM px) WHERE _rn = 1)")
+
+DROP_DEPRECATED_COLUMNS_SQL = (
+    f"WITH {CURRENT_PITCHES_CTE} SELECT * EXCLUDE (spin_rate_deprecated) FROM cur")
