@@ -94,12 +94,14 @@ def ingest_odds(lines: DataFrame) -> DataFrame:
 
     Each layout is taken on its own: rows filling the OU pair, and rows of
     the OpenTotal/CloseTotal layout renamed to the OU spelling; the two are
-    unioned by name. A row's OU pair wins over its Total pair. Exact repeats
-    are kept once per (season, Date, Rot).
+    unioned by name. Per line, the OU value wins and the Total value fills
+    in. Exact repeats are kept once per (season, Date, Rot).
     """
     common = ["season", "source_file", "Date", "Rot", "VH", "Team", "Pitcher", "Open", "Close"]
     uses_ou = F.col("OpenOU").isNotNull() | F.col("CloseOU").isNotNull()
-    ou_rows = lines.where(uses_ou).select(*common, *OU_LAYOUT)
+    ou_rows = lines.where(uses_ou).select(
+        *common, F.coalesce("OpenOU", "OpenTotal").alias("OpenOU"),
+        F.coalesce("CloseOU", "CloseTotal").alias("CloseOU"))
     total_rows = normalize_odds_headers(lines.where(~uses_ou).select(*common, *TOTAL_LAYOUT))
     return (ou_rows.unionByName(total_rows)
             .dropDuplicates(["season", "Date", "Rot"])
@@ -167,3 +169,12 @@ SELECT DISTINCT season, make_date(season, Date // 100, Date % 100) AS game_date,
        coalesce(OpenOU, OpenTotal) AS OpenOU, coalesce(CloseOU, CloseTotal) AS CloseOU
 FROM betting_lines
 """
+
+INGEST_ODDS_SQL = """
+SELECT season, make_date(season, Date // 100, Date % 100) AS game_date, Rot, VH,
+       upper(trim(Team)) AS Team, Pitcher, Open, Close,
+       coalesce(OpenOU, OpenTotal) AS OpenOU, coalesce(CloseOU, CloseTotal) AS CloseOU
+FROM (SELECT *, row_number() OVER (PARTITION BY season, Date, Rot) AS rn
+      FROM (SELECT DISTINCT * FROM betting_lines))
+WHERE rn = 1
+"""

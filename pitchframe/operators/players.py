@@ -206,3 +206,12 @@ reach(src, dst) AS (
 SELECT src AS key_person, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
 FROM reach GROUP BY src
 """
+
+LOAD_PLAYER_REGISTER_SQL = """
+SELECT key_mlbam, key_retro, key_bbref, key_fangraphs, name_last, name_first,
+       mlb_played_first, mlb_played_last
+FROM (SELECT *, row_number() OVER (PARTITION BY key_mlbam ORDER BY key_person) AS rn
+      FROM player_register
+      WHERE key_mlbam IS NOT NULL AND key_mlbam <> -1 AND key_fangraphs IS DISTINCT FROM -1)
+WHERE rn = 1
+"""

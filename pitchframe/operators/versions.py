@@ -58,3 +58,5 @@ CURRENT_PITCHES_CTE = (
 
 DROP_DEPRECATED_COLUMNS_SQL = (
     f"WITH {CURRENT_PITCHES_CTE} SELECT * EXCLUDE (spin_rate_deprecated) FROM cur")
+
+MERGE_PITCH_VERSIONS_SQL = f"WITH {CURRENT_PITCHES_CTE} SELECT * FROM cur"

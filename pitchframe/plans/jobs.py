@@ -14,13 +14,17 @@ from pitchframe.operators import (batting, games, lines, matchups, players, scan
                                   sketches, trailing)
 from pitchframe.operators.versions import current_pitches
 from pitchframe.operators.versions import drop_deprecated_columns as without_deprecated
-from pitchframe.session import materialize
+from pitchframe.plans import stored
+from pitchframe.session import fresh_work_path, materialize
 from pitchframe.sources.tables import read_pitches, read_table
 
 # Columns the game-level feature plan needs from each current pitch.
 FEATURE_INPUT = ["game_pk", "game_date", "home_team", "away_team", "inning", "inning_topbot",
                  "at_bat_number", "pitch_number", "batter", "pitcher", XBA]
 
+# File name of the pitch table inside a tables folder.
+PITCH_FILE = "pitches.parquet"
+
 DEFAULT_NAME_LAST = "Varnavekström"
 DEFAULT_NAME_FIRST = "Quill"
 
@@ -309,3 +313,46 @@ def approx_batters_faced(spark, tables_dir):
 
 def pfx_z_quantiles(spark, tables_dir):
     return sketches.pfx_z_quantiles(_current(spark, tables_dir))
+
+
+# --- stored tables -------------------------------------------------------------
+# Each of these writes below a new folder under the shared checkpoint folder
+# and returns the stored table read back.
+
+def _store(spark, job):
+    return fresh_work_path(spark, f"store-{job}")
+
+
+def land_pitches(spark, tables_dir):
+    return stored.land_pitches(spark, tables_dir, _store(spark, "land"), file_glob=PITCH_FILE)
+
+
+def pitch_quarantine(spark, tables_dir):
+    store = _store(spark, "land")
+    stored.land_pitches(spark, tables_dir, store, file_glob=PITCH_FILE)
+    return stored.pitch_quarantine(spark, store)
+
+
+def merge_pitch_versions(spark, tables_dir):
+    return stored.merge_pitch_versions(spark, tables_dir, _store(spark, "versions"),
+                                       file_glob=PITCH_FILE)
+
+
+def append_game_features(spark, tables_dir, first=None, last=None):
+    raw = _pitches(spark, tables_dir).select(*FEATURE_INPUT, "updated_at")
+    return stored.append_game_features(spark, raw, _store(spark, "features"), first, last)
+
+
+def load_player_register(spark, tables_dir):
+    return stored.load_player_register(spark, _register(spark, tables_dir),
+                                       _store(spark, "register"))
+
+
+def refresh_batter_daily(spark, tables_dir):
+    return stored.refresh_batter_daily(spark, tables_dir, _store(spark, "batter-daily"),
+                                       _register(spark, tables_dir), _stints(spark, tables_dir),
+                                       file_glob=PITCH_FILE)
+
+
+def ingest_odds(spark, tables_dir):
+    return stored.ingest_odds(spark, _lines(spark, tables_dir), _store(spark, "odds"))

@@ -36,25 +36,25 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts live below it, so every
-    executor can reach them and a lost executor loses nothing.
+    executor can reach them and a lost executor loses nothing. When the
+    session names no such folder, one is set below the session's warehouse
+    directory, the cluster's shared table storage.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_pitchframe_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(fallback)
-        return shared_dir(spark)
+    return shared_dir(spark)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -11,6 +11,8 @@ but whose commit did not is committed again from its staging folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,21 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows of one partition value into few write tasks.
+
+    The rebalance hint asks adaptive execution for a shuffle on the
+    partition columns that splits oversized values and coalesces small
+    ones, so each day becomes a few well-sized files instead of one small
+    file per task."""
+    return df.hint("rebalance", *partition_by)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` as a new partitioned table at ``path``."""
+    by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,3 +109,63 @@ def replace_partitions(spark: SparkSession, new_contents: DataFrame, target: str
         staged = staged.select(*new_contents.schema.names)
     overwrite_partitions(staged, target, partition_by)
     ledger.mark(batch, "committed")
+
+
+def batch_id(items: list[str]) -> str:
+    """A stable name for a batch made of ``items`` (file paths, ranges)."""
+    return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()[:16]
+
+
+def input_files(spark: SparkSession, source_dir: str, schema: T.StructType,
+                file_glob: str = "*.parquet") -> list[str]:
+    """The Parquet files under ``source_dir`` matching ``file_glob``, from
+    the file listing alone (no rows are read)."""
+    try:
+        reader = spark.read.schema(schema).option("pathGlobFilter", file_glob)
+        return sorted(reader.parquet(source_dir).inputFiles())
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return []
+        raise
+
+
+def read_files(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*files)
+
+
+def partition_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column of ``df``.
+
+    Used for calendar-day columns, so the list is bounded by the number of
+    days covered, not by the row count; the values then prune the target
+    table's partitions at scan time."""
+    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+
+
+def merge_partitions(spark: SparkSession, incoming: DataFrame, target: str, columns: list[str],
+                     combine, staging_root: str, ledger: Ledger, batch: str,
+                     partition_col: str = "game_date", schema: T.StructType | None = None) -> None:
+    """Fold ``incoming`` into ``target``, touching only its partitions.
+
+    The stored rows of the partitions ``incoming`` touches are read (the
+    partition filter prunes all others), unioned with ``incoming`` and passed
+    to ``combine`` (for example: keep distinct rows, or keep the latest
+    version per key). The result is staged and then replaces exactly those
+    partitions. Repeating a batch, before or after its commit, gives the same
+    table.
+    """
+    if batch in ledger.done("committed"):
+        return
+    staging = f"{staging_root}/{batch}"
+    if batch not in ledger.done("staged"):
+        touched = partition_values(incoming, partition_col)
+        stored = read_stored(spark, target, schema)
+        rows = incoming.select(*columns)
+        if stored is not None and touched:
+            rows = stored.where(F.col(partition_col).isin(touched)).select(*columns).unionByName(rows)
+        write_partitioned(combine(rows).select(*columns), staging, [partition_col])
+        ledger.mark(batch, "staged")
+    staged = read_stored(spark, staging, schema)
+    if staged is not None:
+        overwrite_partitions(staged.select(*columns), target, [partition_col])
+    ledger.mark(batch, "committed")
