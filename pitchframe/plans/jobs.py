@@ -16,6 +16,7 @@ from pitchframe.operators.versions import current_pitches
 from pitchframe.operators.versions import drop_deprecated_columns as without_deprecated
 from pitchframe.plans import stored
 from pitchframe.session import fresh_work_path, materialize
+from pitchframe.streaming import live
 from pitchframe.sources.tables import read_pitches, read_table
 
 # Columns the game-level feature plan needs from each current pitch.
@@ -356,3 +357,22 @@ def refresh_batter_daily(spark, tables_dir):
 
 def ingest_odds(spark, tables_dir):
     return stored.ingest_odds(spark, _lines(spark, tables_dir), _store(spark, "odds"))
+
+
+# --- live views ------------------------------------------------------------------
+# The pitch table of ``tables_dir`` read as a stream until every file present
+# is processed; the view's table is returned.
+
+def live_batter_daily(spark, tables_dir):
+    return live.run_view(spark, "batter_daily", tables_dir, _store(spark, "live"),
+                         file_glob=PITCH_FILE)
+
+
+def live_game_scores(spark, tables_dir):
+    return live.run_view(spark, "game_scores", tables_dir, _store(spark, "live"),
+                         file_glob=PITCH_FILE)
+
+
+def live_pitcher_counts(spark, tables_dir):
+    return live.run_view(spark, "pitcher_counts", tables_dir, _store(spark, "live"),
+                         file_glob=PITCH_FILE)
