@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA
 from pitchframe.operators import (batting, games, lines, matchups, players, scans, seasons,
-                                  sketches, trailing)
+                                  sketches, totals, trailing)
 from pitchframe.operators.versions import current_pitches
 from pitchframe.operators.versions import drop_deprecated_columns as without_deprecated
 from pitchframe.plans import stored
@@ -376,3 +376,14 @@ def live_game_scores(spark, tables_dir):
 def live_pitcher_counts(spark, tables_dir):
     return live.run_view(spark, "pitcher_counts", tables_dir, _store(spark, "live"),
                          file_glob=PITCH_FILE)
+
+
+# --- model -------------------------------------------------------------------------
+
+def over_under_model(spark, tables_dir):
+    """Over probability of every game with a decided closing line, from a
+    model fit on the earlier games; ``split`` tells training from held-out."""
+    features = trailing.game_features(_feature_input(spark, tables_dir))
+    with_lines = lines.game_features_with_lines(features, _lines(spark, tables_dir))
+    outcomes = lines.game_totals_vs_line(_current(spark, tables_dir), _lines(spark, tables_dir))
+    return totals.over_under_model(with_lines, outcomes)
