@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import fold, register_full_name
+from pitchframe.session import materialize
 
 UNKNOWN_ID = -1
 
@@ -109,11 +110,11 @@ def player_identity_clusters(register: DataFrame,
     every entry the least label among its tokens; labels only decrease, so
     the loop stops when a round changes none. Rounds grow with the longest
     chain of links, not with the data. Each round's labels are checkpointed
-    to cut lineage; a hot token shared by many entries is a partial
+    (written to the shared folder) to cut lineage; a hot token shared by many entries is a partial
     aggregate plus a many-to-one join, never a group collected in one task.
     """
     links = identity_links(register)
-    links = links.checkpoint(eager=True)
+    links = materialize(links)
     labels = register.select("key_person", F.col("key_person").alias("label"))
     for _ in range(max_iterations):
         token_label = (links.join(labels, "key_person")
@@ -125,7 +126,7 @@ def player_identity_clusters(register: DataFrame,
                               F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label")))
                               .alias("label"),
                               (F.col("plabel") < F.col("label")).alias("changed")))
-        new_labels = new_labels.checkpoint(eager=True)
+        new_labels = materialize(new_labels)
         changed = new_labels.where(F.col("changed")).limit(1).count()
         labels = new_labels.select("key_person", "label")
         if changed == 0:

@@ -10,8 +10,9 @@ Plan, designed for many seasons of pitches:
    value occurred. Counts add up and a median over value counts is exact, so
    nothing is lost; the histogram is bounded by the number of distinct xBA
    values (three decimals), however many pitches a hot player has.
-2. Targets are reduced to distinct (player, as-of day): every game a pitcher
-   starts on the same day shares one window.
+2. Each target row (game, side, player, as-of day) carries its own keys
+   through the join, so no join back to the targets is needed and the
+   target plan is computed once.
 3. The range join is an equi-join on (player, bucket) with
    ``bucket = floor(unix_date / N)``; a target's window touches at most two
    buckets, so each target meets at most 2N days of history instead of the
@@ -52,27 +53,28 @@ def player_days(current: DataFrame, player_col: str) -> DataFrame:
 
 def trailing_window(history_days: DataFrame, targets: DataFrame,
                     window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Window measures per distinct (player, as_of) of ``targets``.
+    """Window measures for every row of ``targets``.
 
-    Returns ``player, as_of, pa, n_xba, xba`` where ``xba`` is the exact
-    median of the window's xBA values (even count: mean of the middle two),
-    NULL when there is none; players without history get 0 counts.
+    ``targets`` holds ``player`` and ``as_of`` plus any columns that identify
+    the row (game, side); they pass through, so the caller needs no join
+    back. Adds ``pa, n_xba, xba`` where ``xba`` is the exact median of the
+    window's xBA values (even count: mean of the middle two), NULL when
+    there is none; players without history get 0 counts.
     """
+    keys = targets.columns
     w = F.lit(window_days)
-    t = (targets.select("player", "as_of").distinct()
-         .withColumn("lo", F.date_sub("as_of", window_days))
-         .withColumn("hi", F.date_sub("as_of", 1))
-         .withColumn("bucket", F.explode(F.sequence(
-             F.floor(F.unix_date("lo") / w), F.floor(F.unix_date("hi") / w)))))
-    h = (history_days.withColumn("bucket", F.floor(F.unix_date("game_date") / w))
-         .withColumnRenamed("player", "h_player")
-         .withColumnRenamed("bucket", "h_bucket"))
+    t = (targets.withColumn("_lo", F.date_sub("as_of", window_days))
+         .withColumn("_hi", F.date_sub("as_of", 1))
+         .withColumn("_bucket", F.explode(F.sequence(
+             F.floor(F.unix_date("_lo") / w), F.floor(F.unix_date("_hi") / w)))))
+    h = (history_days.withColumn("_h_bucket", F.floor(F.unix_date("game_date") / w))
+         .withColumnRenamed("player", "_h_player"))
     joined = t.join(
         h,
-        (t.player == h.h_player) & (t.bucket == h.h_bucket)
-        & h.game_date.between(t.lo, t.hi),
+        (t.player == h._h_player) & (t._bucket == h._h_bucket)
+        & h.game_date.between(t._lo, t._hi),
         "left")
-    return (joined.groupBy("player", "as_of")
+    return (joined.groupBy(*keys)
             .agg(F.coalesce(F.sum("pa"), F.lit(0)).cast("long").alias("pa"),
                  F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_xba"),
                  F.percentile(F.col("xba"), F.lit(0.5), F.col("n")).alias("xba")))
@@ -93,14 +95,11 @@ def pitcher_trailing_xba(target_pitches: DataFrame, history: DataFrame | None =
     """Per game and side, the starter's xBA count and median allowed over the
     window, from current pitches of any game."""
     history = target_pitches if history is None else history
-    starters = starters_with_dates(target_pitches)
-    stats = trailing_window(player_days(history, "pitcher"),
-                            starters.select(F.col("pitcher").alias("player"),
-                                            F.col("game_date").alias("as_of")),
-                            window_days)
-    return (starters.join(stats, (starters.pitcher == stats.player)
-                          & (starters.game_date == stats.as_of), "left")
-            .select("game_pk", "side", "pitcher", "n_xba", F.col("xba").alias("xba_28d")))
+    targets = starters_with_dates(target_pitches).select(
+        "game_pk", "side", F.col("pitcher").alias("player"), F.col("game_date").alias("as_of"))
+    return (trailing_window(player_days(history, "pitcher"), targets, window_days)
+            .select("game_pk", "side", F.col("player").alias("pitcher"), "n_xba",
+                    F.col("xba").alias("xba_28d")))
 
 
 def lineups_with_dates(pitches: DataFrame) -> DataFrame:
@@ -114,16 +113,24 @@ def batter_trailing_form(lineup_pitches: DataFrame, history: DataFrame,
                          window_days: int = WINDOW_DAYS) -> DataFrame:
     """For every lineup batter of every game: window PAs (distinct date and
     at-bat number) and median xBA."""
-    lineups = lineups_with_dates(lineup_pitches)
-    stats = trailing_window(player_days(history, "batter"),
-                            lineups.select(F.col("batter").alias("player"),
-                                           F.col("game_date").alias("as_of")),
-                            window_days)
-    return (lineups.join(stats, (lineups.batter == stats.player)
-                         & (lineups.game_date == stats.as_of), "left")
-            .select("game_pk", "side", "batter",
-                    F.coalesce(F.col("pa"), F.lit(0)).cast("long").alias("pa_28d"),
-                    F.col("xba").alias("xba_28d")))
+    targets = lineups_with_dates(lineup_pitches).select(
+        "game_pk", "side", F.col("batter").alias("player"), F.col("game_date").alias("as_of"))
+    return (trailing_window(player_days(history, "batter"), targets, window_days)
+            .select("game_pk", "side", F.col("player").alias("batter"),
+                    F.col("pa").alias("pa_28d"), F.col("xba").alias("xba_28d")))
+
+
+def _ranked_by_pa(form: DataFrame, limit: int) -> DataFrame:
+    """Rows of ``form`` whose average rank by window PAs, descending, is
+    below ``limit``, with that rank as ``avg_rank``. Both windows partition
+    by one game side, a few dozen rows at most, and share one shuffle."""
+    by_pa = Window.partitionBy("game_pk", "side").orderBy(F.col("pa_28d").desc())
+    peers = Window.partitionBy("game_pk", "side", "pa_28d")
+    avg_rank = (F.rank().over(by_pa).cast("double")
+                + (F.count(F.lit(1)).over(peers) - 1).cast("double") / 2.0)
+    return (form.where(F.col("pa_28d") >= 1)
+            .withColumn("avg_rank", avg_rank)
+            .where(F.col("avg_rank") < limit))
 
 
 def top_batters_by_pa(form: DataFrame, limit: int = RANK_LIMIT) -> DataFrame:
@@ -131,17 +138,9 @@ def top_batters_by_pa(form: DataFrame, limit: int = RANK_LIMIT) -> DataFrame:
 
     Ties share the mean of their positions, so two batters tied for ninth
     both stay (rank 9.5) and three tied for eighth all go (rank 9); between
-    0 and 2 * (limit - 1) batters survive. Both windows partition by one game
-    side, a few dozen rows at most.
+    0 and 2 * (limit - 1) batters survive.
     """
-    ranked = form.where(F.col("pa_28d") >= 1)
-    by_pa = Window.partitionBy("game_pk", "side").orderBy(F.col("pa_28d").desc())
-    peers = Window.partitionBy("game_pk", "side", "pa_28d")
-    avg_rank = (F.rank().over(by_pa).cast("double")
-                + (F.count(F.lit(1)).over(peers) - 1).cast("double") / 2.0)
-    return (ranked.withColumn("avg_rank", avg_rank)
-            .where(F.col("avg_rank") < limit)
-            .select("game_pk", "side", "batter", "pa_28d", "avg_rank"))
+    return _ranked_by_pa(form, limit).select("game_pk", "side", "batter", "pa_28d", "avg_rank")
 
 
 def lineup_slot_ranks(form: DataFrame, limit: int = RANK_LIMIT) -> DataFrame:
@@ -149,11 +148,10 @@ def lineup_slot_ranks(form: DataFrame, limit: int = RANK_LIMIT) -> DataFrame:
     rounded to 6 places (descending), then batter ID; labelled 'home3' etc.
 
     Rounding before ranking makes engines agree on ties that differ only in
-    the last bits of a floating-point mean.
+    the last bits of a floating-point mean. Selection and ranking are
+    windows over the same game side, so the form is computed once.
     """
-    top = top_batters_by_pa(form, limit).select("game_pk", "side", "batter")
-    kept = (form.join(top, ["game_pk", "side", "batter"], "left_semi")
-            .where(F.col("xba_28d").isNotNull()))
+    kept = _ranked_by_pa(form, limit).where(F.col("xba_28d").isNotNull())
     order = Window.partitionBy("game_pk", "side").orderBy(
         F.round("xba_28d", 6).desc(), F.col("batter").asc())
     return (kept.withColumn("rank", F.row_number().over(order))

@@ -68,8 +68,15 @@ def fresh_work_path(spark: SparkSession, prefix: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared folder, so a frame read by many branches of a plan is scanned
-    and shuffled once, and a lost executor re-reads it instead of recomputing.
+    """Compute ``df`` once into a Parquet table in the shared folder and
+    return a frame reading it back.
+
+    This cuts lineage (a lost executor re-reads files instead of recomputing
+    the plan), runs the plan exactly once (an eager ``checkpoint`` computes
+    it a second time to write it), and later branches of a plan get column
+    pruning and filter pushdown on the stored copy.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "frame")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
