@@ -6,6 +6,8 @@ collected except single default parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -278,17 +280,27 @@ def season_teams(spark, tables_dir):
     return seasons.season_teams(_pitches(spark, tables_dir))
 
 
+def _season_to_day(spark, tables_dir, day):
+    """Current pitches from the first of the year of ``day`` through ``day``.
+
+    A pitch's versions share its game date, so filtering by date before
+    choosing versions is exact, and the literal bounds prune the scan."""
+    d = dt.date.fromisoformat(str(day)[:10])
+    raw = scans.in_date_range(_pitches(spark, tables_dir), dt.date(d.year, 1, 1), d)
+    return current_pitches(raw)
+
+
 def team_qualified_batters(spark, tables_dir, team=None, day=None,
                            qual=seasons.ROSTER_QUALIFYING_PA):
     team, day = _team_day(spark, tables_dir, team, day)
-    return seasons.team_qualified_batters(_current(spark, tables_dir), _register(spark, tables_dir),
-                                          team, day, qual)
+    return seasons.team_qualified_batters(_season_to_day(spark, tables_dir, day),
+                                          _register(spark, tables_dir), team, day, qual)
 
 
 def team_roster_pitches(spark, tables_dir, team=None, day=None,
                         qual=seasons.ROSTER_QUALIFYING_PA):
     team, day = _team_day(spark, tables_dir, team, day)
-    return seasons.team_roster_pitches(_current(spark, tables_dir), team, day, qual)
+    return seasons.team_roster_pitches(_season_to_day(spark, tables_dir, day), team, day, qual)
 
 
 # --- betting lines -----------------------------------------------------------
