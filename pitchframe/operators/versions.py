@@ -1,6 +1,10 @@
 """Pitch versions: the feed re-publishes a pitch when it reclassifies it, and
 repeats some deliveries. Every measure is taken over the *current* version:
 per pitch key the row with the latest ``updated_at``.
+
+Versions of one pitch share its game, date, batter and pitcher; corrections
+change its classification and measurements. Filters on those columns may
+therefore run before version selection, where they reach the Parquet scan.
 """
 
 from __future__ import annotations
