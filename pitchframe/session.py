@@ -18,6 +18,38 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for scans and for shuffle partitions after adaptive
+# coalescing: large enough to keep task overhead small, small enough to sort
+# and aggregate in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, cores: int | None = None,
+               target_bytes: int = TARGET_PARTITION_BYTES,
+               shuffled_share: float = 0.25) -> dict:
+    """Settings sized for ``input_bytes`` of landed Parquet on ``cores``
+    executor cores.
+
+    Scans split files at ``target_bytes``. Shuffles move pruned columns
+    (about ``shuffled_share`` of the input) before partial aggregation, so
+    the initial shuffle width gives each ``target_bytes`` of that its own
+    partition, capped at four waves of the cluster's cores (32,768 when
+    unknown) so the mapper-by-reducer block count stays manageable;
+    adaptive execution then coalesces small partitions toward the advisory
+    size and splits skewed ones.
+    """
+    cap = 4 * cores if cores else 32768
+    wanted = -(-int(input_bytes * shuffled_share) // target_bytes)
+    partitions = min(max(200, wanted), max(200, cap))
+    size = str(target_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "pitchframe", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
