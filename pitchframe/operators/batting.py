@@ -10,6 +10,18 @@ from pitchframe.functions.columns import XBA, season_of
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 
+def daily_plate_appearances(current: DataFrame) -> DataFrame:
+    """Per (game_date, batter): distinct at-bat numbers as ``at_bats``."""
+    return current.groupBy("game_date", "batter").agg(
+        F.count_distinct("at_bat_number").alias("at_bats"))
+
+
+def daily_median_xba(current: DataFrame) -> DataFrame:
+    """Per (game_date, batter): the exact median non-null xBA, 0.0 if none."""
+    return current.groupBy("game_date", "batter").agg(
+        F.coalesce(F.median(XBA), F.lit(0.0)).alias(XBA))
+
+
 def batter_daily_line(current: DataFrame) -> DataFrame:
     """Per (game_date, batter): distinct at-bat numbers and the median
     non-null xBA, 0.0 when the batter put no ball in play with an xBA.
@@ -41,9 +53,14 @@ def batter_daily_table(current: DataFrame, register: DataFrame, stints: DataFram
     Batters without a link drop out; a batter traded during the season
     appears once per team, so summing over teams double counts him.
     """
-    daily = batter_daily_line(current).withColumn("season", season_of("game_date"))
-    teams = batter_teams(register, stints)
-    return (daily.join(teams, ["batter", "season"])
+    return attach_team(batter_daily_line(current), batter_teams(register, stints))
+
+
+def attach_team(daily: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add ``teamID`` to daily lines by batter and the season of the day.
+    Unlinked batters drop out; a traded batter repeats once per team."""
+    return (daily.withColumn("season", season_of("game_date"))
+            .join(teams, ["batter", "season"])
             .select("game_date", "batter", "at_bats", XBA, "teamID"))
 
 

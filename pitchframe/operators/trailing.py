@@ -183,11 +183,18 @@ def game_features(target_pitches: DataFrame, history: DataFrame | None = None,
     form = batter_trailing_form(target_pitches, history, window_days)
     slotted = (lineup_slot_ranks(form).where(F.col("rank") <= slots)
                .select("game_pk", F.col("slot").alias("feature"), F.col("xba_28d").alias("value")))
+    return pivot_lineup_slots(headers, starters.unionByName(slotted), slots)
+
+
+def pivot_lineup_slots(headers: DataFrame, long: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Long ``(game_pk, feature, value)`` rows to one wide row per game of
+    ``headers``: both starter columns, then ``home1..`` and ``away1..`` up to
+    ``slots``, NULL where a slot is empty. The labels are fixed, so the pivot
+    is one grouped aggregate with no pass to discover them."""
     names = (["homeP_xBA_4weeks", "awayP_xBA_4weeks"]
              + [f"home{i}" for i in range(1, slots + 1)]
              + [f"away{i}" for i in range(1, slots + 1)])
-    wide = (starters.unionByName(slotted)
-            .groupBy("game_pk")
+    wide = (long.groupBy("game_pk")
             .agg(*[F.max(F.when(F.col("feature") == n, F.col("value"))).alias(n) for n in names]))
     return headers.join(wide, "game_pk", "left").select(*HEADER_COLUMNS, *names)
 

@@ -30,7 +30,7 @@ from pitchframe.operators import batting, lines, players, trailing, validation
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.trailing import FEATURE_COLUMNS
 from pitchframe.operators.versions import current_pitches
-from pitchframe.sources.storage import (Ledger, batch_id, create_if_absent, input_files,
+from pitchframe.sources.storage import (Ledger, append_keyed, batch_id, input_files,
                                         merge_partitions, overwrite_partitions,
                                         partition_values, read_files, read_stored,
                                         write_partitioned)
@@ -281,18 +281,8 @@ def load_player_register(spark: SparkSession, register: DataFrame, store: str) -
     one with the least ``key_person`` wins. A rerun appends nothing.
     """
     from pyspark.sql import types as T
-    target = f"{store}/player_register"
-    schema = T.StructType(REGISTER_STORED)
-    names = [f.name for f in REGISTER_STORED]
-    create_if_absent(spark, target, schema)
-    w = Window.partitionBy("key_mlbam").orderBy("key_person")
-    fresh = (players.clean_register(register)
-             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-             .select(*names))
-    stored = read_stored(spark, target, schema)
-    new = fresh.join(stored.select("key_mlbam"), "key_mlbam", "left_anti").select(*names)
-    new.write.mode("append").parquet(target)
-    return read_stored(spark, target, schema).select(*names)
+    return append_keyed(spark, players.clean_register(register), f"{store}/player_register",
+                        ["key_mlbam"], ["key_person"], T.StructType(REGISTER_STORED))
 
 
 # --- odds ----------------------------------------------------------------------------

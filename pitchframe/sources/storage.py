@@ -41,6 +41,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return read_stored(spark, path) is not None
 
 
+def scan_stored_table(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """A stored table with its column names, and its row count (0 when the
+    table does not exist)."""
+    df = read_stored(spark, path)
+    return df, (0 if df is None else df.count())
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                      partition_by: list[str] | None = None) -> None:
     """Create an empty typed table at ``path`` unless one is there."""
@@ -73,6 +80,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
+def write_typed_table(spark: SparkSession, df: DataFrame, path: str,
+                      partition_by: list[str] | None = None) -> None:
+    """Create the table at ``path`` with ``df``'s schema if absent, then
+    append ``df`` to it, matching columns by name."""
+    create_if_absent(spark, path, df.schema, partition_by)
+    stored = read_stored(spark, path, df.schema)
+    append(df.select(*stored.columns), path, partition_by)
+
+
+def append_keyed(spark: SparkSession, df: DataFrame, path: str, key: list[str],
+                 order_by: list, schema: T.StructType) -> DataFrame:
+    """Append to the typed table at ``path`` only rows whose ``key`` is new.
+
+    Among incoming rows sharing a key the first by ``order_by`` wins; rows
+    with a NULL key part are dropped; stored rows always win. The new keys
+    come from an anti join, so a rerun appends nothing. Safe for one writer
+    at a time. Returns the table read back."""
+    from pyspark.sql import Window
+    names = [f.name for f in schema.fields]
+    create_if_absent(spark, path, schema)
+    w = Window.partitionBy(*key).orderBy(*order_by)
+    fresh = (df.where(" AND ".join(f"{k} IS NOT NULL" for k in key))
+             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+             .select(*names))
+    stored = read_stored(spark, path, schema)
+    fresh.join(stored.select(*key), key, "left_anti").select(*names).write.mode("append").parquet(path)
+    return read_stored(spark, path, schema).select(*names)
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
