@@ -169,13 +169,17 @@ def refresh_batter_daily(spark: SparkSession, source_dir: str, store: str, regis
         if days and batch not in ledger.done("daily"):
             current = stored_pitches(spark, current_path).where(F.col(DAY).isin(days))
             daily = batting.batter_daily_table(current, register, stints)
+            target = f"{store}/batter_daily"
             staging = f"{_staging(store, 'batter_daily')}/{batch}"
-            if batch not in ledger.done("daily_staged"):
-                write_partitioned(daily, staging, [DAY])
-                ledger.mark(batch, "daily_staged")
-            staged = read_stored(spark, staging)
-            if staged is not None:
-                overwrite_partitions(staged.select(*daily.columns), f"{store}/batter_daily", [DAY])
+            if read_stored(spark, target) is None:
+                write_partitioned(daily, target, [DAY])
+            else:
+                if batch not in ledger.done("daily_staged"):
+                    write_partitioned(daily, staging, [DAY])
+                    ledger.mark(batch, "daily_staged")
+                staged = read_stored(spark, staging)
+                if staged is not None:
+                    overwrite_partitions(staged.select(*daily.columns), target, [DAY])
         ledger.mark(batch, "daily")
         ledger.mark(f, "file")
     out = read_stored(spark, f"{store}/batter_daily")
@@ -188,38 +192,45 @@ def refresh_batter_daily(spark: SparkSession, source_dir: str, store: str, regis
 
 # --- game features -------------------------------------------------------------
 
-def _date_chunks(first: dt.date, last: dt.date, days: int) -> list[tuple[dt.date, dt.date]]:
-    out, start = [], first
-    while start <= last:
-        end = min(last, start + dt.timedelta(days=days - 1))
-        out.append((start, end))
-        start = end + dt.timedelta(days=1)
+def _game_day_chunks(days: list[dt.date], span: int) -> list[tuple[dt.date, dt.date]]:
+    """Cut sorted game days into chunks covering at most ``span`` calendar
+    days each; days without games (the off-season) start no chunk."""
+    out = []
+    for d in days:
+        if out and (d - out[-1][0]).days < span:
+            out[-1] = (out[-1][0], d)
+        else:
+            out.append((d, d))
     return out
 
 
 def append_game_features(spark: SparkSession, pitches: DataFrame, store: str, first=None,
-                         last=None, chunk_days: int = 31, run_tag: str = "") -> DataFrame:
+                         last=None, chunk_days: int = 92, run_tag: str = "") -> DataFrame:
     """Compute feature rows for the games of [first, last] and merge them
     into ``game_features``, keyed by game.
 
-    ``pitches`` are the landed rows (all versions). The range is cut into
-    chunks of ``chunk_days``; each chunk reads only its days and the 28 days
+    ``pitches`` are the landed rows (all versions). The range's game days
+    (a calendar-bounded list) are cut into chunks spanning at most
+    ``chunk_days``; each chunk reads only its days and the 28 days
     before them (date filters reach the scan), computes its games over all
     current history, and replaces its days' partitions: stored games of
     those days that were not recomputed stay, recomputed games take the new
     row. A finished chunk is recorded, so a restart of the same run
     (same range and ``run_tag``) computes only the missing chunks.
     """
-    if first is None or last is None:
-        bounds = pitches.agg(F.min(DAY), F.max(DAY)).first()
-        first = bounds[0] if first is None else first
-        last = bounds[1] if last is None else last
+    in_range = pitches
+    if first is not None:
+        in_range = in_range.where(F.col(DAY) >= F.lit(_as_date(first)))
+    if last is not None:
+        in_range = in_range.where(F.col(DAY) <= F.lit(_as_date(last)))
+    days = sorted(partition_values(in_range, DAY))
     target = f"{store}/game_features"
     columns = [*HEADER_COLUMNS, *FEATURE_COLUMNS]
-    if first is not None and last is not None:
-        first, last = _as_date(first), _as_date(last)
+    if days:
+        first = days[0] if first is None else _as_date(first)
+        last = days[-1] if last is None else _as_date(last)
         ledger = _ledger(spark, store, "append_game_features")
-        for start, end in _date_chunks(first, last, chunk_days):
+        for start, end in _game_day_chunks(days, chunk_days):
             batch = batch_id([run_tag, str(first), str(last), str(start)])
             if batch in ledger.done("committed"):
                 continue
@@ -244,10 +255,14 @@ def _replace_games(spark, fresh: DataFrame, target: str, columns: list[str], sto
         return
     staging = f"{_staging(store, 'game_features')}/{batch}"
     if batch not in ledger.done("staged"):
+        stored = read_stored(spark, target)
+        if stored is None:
+            write_partitioned(fresh.select(*columns), target, [DAY])
+            ledger.mark(batch, "committed")
+            return
         rows = fresh.withColumn("_fresh", F.lit(1))
         days = partition_values(fresh, DAY)
-        stored = read_stored(spark, target)
-        if stored is not None and days:
+        if days:
             old = stored.where(F.col(DAY).isin(days)).select(*columns).withColumn("_fresh", F.lit(0))
             rows = old.unionByName(rows)
         w = Window.partitionBy("game_pk").orderBy(F.col("_fresh").desc())

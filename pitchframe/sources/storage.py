@@ -194,10 +194,18 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, target: str, colu
         return
     staging = f"{staging_root}/{batch}"
     if batch not in ledger.done("staged"):
-        touched = partition_values(incoming, partition_col)
         stored = read_stored(spark, target, schema)
+        if stored is None:
+            # First load: nothing is read from the target, so write it
+            # directly. A replay after this write finds the rows stored and
+            # merges them again, which changes nothing.
+            write_partitioned(combine(incoming.select(*columns)).select(*columns), target,
+                              [partition_col])
+            ledger.mark(batch, "committed")
+            return
+        touched = partition_values(incoming, partition_col)
         rows = incoming.select(*columns)
-        if stored is not None and touched:
+        if touched:
             rows = stored.where(F.col(partition_col).isin(touched)).select(*columns).unionByName(rows)
         write_partitioned(combine(rows).select(*columns), staging, [partition_col])
         ledger.mark(batch, "staged")

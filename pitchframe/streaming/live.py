@@ -48,18 +48,35 @@ def pitch_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
 # --- per-group state -------------------------------------------------------------
 
 def _current(state: GroupState, names: list[str], batches: Iterator[pd.DataFrame],
-             key: list[str]) -> pd.DataFrame:
-    """The versions kept so far plus the new rows, newest version per pitch."""
-    frames = list(batches)
+             key: list[str]) -> dict:
+    """The versions kept so far plus the new rows, newest version per pitch,
+    as ``{pitch key: row tuple}`` in ``names`` order. Groups are small, so
+    plain dictionaries beat building frames per group."""
+    at = {n: i for i, n in enumerate(names)}
+    k_idx = [at[k] for k in key]
+    u = at["upd"]
+    rows = {}
     if state.exists:
-        frames.insert(0, pd.DataFrame(dict(zip(names, state.get))))
-    rows = pd.concat(frames, ignore_index=True)
-    return rows.sort_values("upd", kind="stable").drop_duplicates(key, keep="last")
+        for r in zip(*state.get):
+            rows[tuple(r[i] for i in k_idx)] = r
+    for pdf in batches:
+        for r in zip(*(pdf[n].tolist() for n in names)):
+            k = tuple(r[i] for i in k_idx)
+            old = rows.get(k)
+            if old is None or r[u] > old[u]:
+                rows[k] = r
+    return rows
 
 
-def _store(state: GroupState, cur: pd.DataFrame, names: list[str]) -> None:
-    state.update(tuple(
-        [None if pd.isna(v) else v for v in cur[n].tolist()] for n in names))
+def _store(state: GroupState, cur: dict, names: list[str]) -> None:
+    cols = list(zip(*cur.values()))
+    state.update(tuple([None if isinstance(v, float) and v != v else v for v in c]
+                       for c in cols))
+
+
+def _column(cur: dict, names: list[str], name: str) -> list:
+    i = names.index(name)
+    return [r[i] for r in cur.values()]
 
 
 def _state_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
@@ -78,10 +95,10 @@ BATTER_DAILY_SCHEMA = T.StructType([
 def _batter_day(key, batches, state: GroupState):
     cur = _current(state, _BD_NAMES, batches, ["pk", "ab", "pn"])
     _store(state, cur, _BD_NAMES)
-    xba = cur["xba"].dropna().to_numpy(dtype=float)
+    xba = [v for v in _column(cur, _BD_NAMES, "xba") if v is not None and v == v]
     yield pd.DataFrame({"game_date": [key[0]], "batter": [key[1]],
-                        "at_bats": [int(cur["ab"].nunique())],
-                        XBA: [float(np.median(xba)) if len(xba) else 0.0]})
+                        "at_bats": [len(set(_column(cur, _BD_NAMES, "ab")))],
+                        XBA: [float(np.median(xba)) if xba else 0.0]})
 
 
 def batter_daily_updates(pitches: DataFrame) -> DataFrame:
@@ -107,11 +124,13 @@ GAME_SCORE_SCHEMA = T.StructType([
 def _game(key, batches, state: GroupState):
     cur = _current(state, _GS_NAMES, batches, ["ab", "pn"])
     _store(state, cur, _GS_NAMES)
-    yield pd.DataFrame({"game_pk": [key[0]], "home_score": [int(cur["home"].max())],
-                        "away_score": [int(cur["away"].max())],
-                        "last_at_bat": [int(cur["ab"].max())], "pitches": [len(cur)],
-                        "last_update": [int(cur["upd"].max())],
-                        "game_date": [int(cur["day"].max())]})
+
+    def top(name):
+        return int(max(_column(cur, _GS_NAMES, name)))
+    yield pd.DataFrame({"game_pk": [key[0]], "home_score": [top("home")],
+                        "away_score": [top("away")], "last_at_bat": [top("ab")],
+                        "pitches": [len(cur)], "last_update": [top("upd")],
+                        "game_date": [top("day")]})
 
 
 def game_score_updates(pitches: DataFrame) -> DataFrame:
@@ -143,10 +162,10 @@ def _pitcher_game(key, batches, state: GroupState):
     cur = _current(state, _PC_NAMES, batches, ["ab", "pn"])
     _store(state, cur, _PC_NAMES)
     yield pd.DataFrame({"game_pk": [key[0]], "pitcher": [key[1]], "pitches": [len(cur)],
-                        "batters_faced": [int(cur["ab"].nunique())],
-                        "strikeouts": [int(cur["k"].astype(bool).sum())],
-                        "last_pitch_at": [int(cur["upd"].max())],
-                        "game_date": [int(cur["day"].max())]})
+                        "batters_faced": [len(set(_column(cur, _PC_NAMES, "ab")))],
+                        "strikeouts": [sum(bool(v) for v in _column(cur, _PC_NAMES, "k"))],
+                        "last_pitch_at": [int(max(_column(cur, _PC_NAMES, "upd")))],
+                        "game_date": [int(max(_column(cur, _PC_NAMES, "day")))]})
 
 
 def pitcher_count_updates(pitches: DataFrame) -> DataFrame:
@@ -174,12 +193,13 @@ def upsert_by_day(target: str, key: list[str]) -> Callable[[DataFrame, int], Non
             days = [r[0] for r in batch.select(DAY).distinct().collect()]
             if not days:
                 return
-            rows = batch
             stored = read_stored(batch.sparkSession, target)
-            if stored is not None:
-                kept = (stored.where(F.col(DAY).isin(days)).select(*batch.columns)
-                        .join(batch.select(*key), key, "left_anti"))
-                rows = kept.unionByName(batch)
+            if stored is None:
+                write_partitioned(batch, target, [DAY])
+                return
+            kept = (stored.where(F.col(DAY).isin(days)).select(*batch.columns)
+                    .join(batch.select(*key), key, "left_anti"))
+            rows = kept.unionByName(batch)
             staging = f"{target}_staging/{batch_id}"
             write_partitioned(rows, staging, [DAY])
             staged = read_stored(batch.sparkSession, staging)
