@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import count_if, dated_plate_appearance, rounded_ratio
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
+from pitchframe.operators.players import lookup_player_sql
 
 PAIR = ["pitcher", "batter"]
 TOP_K = 10
@@ -207,3 +208,19 @@ s AS (SELECT pitcher, 'batter' AS split, CAST(batter AS VARCHAR) AS split_value,
 SELECT pitcher, split, split_value, description, count(*) AS pitches FROM s
 WHERE split_value IS NOT NULL GROUP BY pitcher, split, split_value, description
 """
+
+
+def pitcher_matchup_report_sql(name_last: str, name_first: str) -> str:
+    """Reference SQL for the matchup report of the pitchers with this name."""
+    return f"""
+WITH {_CUR},
+ids AS (SELECT DISTINCT key_mlbam AS pitcher
+        FROM ({lookup_player_sql(name_last, name_first)})
+        WHERE key_mlbam IS NOT NULL AND key_mlbam <> -1),
+mine AS (SELECT * FROM cur WHERE pitcher IN (SELECT pitcher FROM ids)),
+c AS (SELECT pitcher, batter, events, count(*) AS Count FROM mine WHERE events IS NOT NULL
+      GROUP BY pitcher, batter, events),
+p AS (SELECT pitcher, batter, {_PAIR_PA} AS Total_ABs FROM mine GROUP BY pitcher, batter)
+SELECT c.pitcher, c.batter, c.events, c.Count, p.Total_ABs, c.Count / p.Total_ABs AS Pct
+FROM c JOIN p USING (pitcher, batter)
+"""
