@@ -18,8 +18,10 @@ def optimized(df) -> str:
 
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
-    # Print pushed filters and read schemas in full.
+    # Print pushed filters and read schemas in full, and plan against the
+    # files rather than frames other tests cached over the same files.
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    spark.catalog.clearCache()
     return f"{data_root}/sf0.001"
 
 
