@@ -118,23 +118,24 @@ def team_day_features(spark, tables_dir, team=None, day=None):
     Only the target day and the window before it are read (both date bounds
     are literals that reach the scan), the day's rows are cut to the team's
     games before versions are chosen (the teams of a game are the same in
-    every version), and history keeps only the day's participants: their
-    IDs, at most a few dozen per team-day, are broadcast as semi-join
-    filters, so the window's other players never reach a shuffle."""
+    every version), and history keeps only the day's participants. Their
+    IDs, a few dozen for one team-day, become an ``isin`` filter that
+    reaches the scan, so the window's other players are never read into a
+    shuffle."""
     team, day = _team_day(spark, tables_dir, team, day)
     raw = _pitches(spark, tables_dir).select(*FEATURE_INPUT, "updated_at")
     plays = (F.col("home_team") == team) | (F.col("away_team") == team)
     targets = trailing.team_day_targets(
         current_pitches(scans.in_date_range(raw, day, day).where(plays)), team, day)
     targets = targets.drop("updated_at")
+    people = targets.select("pitcher", "batter").distinct().collect()
+    pitchers = sorted({r["pitcher"] for r in people})
+    batters = sorted({r["batter"] for r in people})
     first = F.date_sub(F.lit(day).cast("date"), trailing.WINDOW_DAYS)
     last = F.date_sub(F.lit(day).cast("date"), 1)
-    window = raw.where(F.col("game_date").between(first, last))
-    pitchers = F.broadcast(targets.select("pitcher").distinct())
-    batters = F.broadcast(targets.select("batter").distinct())
-    history = current_pitches(window.join(pitchers, "pitcher", "left_semi")
-                              .unionByName(window.join(batters, "batter", "left_semi")))
-    return trailing.game_features(targets, history.drop("updated_at"))
+    window = raw.where(F.col("game_date").between(first, last)
+                       & (F.col("pitcher").isin(pitchers) | F.col("batter").isin(batters)))
+    return trailing.game_features(targets, current_pitches(window).drop("updated_at"))
 
 
 def approx_pitcher_trailing_xba(spark, tables_dir):
