@@ -3,9 +3,13 @@ has no Cartesian product, Python evaluation or single-partition shuffle."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from pitchframe.operators import scans
 from pitchframe.plans import jobs
+from pitchframe.sources.tables import read_pitches
 
 
 def executed(df) -> str:
@@ -37,9 +41,13 @@ def test_date_bounds_reach_scan(spark, tables):
 
 
 def test_team_day_features_reads_only_its_window(spark, tables):
-    plan = optimized(jobs.team_day_features(spark, tables, "T00", "2018-04-10"))
-    assert "GreaterThanOrEqual(game_date,2018-03-13)" in plan
-    assert "LessThanOrEqual(game_date,2018-04-10)" in plan
+    team, day = scans.latest_game_team_day(read_pitches(spark, tables))
+    plan = optimized(jobs.team_day_features(spark, tables, team, day))
+    first = day - dt.timedelta(days=28)
+    last = day - dt.timedelta(days=1)
+    assert f"GreaterThanOrEqual(game_date,{first.isoformat()})" in plan
+    assert f"LessThanOrEqual(game_date,{last.isoformat()})" in plan
+    assert "In(pitcher," in plan or "In(batter," in plan
 
 
 def test_scan_reads_only_needed_columns(spark, tables):
