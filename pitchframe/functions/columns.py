@@ -59,6 +59,15 @@ def plate_appearance() -> Column:
     return F.struct(F.col("game_pk"), F.col("at_bat_number"))
 
 
+def at_bat_key(per_game: bool = False) -> Column:
+    """What tells plate appearances apart within one player-day: the at-bat
+    number, or with ``per_game`` the (game, at-bat number) pair, so two games
+    on one day (whose numbers both restart at 1) count separately."""
+    if per_game:
+        return F.struct(F.col("game_pk"), F.col("at_bat_number"))
+    return F.col("at_bat_number")
+
+
 def dated_plate_appearance() -> Column:
     """A plate appearance identified by date and number, as the matchup and
     trailing-form measures count them."""

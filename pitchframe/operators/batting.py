@@ -6,14 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import XBA, season_of
+from pitchframe.functions.columns import XBA, at_bat_key, season_of
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 
-def daily_plate_appearances(current: DataFrame) -> DataFrame:
-    """Per (game_date, batter): distinct at-bat numbers as ``at_bats``."""
+def daily_plate_appearances(current: DataFrame, per_game: bool = False) -> DataFrame:
+    """Per (game_date, batter): distinct at-bat numbers as ``at_bats``
+    (per game with ``per_game``)."""
     return current.groupBy("game_date", "batter").agg(
-        F.count_distinct("at_bat_number").alias("at_bats"))
+        F.count_distinct(at_bat_key(per_game)).alias("at_bats"))
 
 
 def daily_median_xba(current: DataFrame) -> DataFrame:
@@ -22,16 +23,17 @@ def daily_median_xba(current: DataFrame) -> DataFrame:
         F.coalesce(F.median(XBA), F.lit(0.0)).alias(XBA))
 
 
-def batter_daily_line(current: DataFrame) -> DataFrame:
+def batter_daily_line(current: DataFrame, per_game: bool = False) -> DataFrame:
     """Per (game_date, batter): distinct at-bat numbers and the median
     non-null xBA, 0.0 when the batter put no ball in play with an xBA.
 
     Both measures come from one grouped aggregate (partial on the map side);
-    the median is exact. Two games on one day with equal at-bat numbers count
-    once, as the daily line has always counted them.
+    the median is exact. By default two games on one day with equal at-bat
+    numbers count once, as the daily line has always counted them;
+    ``per_game`` counts them apart.
     """
     return (current.groupBy("game_date", "batter")
-            .agg(F.count_distinct("at_bat_number").alias("at_bats"),
+            .agg(F.count_distinct(at_bat_key(per_game)).alias("at_bats"),
                  F.coalesce(F.median(XBA), F.lit(0.0)).alias(XBA)))
 
 

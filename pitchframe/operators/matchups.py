@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import count_if, dated_plate_appearance, rounded_ratio
+from pitchframe.functions.columns import (count_if, dated_plate_appearance, plate_appearance,
+                                          rounded_ratio)
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 from pitchframe.operators.players import lookup_player_sql
 
@@ -32,10 +33,12 @@ def matchup_pitch_counts(current: DataFrame) -> DataFrame:
     return current.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("pitches"))
 
 
-def matchup_plate_appearances(current: DataFrame) -> DataFrame:
+def matchup_plate_appearances(current: DataFrame, per_game: bool = False) -> DataFrame:
     """Plate appearances per matchup: distinct (game_date, at_bat_number),
-    with or without a recorded result."""
-    return current.groupBy(*PAIR).agg(F.count_distinct(dated_plate_appearance()).alias("pa"))
+    or (game_pk, at_bat_number) with ``per_game``, with or without a
+    recorded result."""
+    key = plate_appearance() if per_game else dated_plate_appearance()
+    return current.groupBy(*PAIR).agg(F.count_distinct(key).alias("pa"))
 
 
 def matchup_event_counts(current: DataFrame, count_col: str = "count") -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import TOP, XBA, batting_side, slot_label
+from pitchframe.functions.columns import TOP, XBA, at_bat_key, batting_side, slot_label
 from pitchframe.operators.games import HEADER_COLUMNS, game_headers
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
@@ -33,13 +33,14 @@ SLOTS = 9
 RANK_LIMIT = 10
 
 
-def player_days(current: DataFrame, player_col: str) -> DataFrame:
+def player_days(current: DataFrame, player_col: str, per_game: bool = False) -> DataFrame:
     """History per (player, day): a plate-appearance row (``pa``) and one row
-    per distinct non-null xBA value with its count ``n``."""
-    base = current.select(F.col(player_col).alias("player"), "game_date",
+    per distinct non-null xBA value with its count ``n``. PAs are distinct
+    at-bat numbers per day, or per game with ``per_game``."""
+    base = current.select(F.col(player_col).alias("player"), "game_date", "game_pk",
                           "at_bat_number", F.col(XBA).alias("xba"))
     pa_rows = (base.groupBy("player", "game_date")
-               .agg(F.count_distinct("at_bat_number").alias("pa"))
+               .agg(F.count_distinct(at_bat_key(per_game)).alias("pa"))
                .select("player", "game_date", "pa",
                        F.lit(None).cast("double").alias("xba"),
                        F.lit(None).cast("long").alias("n")))
@@ -110,12 +111,13 @@ def lineups_with_dates(pitches: DataFrame) -> DataFrame:
 
 
 def batter_trailing_form(lineup_pitches: DataFrame, history: DataFrame,
-                         window_days: int = WINDOW_DAYS) -> DataFrame:
+                         window_days: int = WINDOW_DAYS, per_game: bool = False) -> DataFrame:
     """For every lineup batter of every game: window PAs (distinct date and
-    at-bat number) and median xBA."""
+    at-bat number, or game and at-bat number with ``per_game``) and median
+    xBA."""
     targets = lineups_with_dates(lineup_pitches).select(
         "game_pk", "side", F.col("batter").alias("player"), F.col("game_date").alias("as_of"))
-    return (trailing_window(player_days(history, "batter"), targets, window_days)
+    return (trailing_window(player_days(history, "batter", per_game), targets, window_days)
             .select("game_pk", "side", F.col("player").alias("batter"),
                     F.col("pa").alias("pa_28d"), F.col("xba").alias("xba_28d")))
 
@@ -165,7 +167,8 @@ FEATURE_COLUMNS = (["homeP_xBA_4weeks", "awayP_xBA_4weeks"]
 
 
 def game_features(target_pitches: DataFrame, history: DataFrame | None = None,
-                  window_days: int = WINDOW_DAYS, slots: int = SLOTS) -> DataFrame:
+                  window_days: int = WINDOW_DAYS, slots: int = SLOTS,
+                  per_game: bool = False) -> DataFrame:
     """One pre-game feature row per game of ``target_pitches``.
 
     ``target_pitches`` are the current pitches of the games to describe (their
@@ -180,7 +183,7 @@ def game_features(target_pitches: DataFrame, history: DataFrame | None = None,
                         F.when(F.col("side") == "home", F.lit("homeP_xBA_4weeks"))
                         .otherwise(F.lit("awayP_xBA_4weeks")).alias("feature"),
                         F.col("xba_28d").alias("value")))
-    form = batter_trailing_form(target_pitches, history, window_days)
+    form = batter_trailing_form(target_pitches, history, window_days, per_game)
     slotted = (lineup_slot_ranks(form).where(F.col("rank") <= slots)
                .select("game_pk", F.col("slot").alias("feature"), F.col("xba_28d").alias("value")))
     return pivot_lineup_slots(headers, starters.unionByName(slotted), slots)

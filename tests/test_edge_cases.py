@@ -152,3 +152,17 @@ def test_window_bounds(spark):
 def test_retired_columns_by_name(spark):
     df = spark.createDataFrame([(1.0, 2.0)], "spin_dir double, spin_rate_deprecated double")
     assert versions.drop_deprecated_columns(df).columns == ["spin_dir"]
+
+
+def test_doubleheader_plate_appearances(spark):
+    df = pitches(spark, [{"game_pk": 1, "at_bat_number": 1}, {"game_pk": 2, "at_bat_number": 1}])
+    assert batting.batter_daily_line(df).first()["at_bats"] == 1
+    assert batting.batter_daily_line(df, per_game=True).first()["at_bats"] == 2
+    assert matchups.matchup_plate_appearances(df).first()["pa"] == 1
+    assert matchups.matchup_plate_appearances(df, per_game=True).first()["pa"] == 2
+    later = pitches(spark, [{"game_pk": 3, "game_date": DAY + dt.timedelta(days=1)}])
+    both = df.unionByName(later)
+    targets = both.where(F.col("game_pk") == 3)
+    default = trailing.batter_trailing_form(targets, both).first()["pa_28d"]
+    split = trailing.batter_trailing_form(targets, both, per_game=True).first()["pa_28d"]
+    assert (default, split) == (1, 2)
