@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.llm import word_encoding
+from pitchframe.llm import decontamination, exact_dedup, word_encoding
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +21,14 @@ def _tokenizer(name: str) -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded text of every document."""
     return word_encoding.round_trip_digests(_documents(spark, tables_dir), _tokenizer("word_bpe_49k.json"))
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stands for each text, and how many share it."""
+    return exact_dedup.find_copies(_documents(spark, tables_dir))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of the ``benchmark`` table."""
+    return decontamination.contamination_report(_documents(spark, tables_dir),
+                                                spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
