@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.llm.rows import keep_rows, row_key
 from pitchframe.llm.words import LOWER, text_slices
 from pitchframe.session import materialize
 
@@ -228,10 +229,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text, all columns unchanged."""
     digest = F.sha2(F.encode(F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                                          "abcdefghijklmnopqrstuvwxyz"), "UTF-8"), 256)
-    def key(doc_id, text_sha256):
-        return F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("none")), text_sha256)
-
-    kept = find_copies(docs).where("kept").select(key(F.col("doc_id"), F.col("text_sha256")).alias("__key"))
-    # Rows that repeat both id and text share a key; one of them stays.
-    return (docs.withColumn("__key", key(F.col("doc_id"), digest)).join(kept, "__key", "left_semi")
-            .dropDuplicates(["__key"]).drop("__key"))
+    kept = find_copies(docs).where("kept").select(row_key(F.col("doc_id"), F.col("text_sha256")))
+    return keep_rows(docs, digest, kept)

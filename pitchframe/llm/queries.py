@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.llm import decontamination, exact_dedup, word_encoding
+from pitchframe.llm import decontamination, exact_dedup, simhash, word_encoding
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +32,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document lies in passages of the ``benchmark`` table."""
     return decontamination.contamination_report(_documents(spark, tables_dir),
                                                 spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and component of near copies."""
+    return simhash.find_near_copies(_documents(spark, tables_dir))
