@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchframe.llm import decontamination, exact_dedup, simhash, word_encoding
+from pitchframe.llm import decontamination, exact_dedup, samples, simhash, toxicity, word_encoding
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +38,17 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and component of near copies."""
     return simhash.find_near_copies(_documents(spark, tables_dir))
+
+
+def toxicity_machine(docs: DataFrame, labels: DataFrame) -> toxicity.Machine:
+    """Fitted on labelled documents outside the held-out fourth."""
+    train = ~samples.in_part(F.col("doc_id"), 4, 2)
+    return toxicity.fit(samples.labelled_sample(docs, labels, "toxic", train, toxicity.SAMPLE_ROWS))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the ``labels`` table."""
+    docs = _documents(spark, tables_dir)
+    scores = toxicity.score(docs, toxicity_machine(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    return scores.select("doc_id", samples.in_part(F.col("doc_id"), 4, 2).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
