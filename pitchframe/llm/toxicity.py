@@ -18,8 +18,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchframe.llm.words import ALPHANUMERIC, LOWER, find_words, mix, span_hashes, text_bytes, text_slices
+from pitchframe.session import materialize
 
 HASH_BITS = 20
 STEM_BYTES = 5
@@ -27,7 +29,7 @@ STEM_BYTES = 5
 SAMPLE_ROWS = 20_000
 # Terms kept, at most: those that tell the classes apart best, by at least so
 # many standard deviations.
-TERMS = 4096
+TERMS = 1024
 DEVIATIONS = 3
 FACTORS = 4
 STEPS = 300
@@ -74,27 +76,15 @@ def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([text, text[long]]), (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
-def fit_machine(text: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = STEPS, rate: float = 0.05,
-                penalty: float = 1e-4) -> Machine:
-    """Logistic factorization machine by gradient steps with per-weight rates.
-    Without terms that tell the labels apart it returns the smoothed base rate."""
-    count, size = len(labels), 1 << HASH_BITS
-    pairs = np.unique(text * size + terms)
-    text, terms = np.divmod(pairs, size)
-    in_all = np.bincount(terms, minlength=size)
-    in_ones = np.bincount(terms, labels[text], size)
+def fit_machine(index: np.ndarray, text: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = STEPS,
+                rate: float = 0.05, penalty: float = 1e-4) -> Machine:
+    """Logistic factorization machine over the terms that ``index`` knows, by
+    gradient steps with per-weight rates. Without such terms it returns the
+    smoothed base rate."""
+    count, row = len(labels), index[terms]
     share = (labels.sum() + 1) / (count + 2)
-    # One is added to the variance, as few documents say little.
-    gap = np.abs(in_ones - share * in_all) / np.sqrt(share * (1 - share) * in_all + 1)
-    best = np.argsort(-gap, kind="stable")[:TERMS]
-    best = best[gap[best] >= DEVIATIONS]
-    index = np.full(size, len(best), np.int32)
-    index[best] = np.arange(len(best))
-    row = index[terms]
-    text, row = text[row < len(best)], row[row < len(best)]
-    random = np.random.default_rng(7)
-    values = np.zeros((len(best) + 1, 1 + FACTORS))
-    values[:-1, 1:] = random.normal(0, 0.05, (len(best), FACTORS))
+    values = np.zeros((int(index.max()) + 1, 1 + FACTORS))
+    values[:-1, 1:] = np.random.default_rng(7).normal(0, 0.05, (len(values) - 1, FACTORS))
     bias, mean, spread = np.log(share / (1 - share)), np.zeros_like(values), np.zeros_like(values)
     bias_mean = bias_spread = 0.0
     for step in range(1, steps + 1):
@@ -102,8 +92,9 @@ def fit_machine(text: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps:
         margins, sums = _margins(machine, text, row, count)
         error = (_sigmoid(margins) - labels) / max(1, count)
         own = error[text]
-        gradient = np.stack([np.bincount(row, g, len(values)) for g in
-                             [own, *(own[:, None] * (sums[text] - machine.factors[row])).T]], 1) + penalty * values
+        gradient = np.stack([np.bincount(row, own, len(values)), *(
+            np.bincount(row, own * (sums[text, f] - machine.factors[row, f]), len(values)) for f in range(FACTORS))], 1)
+        gradient = gradient + penalty * values
         gradient[-1] = 0
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient ** 2
         values = values - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
@@ -112,24 +103,51 @@ def fit_machine(text: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps:
     return Machine(index, float(bias), values[:, 0], values[:, 1:])
 
 
+def telling_terms(marked: DataFrame) -> np.ndarray:
+    """An index of the hashed terms whose documents' labels differ most from the
+    rest, from ``label, terms`` rows."""
+    count, ones = marked.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    share = (ones + 1) / (count + 2)
+    # One is added to the variance, as few documents say little.
+    gap = F.abs(F.sum("label") - share * F.count("label")) / F.sqrt(share * (1 - share) * F.count("label") + 1)
+    best = (marked.select("label", F.explode("terms").alias("term")).groupBy("term").agg(gap.alias("gap"))
+            .where(F.col("gap") >= DEVIATIONS).orderBy(F.desc("gap"), "term").limit(TERMS).collect())
+    index = np.full(1 << HASH_BITS, len(best), np.int32)
+    index[[r.term for r in best]] = np.arange(len(best))
+    return index
+
+
 def fit(sample: DataFrame) -> Machine:
     """Fit on ``text, label`` rows with labels 0 and 1. The sample has to be
     bounded (:func:`pitchframe.llm.samples.labelled_sample`)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            text, terms = hashed_terms(batch.column("text"))
-            text, terms = np.divmod(np.unique(text << HASH_BITS | terms), 1 << HASH_BITS)
-            edges = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.ListArray.from_arrays(pa.array(edges, pa.int32()),
-                                                                 pa.array(terms, pa.int32()))], ["label", "terms"])
-
-    rows = sample.selectExpr("text", "cast(label as double) label").mapInArrow(
-        run, "label double, terms array<int>").toArrow()
-    terms = rows.column("terms").combine_chunks()
-    counts = terms.value_lengths().to_numpy(zero_copy_only=False) if len(terms) else np.zeros(0, int)
-    return fit_machine(np.repeat(np.arange(len(counts)), counts), terms.flatten().to_numpy().astype(np.int64),
-                       rows.column("label").to_numpy())
+            yield _term_lists(batch.column("label"), *hashed_terms(batch.column("text")))
+
+    schema = "label double, terms array<int>"
+    marked = materialize(sample.selectExpr("text", "cast(label as double) label").mapInArrow(mark, schema))
+    index = telling_terms(marked)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, terms = _pairs(batch.column("terms"))
+            known = index[terms] < index.max()
+            yield _term_lists(batch.column("label"), text[known], terms[known])
+
+    rows = marked.mapInArrow(select, schema).toArrow()
+    return fit_machine(index, *_pairs(rows.column("terms").combine_chunks()), rows.column("label").to_numpy())
+
+
+def _term_lists(labels: pa.Array, text: np.ndarray, terms: np.ndarray) -> pa.RecordBatch:
+    text, terms = np.divmod(np.unique(text << HASH_BITS | terms), 1 << HASH_BITS)
+    edges = np.searchsorted(text, np.arange(len(labels) + 1))
+    lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(terms, pa.int32()))
+    return pa.RecordBatch.from_arrays([labels, lists], ["label", "terms"])
+
+
+def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    counts = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy().astype(np.int64)
 
 
 def score(docs: DataFrame, machine: Machine) -> DataFrame:
