@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm import decontamination, exact_dedup, samples, simhash, toxicity, word_encoding
+from pitchframe.llm import (decontamination, exact_dedup, language_id, quality, samples, simhash, toxicity,
+                            word_encoding)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +53,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score(docs, toxicity_machine(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return scores.select("doc_id", samples.in_part(F.col("doc_id"), 4, 2).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from ``lang`` outside the held-out fourth."""
+    docs, held_out = _documents(spark, tables_dir), samples.in_part(F.col("doc_id"), 4, 2)
+    found = language_id.identify(docs, language_id.fit(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the ``labels``
+    table outside the held-out fifth."""
+    docs, held_out = _documents(spark, tables_dir), samples.in_part(F.col("doc_id"), 5, 0)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    rules = quality.fit(samples.labelled_sample(docs, labels, "quality", ~held_out, quality.SAMPLE_ROWS))
+    return quality.score(docs, rules).select("doc_id", held_out.alias("held_out"), "score",
+                                             (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
