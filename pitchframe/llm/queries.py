@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm import (decontamination, exact_dedup, language_id, quality, samples, simhash, toxicity,
-                            word_encoding)
+from pitchframe.llm import (decontamination, exact_dedup, language_id, quality, samples, simhash, token_files,
+                            toxicity, word_encoding)
+from pitchframe.session import fresh_work_path
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +71,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = quality.fit(samples.labelled_sample(docs, labels, "quality", ~held_out, quality.SAMPLE_ROWS))
     return quality.score(docs, rules).select("doc_id", held_out.alias("held_out"), "score",
                                              (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids and report what the files hold."""
+    path = fresh_work_path(spark, "tokens")
+    token_files.write_tokens(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), path)
+    return token_files.token_checksums(spark, path)
