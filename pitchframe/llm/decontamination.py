@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.words import ALPHANUMERIC, LOWER, Words, find_words, ranges, span_hashes, text_bytes, text_slices
+from pitchframe.llm.words import (ALPHANUMERIC, LOWER, Words, find_words, ranges, sliding, span_hashes, text_bytes,
+                                  text_slices)
 from pitchframe.session import materialize
 
 WINDOW = 10
@@ -46,15 +47,6 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, Words]:
     return span_hashes(data, words.starts, words.ends), words
 
 
-def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """``best`` of every ``width`` consecutive values, in log2(width) steps."""
-    size, span = len(values) - width + 1, 1
-    while 2 * span <= width:
-        values = best(values[:-span], values[span:])
-        span *= 2
-    return best(values[:size], values[width - span:width - span + size])
-
-
 def fingerprints(words: np.ndarray, first: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the groups of ``gram`` words that are the
     smallest of some window. No window crosses a text's edge."""

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm import (decontamination, exact_dedup, language_id, quality, samples, simhash, token_files,
-                            toxicity, word_encoding)
+from pitchframe.llm import (decontamination, exact_dedup, language_id, quality, samples, sharding, simhash,
+                            substring_dedup, token_files, toxicity, word_encoding)
 from pitchframe.session import fresh_work_path
 
 
@@ -78,3 +78,16 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_work_path(spark, "tokens")
     token_files.write_tokens(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), path)
     return token_files.token_checksums(spark, path)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(_documents(spark, tables_dir))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat a passage of an earlier one, and
+    the digest of what is left without them."""
+    return substring_dedup.removal_report(_documents(spark, tables_dir))
