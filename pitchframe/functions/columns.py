@@ -50,8 +50,11 @@ def season_of(date_col: str | Column = "game_date") -> Column:
 
 
 def fold(c: Column) -> Column:
-    """Trim spaces at both ends and lower-case, for name matching."""
-    return F.lower(F.trim(c))
+    """Name without white space at its ends and without case, for matching.
+
+    Upper-casing first makes letters equal that have no single capital, such as
+    the German sharp s and its double-s spelling."""
+    return F.lower(F.upper(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
 
 
 def plate_appearance() -> Column:

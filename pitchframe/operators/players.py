@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import fold, register_full_name
+from pitchframe.operators.components import connected_components
 from pitchframe.session import materialize
 
 UNKNOWN_ID = -1
@@ -102,40 +103,21 @@ def identity_links(register: DataFrame) -> DataFrame:
             .where(F.col("token").isNotNull()).distinct())
 
 
-def player_identity_clusters(register: DataFrame,
-                             max_iterations: int = 100) -> DataFrame:
-    """Connected components of the shared-ID relation, by min-label propagation.
+def player_identity_clusters(register: DataFrame) -> DataFrame:
+    """Connected components of the shared-ID relation: ``key_person``, the least
+    one of its cluster and the cluster's size.
 
-    Each round, every ID token takes the least label among its entries and
-    every entry the least label among its tokens; labels only decrease, so
-    the loop stops when a round changes none. Rounds grow with the longest
-    chain of links, not with the data. Each round's labels are checkpointed
-    (written to the shared folder) to cut lineage; a hot token shared by many entries is a partial
-    aggregate plus a many-to-one join, never a group collected in one task.
+    The least entry of each token stands for it: every other entry with the
+    token is linked to that one, so a token that very many entries share costs
+    an aggregate and a join.
     """
-    links = identity_links(register)
-    links = materialize(links)
-    labels = register.select("key_person", F.col("key_person").alias("label"))
-    for _ in range(max_iterations):
-        token_label = (links.join(labels, "key_person")
-                       .groupBy("token").agg(F.min("label").alias("tlabel")))
-        proposed = (links.join(token_label, "token")
-                    .groupBy("key_person").agg(F.min("tlabel").alias("plabel")))
-        new_labels = (labels.join(proposed, "key_person", "left")
-                      .select("key_person",
-                              F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label")))
-                              .alias("label"),
-                              (F.col("plabel") < F.col("label")).alias("changed")))
-        new_labels = materialize(new_labels)
-        changed = new_labels.where(F.col("changed")).limit(1).count()
-        labels = new_labels.select("key_person", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity clusters did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("key_person", F.col("label").alias("cluster_id"), "cluster_size"))
+    tokens = materialize(identity_links(register))
+    least = tokens.groupBy("token").agg(F.min("key_person").alias("least"))
+    components = connected_components(tokens.join(least, "token").select("key_person", "least"))
+    labels = (register.select("key_person").join(components.withColumnRenamed("node", "key_person"), "key_person", "left")
+              .select("key_person", F.coalesce("component", "key_person").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("key_person", "cluster_id", "cluster_size")
 
 
 def register_names(register: DataFrame) -> DataFrame:

@@ -19,15 +19,12 @@ from pitchframe.operators.versions import drop_deprecated_columns as without_dep
 from pitchframe.plans import stored
 from pitchframe.session import fresh_work_path, materialize
 from pitchframe.streaming import live
-from pitchframe.sources.tables import read_pitches, read_table
+from pitchframe.sources.tables import read_pitches, read_table, table_path
 
 # Columns the game-level feature plan needs from each current pitch.
 FEATURE_INPUT = ["game_pk", "game_date", "home_team", "away_team", "inning", "inning_topbot",
                  "at_bat_number", "pitch_number", "batter", "pitcher", XBA]
 
-# File name of the pitch table inside a tables folder.
-PITCH_FILE = "pitches.parquet"
-
 DEFAULT_NAME_LAST = "Varnavekström"
 DEFAULT_NAME_FIRST = "Quill"
 
@@ -349,18 +346,17 @@ def _store(spark, job):
 
 
 def land_pitches(spark, tables_dir):
-    return stored.land_pitches(spark, tables_dir, _store(spark, "land"), file_glob=PITCH_FILE)
+    return stored.land_pitches(spark, table_path(tables_dir, "pitches"), _store(spark, "land"))
 
 
 def pitch_quarantine(spark, tables_dir):
     store = _store(spark, "land")
-    stored.land_pitches(spark, tables_dir, store, file_glob=PITCH_FILE)
+    stored.land_pitches(spark, table_path(tables_dir, "pitches"), store)
     return stored.pitch_quarantine(spark, store)
 
 
 def merge_pitch_versions(spark, tables_dir):
-    return stored.merge_pitch_versions(spark, tables_dir, _store(spark, "versions"),
-                                       file_glob=PITCH_FILE)
+    return stored.merge_pitch_versions(spark, table_path(tables_dir, "pitches"), _store(spark, "versions"))
 
 
 def append_game_features(spark, tables_dir, first=None, last=None):
@@ -374,9 +370,8 @@ def load_player_register(spark, tables_dir):
 
 
 def refresh_batter_daily(spark, tables_dir):
-    return stored.refresh_batter_daily(spark, tables_dir, _store(spark, "batter-daily"),
-                                       _register(spark, tables_dir), _stints(spark, tables_dir),
-                                       file_glob=PITCH_FILE)
+    return stored.refresh_batter_daily(spark, table_path(tables_dir, "pitches"), _store(spark, "batter-daily"),
+                                       _register(spark, tables_dir), _stints(spark, tables_dir))
 
 
 def ingest_odds(spark, tables_dir):
@@ -388,18 +383,15 @@ def ingest_odds(spark, tables_dir):
 # is processed; the view's table is returned.
 
 def live_batter_daily(spark, tables_dir):
-    return live.run_view(spark, "batter_daily", tables_dir, _store(spark, "live"),
-                         file_glob=PITCH_FILE)
+    return live.run_view(spark, "batter_daily", table_path(tables_dir, "pitches"), _store(spark, "live"))
 
 
 def live_game_scores(spark, tables_dir):
-    return live.run_view(spark, "game_scores", tables_dir, _store(spark, "live"),
-                         file_glob=PITCH_FILE)
+    return live.run_view(spark, "game_scores", table_path(tables_dir, "pitches"), _store(spark, "live"))
 
 
 def live_pitcher_counts(spark, tables_dir):
-    return live.run_view(spark, "pitcher_counts", tables_dir, _store(spark, "live"),
-                         file_glob=PITCH_FILE)
+    return live.run_view(spark, "pitcher_counts", table_path(tables_dir, "pitches"), _store(spark, "live"))
 
 
 # --- model -------------------------------------------------------------------------

@@ -1,10 +1,11 @@
-"""Stored jobs: landing, version merge, feature and register tables.
+"""Stored jobs: landing, version merge, feature, batter-day, register and odds tables.
 
 Each job keeps a Parquet table below a ``store`` folder on shared storage and
 updates it so that a rerun changes nothing and a job stopped at any point
-completes on restart without loss or duplicates (see
-:mod:`pitchframe.sources.storage`). Inputs are folders of landed files; a
-file already taken in is skipped on later runs.
+completes on restart without loss or duplicates. Jobs over the pitch feed take
+its table, one file or a folder of part files, as a stream that ends when every
+file present is done; the stream's checkpoint knows which files are
+(:mod:`pitchframe.streaming.feed`).
 
 Layout below ``store``::
 
@@ -15,179 +16,102 @@ Layout below ``store``::
     player_register/                one row per MLB ID
     batter_daily/game_date=...      batter-day lines with teams
     betting_lines/season=...        typed odds of all seasons
-    _ledger/<job>/                  finished batches and steps
-    _staging/<job>/<batch>/         staged partition contents
+    _checkpoints/, _staging/, _runs/    progress of the jobs
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pitchframe.functions.columns import XBA
 from pitchframe.operators import batting, lines, players, trailing, validation
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.trailing import FEATURE_COLUMNS
 from pitchframe.operators.versions import current_pitches
-from pitchframe.sources.storage import (Ledger, append_keyed, batch_id, input_files,
-                                        merge_partitions, overwrite_partitions,
-                                        partition_values, read_files, read_stored,
-                                        write_partitioned)
-from pitchframe.sources.tables import (PITCH_COLUMNS, PITCH_KEY, PITCH_SCHEMA, REGISTER_SCHEMA,
-                                       read_table, typed_pitch_columns)
+from pitchframe.sources.storage import (DAY, append_keyed, days_of, exists, mark, merge_days,
+                                        overwrite_partitions, read_stored, remove_own, scan_stored_table)
+from pitchframe.sources.tables import PITCH_COLUMNS, PITCH_SCHEMA, REGISTER_SCHEMA, typed_pitch_columns
+from pitchframe.streaming.feed import finish, follow, merge_versions, pitch_stream, report_keeper, version_staging
 
-DAY = "game_date"
+log = logging.getLogger(__name__)
 
 
-def _ledger(spark: SparkSession, store: str, job: str) -> Ledger:
-    return Ledger(spark, f"{store}/_ledger/{job}")
+def _take(spark: SparkSession, source: str, store: str, job: str, take) -> None:
+    finish(follow(pitch_stream(spark, source), f"{store}/_checkpoints/{job}", take))
 
 
-def _staging(store: str, job: str) -> str:
-    return f"{store}/_staging/{job}"
+def _no_pitches(spark: SparkSession) -> DataFrame:
+    return typed_pitch_columns(spark.createDataFrame([], PITCH_SCHEMA))
 
 
-def _new_files(spark: SparkSession, source_dir: str, file_glob: str, ledger: Ledger) -> list[str]:
-    taken = ledger.done("file")
-    return [f for f in input_files(spark, source_dir, PITCH_SCHEMA, file_glob) if f not in taken]
-
-
-def _mark_files(ledger: Ledger, files: list[str]) -> None:
-    for f in files:
-        ledger.mark(f, "file")
-
-
-def _typed(spark: SparkSession, files: list[str]) -> DataFrame:
-    return typed_pitch_columns(read_files(spark, files, PITCH_SCHEMA))
-
-
-def stored_pitches(spark: SparkSession, path: str) -> DataFrame | None:
-    df = read_stored(spark, path)
-    return None if df is None else df.select(*PITCH_COLUMNS)
+def _stored_pitches(spark: SparkSession, path: str) -> DataFrame:
+    stored = read_stored(spark, path)
+    return _no_pitches(spark) if stored is None else stored.select(*PITCH_COLUMNS)
 
 
 # --- landing -----------------------------------------------------------------
 
-def land_pitches(spark: SparkSession, source_dir: str, store: str,
-                 file_glob: str = "*.parquet") -> DataFrame:
+def land_pitches(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Land new pitch files: validate, quarantine, store the valid rows.
 
-    Files are read under the declared pitch schema. Rejected rows go to
-    ``pitch_quarantine`` (one partition per batch, overwritten on replay);
-    valid rows are merged into ``raw_pitches`` so that each distinct row is
-    stored once, even when two files deliver it. Returns the stored table.
+    Rejected rows go to ``pitch_quarantine`` (one partition per batch,
+    overwritten on replay); valid rows are merged into ``raw_pitches`` so that
+    each distinct row is stored once, even when two files deliver it. Returns
+    the stored table.
     """
-    ledger = _ledger(spark, store, "land_pitches")
-    files = _new_files(spark, source_dir, file_glob, ledger)
-    if files:
-        batch = batch_id(files)
-        rows = _typed(spark, files)
-        if batch not in ledger.done("quarantined"):
-            (validation.rejected_pitches(rows).write.mode("overwrite")
-             .parquet(f"{store}/pitch_quarantine/batch={batch}"))
-            ledger.mark(batch, "quarantined")
-        merge_partitions(spark, validation.valid_pitches(rows), f"{store}/raw_pitches",
-                         PITCH_COLUMNS, lambda df: df.dropDuplicates(),
-                         _staging(store, "land_pitches"), ledger, batch, schema=None)
-        _mark_files(ledger, files)
-    return stored_pitches(spark, f"{store}/raw_pitches")
+    def missing(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        return incoming.exceptAll(stored)
+
+    def take(batch: DataFrame, number: int) -> None:
+        rejected = validation.rejected_pitches(batch)
+        rejected.write.mode("overwrite").parquet(f"{store}/pitch_quarantine/batch={number}")
+        staging = f"{store}/_staging/raw_pitches/{number}"
+        merge_days(validation.valid_pitches(batch), f"{store}/raw_pitches", staging, DataFrame.distinct, missing)
+        remove_own(spark, staging)
+
+    _take(spark, source, store, "land_pitches", take)
+    return _stored_pitches(spark, f"{store}/raw_pitches")
 
 
 def pitch_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Key columns and reason of every distinct rejected row landed so far."""
-    df = read_stored(spark, f"{store}/pitch_quarantine")
-    if df is None:
-        return spark.createDataFrame([], validation.rejected_pitches(
-            typed_pitch_columns(spark.createDataFrame([], PITCH_SCHEMA))).schema).select(
-                *validation.QUARANTINE_COLUMNS)
-    return validation.quarantine_report(df.drop("batch"))
+    rejected = read_stored(spark, f"{store}/pitch_quarantine")
+    return validation.quarantine_report(
+        validation.rejected_pitches(_no_pitches(spark)) if rejected is None else rejected.drop("batch"))
 
 
 # --- current versions --------------------------------------------------------
 
-def merge_pitch_versions(spark: SparkSession, source_dir: str, store: str,
-                         file_glob: str = "*.parquet") -> DataFrame:
+def merge_pitch_versions(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Upsert new pitch files into ``current_pitches``, the latest version of
     every pitch. A version older than the stored one changes nothing; a
-    newer one replaces the whole row. Only the days the files touch are
-    rewritten; a pitch's versions share its game date."""
-    ledger = _ledger(spark, store, "merge_pitch_versions")
-    files = _new_files(spark, source_dir, file_glob, ledger)
-    if files:
-        _merge_versions(spark, _typed(spark, files), store, ledger, batch_id(files))
-        _mark_files(ledger, files)
-    return stored_pitches(spark, f"{store}/current_pitches")
-
-
-def _merge_versions(spark: SparkSession, rows: DataFrame, store: str, ledger: Ledger,
-                    batch: str) -> None:
-    merge_partitions(spark, rows, f"{store}/current_pitches", PITCH_COLUMNS, current_pitches,
-                     _staging(store, "current_pitches"), ledger, batch)
+    newer one replaces the whole row. Only the days that got a newer version
+    are rewritten."""
+    def take(batch: DataFrame, number: int) -> None:
+        merge_versions(batch, number, store)
+        remove_own(spark, version_staging(store, number))
 
-
-def changed_days(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Days holding a pitch version newer than any stored for its key.
-
-    Repeats and stale versions change nothing, so their days are left out.
-    """
-    newest = incoming.groupBy(*PITCH_KEY, DAY).agg(F.max("updated_at").alias("_new"))
-    if stored is None:
-        return newest.select(DAY).distinct()
-    have = stored.select(*PITCH_KEY, F.col("updated_at").alias("_old"))
-    return (newest.join(have, PITCH_KEY, "left")
-            .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-            .select(DAY).distinct())
+    _take(spark, source, store, "merge_pitch_versions", take)
+    return _stored_pitches(spark, f"{store}/current_pitches")
 
 
 # --- batter-day table ----------------------------------------------------------
 
-def refresh_batter_daily(spark: SparkSession, source_dir: str, store: str, register: DataFrame,
-                         stints: DataFrame, file_glob: str = "*.parquet") -> DataFrame:
+def refresh_batter_daily(spark: SparkSession, source: str, store: str, register: DataFrame,
+                         stints: DataFrame) -> DataFrame:
     """Keep ``batter_daily`` equal to the batter-day table over all pitches
-    landed so far, recomputing only the days that got a new version.
-
-    Each new file is one batch, taken in name order. Per batch: record the
-    days it changes, merge it into ``current_pitches``, then rebuild those
-    days' partitions from the current versions. The recorded days make a
-    restart after the merge still rebuild them.
-    """
-    ledger = _ledger(spark, store, "refresh_batter_daily")
-    current_path = f"{store}/current_pitches"
-    for f in _new_files(spark, source_dir, file_glob, ledger):
-        batch = batch_id([f])
-        days_path = f"{store}/_batches/refresh_batter_daily/{batch}"
-        rows = _typed(spark, [f])
-        if batch not in ledger.done("days"):
-            stored = stored_pitches(spark, current_path)
-            if stored is not None:
-                stored = stored.where(F.col(DAY).isin(partition_values(rows, DAY)))
-            changed_days(rows, stored).write.mode("overwrite").parquet(days_path)
-            ledger.mark(batch, "days")
-        _merge_versions(spark, rows, store, ledger, batch)
-        days = partition_values(spark.read.parquet(days_path), DAY)
-        if days and batch not in ledger.done("daily"):
-            current = stored_pitches(spark, current_path).where(F.col(DAY).isin(days))
-            daily = batting.batter_daily_table(current, register, stints)
-            target = f"{store}/batter_daily"
-            staging = f"{_staging(store, 'batter_daily')}/{batch}"
-            if read_stored(spark, target) is None:
-                write_partitioned(daily, target, [DAY])
-            else:
-                if batch not in ledger.done("daily_staged"):
-                    write_partitioned(daily, staging, [DAY])
-                    ledger.mark(batch, "daily_staged")
-                staged = read_stored(spark, staging)
-                if staged is not None:
-                    overwrite_partitions(staged.select(*daily.columns), target, [DAY])
-        ledger.mark(batch, "daily")
-        ledger.mark(f, "file")
-    out = read_stored(spark, f"{store}/batter_daily")
-    columns = ["game_date", "batter", "at_bats", "estimated_ba_using_speedangle", "teamID"]
-    if out is None:
-        return spark.createDataFrame([], "game_date date, batter bigint, at_bats bigint, "
-                                         "estimated_ba_using_speedangle double, teamID string")
-    return out.select(*columns)
+    landed so far, recomputing only the days that got a new version. All new
+    files are one batch."""
+    keeper = report_keeper(store, "batter_daily", lambda current: batting.batter_daily_table(current, register, stints))
+    _take(spark, source, store, "refresh_batter_daily", keeper)
+    empty = spark.createDataFrame([], f"game_date date, batter bigint, at_bats bigint, {XBA} double, teamID string")
+    stored = read_stored(spark, f"{store}/batter_daily")
+    return empty if stored is None else stored.select(*empty.columns)
 
 
 # --- game features -------------------------------------------------------------
@@ -204,100 +128,69 @@ def _game_day_chunks(days: list[dt.date], span: int) -> list[tuple[dt.date, dt.d
     return out
 
 
+def _unfinished_run(spark: SparkSession, runs: str) -> str:
+    """The folder of the first run below ``runs`` that has not finished."""
+    number = 0
+    while exists(spark, f"{runs}/{number}/finished"):
+        number += 1
+    return f"{runs}/{number}"
+
+
 def append_game_features(spark: SparkSession, pitches: DataFrame, store: str, first=None,
-                         last=None, chunk_days: int = 92, run_tag: str = "") -> DataFrame:
+                         last=None, chunk_days: int = 92) -> DataFrame:
     """Compute feature rows for the games of [first, last] and merge them
     into ``game_features``, keyed by game.
 
     ``pitches`` are the landed rows (all versions). The range's game days
     (a calendar-bounded list) are cut into chunks spanning at most
     ``chunk_days``; each chunk reads only its days and the 28 days
-    before them (date filters reach the scan), computes its games over all
-    current history, and replaces its days' partitions: stored games of
-    those days that were not recomputed stay, recomputed games take the new
-    row. A finished chunk is recorded, so a restart of the same run
-    (same range and ``run_tag``) computes only the missing chunks.
+    before them (date filters reach the scan), computes all games of its days
+    and replaces these days. A run that was stopped goes on with its missing
+    chunks; a run after a finished one computes everything anew, so it takes in
+    games and corrections that have landed since.
     """
     in_range = pitches
     if first is not None:
         in_range = in_range.where(F.col(DAY) >= F.lit(_as_date(first)))
     if last is not None:
         in_range = in_range.where(F.col(DAY) <= F.lit(_as_date(last)))
-    days = sorted(partition_values(in_range, DAY))
-    target = f"{store}/game_features"
-    columns = [*HEADER_COLUMNS, *FEATURE_COLUMNS]
-    if days:
-        first = days[0] if first is None else _as_date(first)
-        last = days[-1] if last is None else _as_date(last)
-        ledger = _ledger(spark, store, "append_game_features")
-        for start, end in _game_day_chunks(days, chunk_days):
-            batch = batch_id([run_tag, str(first), str(last), str(start)])
-            if batch in ledger.done("committed"):
-                continue
-            lo = start - dt.timedelta(days=trailing.WINDOW_DAYS)
-            window = current_pitches(pitches.where(F.col(DAY).between(F.lit(lo), F.lit(end))))
-            targets = window.where(F.col(DAY).between(F.lit(start), F.lit(end)))
-            fresh = trailing.game_features(targets, window).select(*columns)
-            _replace_games(spark, fresh, target, columns, store, ledger, batch)
-    out = read_stored(spark, target)
-    if out is None:
-        return spark.createDataFrame([], trailing.game_features(
-            spark.createDataFrame([], PITCH_SCHEMA).select(*PITCH_COLUMNS)).schema)
-    return out.select(*columns)
-
-
-def _replace_games(spark, fresh: DataFrame, target: str, columns: list[str], store: str,
-                   ledger: Ledger, batch: str) -> None:
-    """Stage the days of ``fresh``: their stored games plus the fresh rows,
-    a fresh row winning over a stored one of the same game; then replace
-    those days' partitions."""
-    if batch in ledger.done("committed"):
-        return
-    staging = f"{_staging(store, 'game_features')}/{batch}"
-    if batch not in ledger.done("staged"):
-        stored = read_stored(spark, target)
-        if stored is None:
-            write_partitioned(fresh.select(*columns), target, [DAY])
-            ledger.mark(batch, "committed")
-            return
-        rows = fresh.withColumn("_fresh", F.lit(1))
-        days = partition_values(fresh, DAY)
-        if days:
-            old = stored.where(F.col(DAY).isin(days)).select(*columns).withColumn("_fresh", F.lit(0))
-            rows = old.unionByName(rows)
-        w = Window.partitionBy("game_pk").orderBy(F.col("_fresh").desc())
-        latest = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-        write_partitioned(latest.select(*columns), staging, [DAY])
-        ledger.mark(batch, "staged")
-    staged = read_stored(spark, staging)
-    if staged is not None:
-        overwrite_partitions(staged.select(*columns), target, [DAY])
-    ledger.mark(batch, "committed")
+    target, columns = f"{store}/game_features", [*HEADER_COLUMNS, *FEATURE_COLUMNS]
+    run = _unfinished_run(spark, f"{store}/_runs/game_features/{first}_{last}_{chunk_days}")
+    for start, end in _game_day_chunks(days_of(in_range), chunk_days):
+        if exists(spark, f"{run}/{start}_{end}"):
+            continue
+        lo = start - dt.timedelta(days=trailing.WINDOW_DAYS)
+        window = current_pitches(pitches.where(F.col(DAY).between(F.lit(lo), F.lit(end))))
+        targets = window.where(F.col(DAY).between(F.lit(start), F.lit(end)))
+        overwrite_partitions(trailing.game_features(targets, window).select(*columns), target)
+        mark(spark, f"{run}/{start}_{end}")
+    mark(spark, f"{run}/finished")
+    stored = read_stored(spark, target)
+    return (trailing.game_features(_no_pitches(spark)) if stored is None else stored).select(*columns)
 
 
 def _as_date(v) -> dt.date:
-    if isinstance(v, dt.datetime):
-        return v.date()
-    if isinstance(v, dt.date):
-        return v
-    return dt.date.fromisoformat(str(v))
+    return v if isinstance(v, dt.date) and not isinstance(v, dt.datetime) else dt.date.fromisoformat(str(v)[:10])
 
 
 # --- register ----------------------------------------------------------------------
 
-REGISTER_STORED = [f for f in REGISTER_SCHEMA.fields if f.name != "key_person"]
+REGISTER_STORED = T.StructType([f for f in REGISTER_SCHEMA.fields if f.name != "key_person"])
 
 
 def load_player_register(spark: SparkSession, register: DataFrame, store: str) -> DataFrame:
-    """Append the cleaned register to ``player_register``, keyed on MLB ID.
+    """Append the cleaned register to ``player_register``, keyed on MLB ID, and
+    log how many rows the table then has.
 
     The typed table is created only when absent. Only keys not yet stored
     are appended (an anti join on the key); among new rows sharing a key the
     one with the least ``key_person`` wins. A rerun appends nothing.
     """
-    from pyspark.sql import types as T
-    return append_keyed(spark, players.clean_register(register), f"{store}/player_register",
-                        ["key_mlbam"], ["key_person"], T.StructType(REGISTER_STORED))
+    path = f"{store}/player_register"
+    append_keyed(spark, players.clean_register(register), path, ["key_mlbam"], ["key_person"], REGISTER_STORED)
+    stored, count = scan_stored_table(spark, path)
+    log.info("player_register has %d rows", count)
+    return stored.select(*REGISTER_STORED.fieldNames())
 
 
 # --- odds ----------------------------------------------------------------------------
@@ -305,12 +198,7 @@ def load_player_register(spark: SparkSession, register: DataFrame, store: str) -
 def ingest_odds(spark: SparkSession, raw_lines: DataFrame, store: str) -> DataFrame:
     """Write the typed betting-line table of all seasons, one partition per
     season; rerunning replaces the same partitions."""
-    target = f"{store}/betting_lines"
-    overwrite_partitions(lines.ingest_odds(raw_lines), target, ["season"])
-    out = read_stored(spark, target)
-    return out.select("season", "game_date", "Rot", "VH", "Team", "Pitcher", "Open", "Close",
-                      "OpenOU", "CloseOU")
-
-
-def read_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "player_register")
+    typed = lines.ingest_odds(raw_lines)
+    overwrite_partitions(typed, f"{store}/betting_lines", "season")
+    stored = read_stored(spark, f"{store}/betting_lines")
+    return (typed if stored is None else stored).select(*typed.columns)

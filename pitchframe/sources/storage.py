@@ -1,46 +1,64 @@
 """Stored tables on shared storage, without a table format.
 
-A stored table is a Parquet folder, usually partitioned by ``game_date``.
-Updates replace whole partitions: the new contents of the touched partitions
-are first written to a staging folder (so no job reads and overwrites the
-same files), then copied over with dynamic partition overwrite. A ledger of
-finished batches makes every step safe to repeat: a replayed batch recomputes
-the same partitions from the same inputs, and a batch whose staging finished
-but whose commit did not is committed again from its staging folder.
+A stored table is a Parquet folder, usually partitioned by ``game_date``. An
+update replaces whole partitions. When the new contents depend on the old, they
+are first written to a staging folder; Spark marks a finished write with a
+``_SUCCESS`` file. Repeating an update after a stop takes the finished staging
+folder and never reads a half-replaced partition.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LEDGER_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
-                              T.StructField("step", T.StringType())])
+DAY = "game_date"
+FINISHED = "_SUCCESS"
+
+# Staging folders that this process has written.
+_own: set[str] = set()
+
+
+def _file(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, path = _file(spark, path)
+    return files.exists(path)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path`` that records a finished step."""
+    files, path = _file(spark, path)
+    files.create(path, True).close()
+
+
+def remove_own(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder, unless an earlier run has made it."""
+    if staging in _own:
+        files, path = _file(spark, staging)
+        files.delete(path, True)
+        _own.discard(staging)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The stored table at ``path``, or None when it does not exist yet."""
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        df.schema  # resolves the file listing
-        return df
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return read_stored(spark, path) is not None
-
-
 def scan_stored_table(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """A stored table with its column names, and its row count (0 when the
     table does not exist)."""
@@ -48,45 +66,25 @@ def scan_stored_table(spark: SparkSession, path: str) -> tuple[DataFrame | None,
     return df, (0 if df is None else df.count())
 
 
-def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
-                     partition_by: list[str] | None = None) -> None:
+def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty typed table at ``path`` unless one is there."""
-    if table_exists(spark, path):
-        return
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Group rows of one partition value into few write tasks.
+    if read_stored(spark, path) is None:
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
-    The rebalance hint asks adaptive execution for a shuffle on the
-    partition columns that splits oversized values and coalesces small
-    ones, so each day becomes a few well-sized files instead of one small
-    file per task."""
-    return df.hint("rebalance", *partition_by)
 
+def write_partitioned(df: DataFrame, path: str, column: str = DAY) -> None:
+    """Write ``df`` as a table partitioned by ``column``.
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` as a new partitioned table at ``path``."""
-    by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    The rebalance hint asks adaptive execution for a shuffle on the partition
+    column that splits oversized values and coalesces small ones, so each day
+    becomes a few well-sized files instead of one small file per task."""
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str = DAY) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def write_typed_table(spark: SparkSession, df: DataFrame, path: str,
-                      partition_by: list[str] | None = None) -> None:
-    """Create the table at ``path`` with ``df``'s schema if absent, then
-    append ``df`` to it, matching columns by name."""
-    create_if_absent(spark, path, df.schema, partition_by)
-    stored = read_stored(spark, path, df.schema)
-    append(df.select(*stored.columns), path, partition_by)
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
 def append_keyed(spark: SparkSession, df: DataFrame, path: str, key: list[str],
@@ -97,119 +95,43 @@ def append_keyed(spark: SparkSession, df: DataFrame, path: str, key: list[str],
     with a NULL key part are dropped; stored rows always win. The new keys
     come from an anti join, so a rerun appends nothing. Safe for one writer
     at a time. Returns the table read back."""
-    from pyspark.sql import Window
-    names = [f.name for f in schema.fields]
+    names = schema.fieldNames()
     create_if_absent(spark, path, schema)
     w = Window.partitionBy(*key).orderBy(*order_by)
-    fresh = (df.where(" AND ".join(f"{k} IS NOT NULL" for k in key))
-             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    fresh = (df.dropna(subset=key).withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
              .select(*names))
     stored = read_stored(spark, path, schema)
     fresh.join(stored.select(*key), key, "left_anti").select(*names).write.mode("append").parquet(path)
     return read_stored(spark, path, schema).select(*names)
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-class Ledger:
-    """Which batches of a job have finished which step."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def done(self, step: str) -> set[str]:
-        df = read_stored(self.spark, self.path, LEDGER_SCHEMA)
-        if df is None:
-            return set()
-        return {r["batch"] for r in df.where(F.col("step") == step).select("batch").distinct().collect()}
-
-    def mark(self, batch: str, step: str) -> None:
-        append(self.spark.createDataFrame([(batch, step)], LEDGER_SCHEMA), self.path)
-
-
-def replace_partitions(spark: SparkSession, new_contents: DataFrame, target: str, staging: str,
-                       ledger: Ledger, batch: str, partition_by: list[str]) -> None:
-    """Stage ``new_contents`` (the full new rows of every partition it
-    touches), then overwrite those partitions of ``target``. Safe to repeat."""
-    if batch not in ledger.done("staged"):
-        new_contents.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        ledger.mark(batch, "staged")
-    staged = spark.read.schema(new_contents.schema).parquet(staging)
-    if staged.schema.names != new_contents.schema.names:
-        staged = staged.select(*new_contents.schema.names)
-    overwrite_partitions(staged, target, partition_by)
-    ledger.mark(batch, "committed")
-
-
-def batch_id(items: list[str]) -> str:
-    """A stable name for a batch made of ``items`` (file paths, ranges)."""
-    return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()[:16]
-
-
-def input_files(spark: SparkSession, source_dir: str, schema: T.StructType,
-                file_glob: str = "*.parquet") -> list[str]:
-    """The Parquet files under ``source_dir`` matching ``file_glob``, from
-    the file listing alone (no rows are read)."""
-    try:
-        reader = spark.read.schema(schema).option("pathGlobFilter", file_glob)
-        return sorted(reader.parquet(source_dir).inputFiles())
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return []
-        raise
-
-
-def read_files(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*files)
-
-
-def partition_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a partition column of ``df``.
-
-    Used for calendar-day columns, so the list is bounded by the number of
-    days covered, not by the row count; the values then prune the target
-    table's partitions at scan time."""
-    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+def days_of(df: DataFrame) -> list:
+    """The distinct days of ``df``, a list bounded by the calendar. As literals
+    they prune the partitions that a scan reads."""
+    return sorted(r[0] for r in df.select(DAY).distinct().collect() if r[0] is not None)
 
 
-def merge_partitions(spark: SparkSession, incoming: DataFrame, target: str, columns: list[str],
-                     combine, staging_root: str, ledger: Ledger, batch: str,
-                     partition_col: str = "game_date", schema: T.StructType | None = None) -> None:
-    """Fold ``incoming`` into ``target``, touching only its partitions.
+def merge_days(incoming: DataFrame, target: str, staging: str, combine: Callable[[DataFrame], DataFrame],
+               changed: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
+    """Fold ``incoming`` into the day-partitioned ``target`` and return the days
+    whose contents changed.
 
-    The stored rows of the partitions ``incoming`` touches are read (the
-    partition filter prunes all others), unioned with ``incoming`` and passed
-    to ``combine`` (for example: keep distinct rows, or keep the latest
-    version per key). The result is staged and then replaces exactly those
-    partitions. Repeating a batch, before or after its commit, gives the same
-    table.
+    ``changed`` picks the incoming rows that the stored rows of their days lack.
+    The days of these are read, united with them and passed to ``combine`` (for
+    example: keep the latest version of each key). The result is staged and then
+    replaces those days. ``staging`` names this batch alone. Repeating a batch
+    after a stop at any point gives the same table and the same days.
     """
-    if batch in ledger.done("committed"):
-        return
-    staging = f"{staging_root}/{batch}"
-    if batch not in ledger.done("staged"):
-        stored = read_stored(spark, target, schema)
-        if stored is None:
-            # First load: nothing is read from the target, so write it
-            # directly. A replay after this write finds the rows stored and
-            # merges them again, which changes nothing.
-            write_partitioned(combine(incoming.select(*columns)).select(*columns), target,
-                              [partition_col])
-            ledger.mark(batch, "committed")
-            return
-        touched = partition_values(incoming, partition_col)
-        rows = incoming.select(*columns)
-        if touched:
-            rows = stored.where(F.col(partition_col).isin(touched)).select(*columns).unionByName(rows)
-        write_partitioned(combine(rows).select(*columns), staging, [partition_col])
-        ledger.mark(batch, "staged")
-    staged = read_stored(spark, staging, schema)
-    if staged is not None:
-        overwrite_partitions(staged.select(*columns), target, [partition_col])
-    ledger.mark(batch, "committed")
+    spark, columns = incoming.sparkSession, incoming.columns
+    if not exists(spark, f"{staging}/{FINISHED}"):
+        stored, rows = read_stored(spark, target), incoming
+        if stored is not None:
+            rows = changed(incoming, stored.where(F.col(DAY).isin(days_of(incoming))).select(*columns))
+            rows = stored.where(F.col(DAY).isin(days_of(rows))).select(*columns).unionByName(rows)
+        _own.add(staging)
+        write_partitioned(combine(rows).select(*columns), staging)
+    staged = read_stored(spark, staging)
+    if staged is None:
+        return []
+    overwrite_partitions(staged.select(*columns), target)
+    return days_of(staged)

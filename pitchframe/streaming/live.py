@@ -1,264 +1,78 @@
-"""Live views over the streaming pitch feed.
-
-The feed delivers pitch rows as files in arrival order: repeated, late, or
-superseded by a later version of the same pitch. Each view keeps, per group,
-the newest version of every pitch it has seen (Spark's state store, grouped
-with ``applyInPandasWithState``) and emits the group's refreshed row whenever
-a micro-batch touches it. Only touched groups are processed, and state per
-group is small: one batter-day, one game, or one pitcher's game.
-
-Emitted rows are upserted into a table partitioned by ``game_date``: the
-touched days' stored rows, minus the re-emitted keys, plus the new rows,
-staged and then swapped in. A replayed micro-batch produces the same table,
-and the stream checkpoint makes a restart resume after the last committed
-batch, so nothing is lost or counted twice.
-"""
+"""Live views over the streaming pitch feed: batter days, game scores and
+pitcher counts, late corrections included. See :mod:`pitchframe.streaming.feed`."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitchframe.functions.columns import STRIKEOUT_EVENTS, XBA
-from pitchframe.operators.batting import BATTER_DAILY_LINE_SQL
+from pitchframe.functions.columns import STRIKEOUT_EVENTS, XBA, count_if
+from pitchframe.operators.batting import BATTER_DAILY_LINE_SQL, batter_daily_line
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
-from pitchframe.sources.storage import overwrite_partitions, read_stored, write_partitioned
-from pitchframe.sources.tables import PITCH_SCHEMA, typed_pitch_columns
-
-DAY = "game_date"
-
-
-def pitch_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """The pitch files of ``source_dir`` as an unbounded stream, read under
-    the declared schema, NaN as NULL, oldest file first."""
-    raw = (spark.readStream.schema(PITCH_SCHEMA)
-           .option("pathGlobFilter", file_glob)
-           .option("maxFilesPerTrigger", files_per_batch)
-           .parquet(source_dir))
-    return typed_pitch_columns(raw)
-
-
-# --- per-group state -------------------------------------------------------------
-
-def _current(state: GroupState, names: list[str], batches: Iterator[pd.DataFrame],
-             key: list[str]) -> dict:
-    """The versions kept so far plus the new rows, newest version per pitch,
-    as ``{pitch key: row tuple}`` in ``names`` order. Groups are small, so
-    plain dictionaries beat building frames per group."""
-    at = {n: i for i, n in enumerate(names)}
-    k_idx = [at[k] for k in key]
-    u = at["upd"]
-    rows = {}
-    if state.exists:
-        for r in zip(*state.get):
-            rows[tuple(r[i] for i in k_idx)] = r
-    for pdf in batches:
-        for r in zip(*(pdf[n].tolist() for n in names)):
-            k = tuple(r[i] for i in k_idx)
-            old = rows.get(k)
-            if old is None or r[u] > old[u]:
-                rows[k] = r
-    return rows
-
-
-def _store(state: GroupState, cur: dict, names: list[str]) -> None:
-    cols = list(zip(*cur.values()))
-    state.update(tuple([None if isinstance(v, float) and v != v else v for v in c]
-                       for c in cols))
-
-
-def _column(cur: dict, names: list[str], name: str) -> list:
-    i = names.index(name)
-    return [r[i] for r in cur.values()]
-
-
-def _state_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.ArrayType(t, True)) for n, t in fields])
-
-
-# Batter-day: plate appearances and median xBA over current versions.
-_BD_FIELDS = [("pk", T.LongType()), ("ab", T.IntegerType()), ("pn", T.IntegerType()),
-              ("upd", T.LongType()), ("xba", T.DoubleType())]
-_BD_NAMES = [n for n, _ in _BD_FIELDS]
-BATTER_DAILY_SCHEMA = T.StructType([
-    T.StructField("game_date", T.DateType()), T.StructField("batter", T.LongType()),
-    T.StructField("at_bats", T.LongType()), T.StructField(XBA, T.DoubleType())])
-
-
-def _batter_day(key, batches, state: GroupState):
-    cur = _current(state, _BD_NAMES, batches, ["pk", "ab", "pn"])
-    _store(state, cur, _BD_NAMES)
-    xba = [v for v in _column(cur, _BD_NAMES, "xba") if v is not None and v == v]
-    yield pd.DataFrame({"game_date": [key[0]], "batter": [key[1]],
-                        "at_bats": [len(set(_column(cur, _BD_NAMES, "ab")))],
-                        XBA: [float(np.median(xba)) if xba else 0.0]})
-
-
-def batter_daily_updates(pitches: DataFrame) -> DataFrame:
-    inp = pitches.select(DAY, "batter", F.col("game_pk").alias("pk"),
-                         F.col("at_bat_number").alias("ab"), F.col("pitch_number").alias("pn"),
-                         F.unix_micros("updated_at").alias("upd"), F.col(XBA).alias("xba"))
-    return inp.groupBy(DAY, "batter").applyInPandasWithState(
-        _batter_day, BATTER_DAILY_SCHEMA, _state_schema(_BD_FIELDS), "update",
-        GroupStateTimeout.NoTimeout)
-
-
-# Game: score, progress and freshness over current versions.
-_GS_FIELDS = [("ab", T.IntegerType()), ("pn", T.IntegerType()), ("upd", T.LongType()),
-              ("home", T.IntegerType()), ("away", T.IntegerType()), ("day", T.IntegerType())]
-_GS_NAMES = [n for n, _ in _GS_FIELDS]
-GAME_SCORE_SCHEMA = T.StructType([
-    T.StructField("game_pk", T.LongType()), T.StructField("home_score", T.IntegerType()),
-    T.StructField("away_score", T.IntegerType()), T.StructField("last_at_bat", T.IntegerType()),
-    T.StructField("pitches", T.LongType()), T.StructField("last_update", T.LongType()),
-    T.StructField("game_date", T.IntegerType())])
-
-
-def _game(key, batches, state: GroupState):
-    cur = _current(state, _GS_NAMES, batches, ["ab", "pn"])
-    _store(state, cur, _GS_NAMES)
-
-    def top(name):
-        return int(max(_column(cur, _GS_NAMES, name)))
-    yield pd.DataFrame({"game_pk": [key[0]], "home_score": [top("home")],
-                        "away_score": [top("away")], "last_at_bat": [top("ab")],
-                        "pitches": [len(cur)], "last_update": [top("upd")],
-                        "game_date": [top("day")]})
-
-
-def game_score_updates(pitches: DataFrame) -> DataFrame:
-    inp = pitches.select("game_pk", F.col("at_bat_number").alias("ab"),
-                         F.col("pitch_number").alias("pn"),
-                         F.unix_micros("updated_at").alias("upd"),
-                         F.col("post_home_score").alias("home"),
-                         F.col("post_away_score").alias("away"),
-                         F.unix_date(DAY).alias("day"))
-    out = inp.groupBy("game_pk").applyInPandasWithState(
-        _game, GAME_SCORE_SCHEMA, _state_schema(_GS_FIELDS), "update", GroupStateTimeout.NoTimeout)
-    return out.select("game_pk", "home_score", "away_score", "last_at_bat", "pitches",
-                      F.timestamp_micros("last_update").alias("last_update"),
-                      F.date_from_unix_date("game_date").alias(DAY))
-
-
-# Pitcher in a game: pitches, batters faced, strikeouts over current versions.
-_PC_FIELDS = [("ab", T.IntegerType()), ("pn", T.IntegerType()), ("upd", T.LongType()),
-              ("k", T.BooleanType()), ("day", T.IntegerType())]
-_PC_NAMES = [n for n, _ in _PC_FIELDS]
-PITCHER_COUNT_SCHEMA = T.StructType([
-    T.StructField("game_pk", T.LongType()), T.StructField("pitcher", T.LongType()),
-    T.StructField("pitches", T.LongType()), T.StructField("batters_faced", T.LongType()),
-    T.StructField("strikeouts", T.LongType()), T.StructField("last_pitch_at", T.LongType()),
-    T.StructField("game_date", T.IntegerType())])
-
+from pitchframe.sources.storage import DAY, read_stored
+from pitchframe.sources.tables import PITCH_KEY
+from pitchframe.streaming.feed import finish, follow, pitch_stream, report_keeper
 
-def _pitcher_game(key, batches, state: GroupState):
-    cur = _current(state, _PC_NAMES, batches, ["ab", "pn"])
-    _store(state, cur, _PC_NAMES)
-    yield pd.DataFrame({"game_pk": [key[0]], "pitcher": [key[1]], "pitches": [len(cur)],
-                        "batters_faced": [len(set(_column(cur, _PC_NAMES, "ab")))],
-                        "strikeouts": [sum(bool(v) for v in _column(cur, _PC_NAMES, "k"))],
-                        "last_pitch_at": [int(max(_column(cur, _PC_NAMES, "upd")))],
-                        "game_date": [int(max(_column(cur, _PC_NAMES, "day")))]})
 
+def game_scores(current: DataFrame) -> DataFrame:
+    """Score, progress and freshness of every game."""
+    return current.groupBy("game_pk").agg(
+        F.max("post_home_score").alias("home_score"), F.max("post_away_score").alias("away_score"),
+        F.max("at_bat_number").alias("last_at_bat"), F.count(F.lit(1)).alias("pitches"),
+        F.max("updated_at").alias("last_update"), F.max(DAY).alias(DAY))
 
-def pitcher_count_updates(pitches: DataFrame) -> DataFrame:
-    inp = pitches.select("game_pk", "pitcher", F.col("at_bat_number").alias("ab"),
-                         F.col("pitch_number").alias("pn"),
-                         F.unix_micros("updated_at").alias("upd"),
-                         F.coalesce(F.col("events").isin(*STRIKEOUT_EVENTS), F.lit(False)).alias("k"),
-                         F.unix_date(DAY).alias("day"))
-    out = inp.groupBy("game_pk", "pitcher").applyInPandasWithState(
-        _pitcher_game, PITCHER_COUNT_SCHEMA, _state_schema(_PC_FIELDS), "update",
-        GroupStateTimeout.NoTimeout)
-    return out.select("game_pk", "pitcher", "pitches", "batters_faced", "strikeouts",
-                      F.timestamp_micros("last_pitch_at").alias("last_pitch_at"),
-                      F.date_from_unix_date("game_date").alias(DAY))
 
+def pitcher_counts(current: DataFrame) -> DataFrame:
+    """Pitches, batters faced and strikeouts of every pitcher in every game."""
+    return current.groupBy("game_pk", "pitcher").agg(
+        F.count(F.lit(1)).alias("pitches"), F.count_distinct("at_bat_number").alias("batters_faced"),
+        count_if(F.col("events").isin(*STRIKEOUT_EVENTS)).alias("strikeouts"),
+        F.max("updated_at").alias("last_pitch_at"), F.max(DAY).alias(DAY))
 
-# --- sink ----------------------------------------------------------------------------
 
-def upsert_by_day(target: str, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that upserts rows by ``key`` into the
-    day-partitioned table at ``target``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            days = [r[0] for r in batch.select(DAY).distinct().collect()]
-            if not days:
-                return
-            stored = read_stored(batch.sparkSession, target)
-            if stored is None:
-                write_partitioned(batch, target, [DAY])
-                return
-            kept = (stored.where(F.col(DAY).isin(days)).select(*batch.columns)
-                    .join(batch.select(*key), key, "left_anti"))
-            rows = kept.unionByName(batch)
-            staging = f"{target}_staging/{batch_id}"
-            write_partitioned(rows, staging, [DAY])
-            staged = read_stored(batch.sparkSession, staging)
-            overwrite_partitions(staged.select(*batch.columns), target, [DAY])
-        finally:
-            batch.unpersist()
-    return write
+class View(NamedTuple):
+    """``inputs`` are the pitch columns the report needs besides the pitch's key,
+    day and time; only these are kept. ``schema`` is that of the view."""
+    report: Callable[[DataFrame], DataFrame]
+    inputs: list[str]
+    schema: str
 
 
 VIEWS = {
-    "batter_daily": (batter_daily_updates, ["game_date", "batter"],
-                     ["game_date", "batter", "at_bats", XBA]),
-    "game_scores": (game_score_updates, ["game_pk"],
-                    ["game_pk", "home_score", "away_score", "last_at_bat", "pitches",
-                     "last_update"]),
-    "pitcher_counts": (pitcher_count_updates, ["game_pk", "pitcher"],
-                       ["game_pk", "pitcher", "pitches", "batters_faced", "strikeouts",
-                        "last_pitch_at"]),
+    "batter_daily": View(batter_daily_line, ["batter", XBA],
+                         f"game_date date, batter bigint, at_bats bigint, {XBA} double"),
+    "game_scores": View(game_scores, ["post_home_score", "post_away_score"],
+                        "game_pk bigint, home_score int, away_score int, last_at_bat int, pitches bigint, "
+                        "last_update timestamp"),
+    "pitcher_counts": View(pitcher_counts, ["pitcher", "events"],
+                           "game_pk bigint, pitcher bigint, pitches bigint, batters_faced bigint, strikeouts bigint, "
+                           "last_pitch_at timestamp"),
 }
 
 
-def start_view(spark: SparkSession, view: str, source_dir: str, store: str,
-               file_glob: str = "*.parquet", available_now: bool = False,
-               files_per_batch: int = 1, processing_time: str = "30 seconds"):
-    """Start the live view ``view`` (a key of :data:`VIEWS`) over the pitch
-    files in ``source_dir``. Its table is ``{store}/{view}`` and its stream
-    checkpoint ``{store}/_checkpoints/{view}``. With ``available_now`` the
-    query processes every file present and stops."""
-    updates, key, _ = VIEWS[view]
-    stream = updates(pitch_stream(spark, source_dir, file_glob, files_per_batch))
-    writer = (stream.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{store}/_checkpoints/{view}")
-              .foreachBatch(upsert_by_day(f"{store}/{view}", key))
-              .queryName(f"live_{view}"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time)
-    return writer.start()
+def start_view(spark: SparkSession, view: str, source: str, store: str, processing_time: str | None = "30 seconds"):
+    """Start the live view ``view`` (a key of :data:`VIEWS`) over the pitch table
+    ``source``. All its data lies below ``{store}/{view}``. With
+    ``processing_time=None`` it takes every file present and stops."""
+    report, inputs, _ = VIEWS[view]
+    stream = pitch_stream(spark, source).select(*PITCH_KEY, DAY, "updated_at", *inputs)
+    return follow(stream, f"{store}/{view}/_checkpoint", report_keeper(f"{store}/{view}", "view", report),
+                  processing_time)
 
 
 def read_view(spark: SparkSession, view: str, store: str) -> DataFrame:
-    """The current table of a live view."""
-    _, _, columns = VIEWS[view]
-    df = read_stored(spark, f"{store}/{view}")
-    if df is None:
-        schema = {"batter_daily": BATTER_DAILY_SCHEMA}.get(view)
-        if schema is not None:
-            return spark.createDataFrame([], schema)
-        raise FileNotFoundError(f"{store}/{view} has no rows yet")
-    return df.select(*columns)
+    """The current table of a live view; empty before the first pitch."""
+    empty = spark.createDataFrame([], VIEWS[view].schema)
+    stored = read_stored(spark, f"{store}/{view}/view")
+    return empty if stored is None else stored.select(*empty.columns)
 
 
-def run_view(spark: SparkSession, view: str, source_dir: str, store: str,
-             file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def run_view(spark: SparkSession, view: str, source: str, store: str) -> DataFrame:
     """Process every pitch file present, stop, and return the view's table."""
-    query = start_view(spark, view, source_dir, store, file_glob, available_now=True,
-                       files_per_batch=files_per_batch)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(start_view(spark, view, source, store, processing_time=None))
     return read_view(spark, view, store)
 
 

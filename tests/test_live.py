@@ -9,11 +9,13 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import oracle
 from pitchframe.operators import batting
 from pitchframe.operators.versions import current_pitches
+from pitchframe.sources import storage
 from pitchframe.sources.tables import read_table, typed_pitch_columns
 from pitchframe.streaming import live
 
@@ -85,3 +87,30 @@ def test_late_correction_is_applied(spark, feed):
     got = live.run_view(spark, "game_scores", own, store)
     game = one.first()["game_pk"]
     assert got.where(F.col("game_pk") == game).first()["home_score"] == 99
+
+
+@pytest.mark.parametrize("remove_day", [False, True])
+def test_restart_after_a_stop_in_the_commit(spark, feed, monkeypatch, remove_day):
+    """The batch stops before or after a day of the stored versions is removed;
+    another file arrives before the restart."""
+    raw, folder = feed
+    own, store = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="live-")
+    shutil.copyfile(f"{folder}/1.parquet", f"{own}/b.parquet")
+    live.run_view(spark, "pitcher_counts", own, store)
+
+    def stopped(df, path, column="game_date"):
+        monkeypatch.undo()
+        if remove_day:
+            shutil.rmtree(sorted(glob.glob(f"{path}/game_date=*"))[0])
+        raise RuntimeError("stopped in the commit")
+
+    half = raw.agg(F.percentile_approx("updated_at", 0.25)).first()[0]
+    cut = raw.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
+    write_file(raw.where(F.col("updated_at") < half), own, "c.parquet")
+    monkeypatch.setattr(storage, "overwrite_partitions", stopped)
+    with pytest.raises(StreamingQueryException):
+        live.run_view(spark, "pitcher_counts", own, store)
+    write_file(raw.where((F.col("updated_at") >= half) & (F.col("updated_at") < cut)), own, "a.parquet")
+    got = live.run_view(spark, "pitcher_counts", own, store)
+    expected = live.pitcher_counts(current_pitches(typed_pitch_columns(raw))).select(*got.columns)
+    assert rows_of(got) == rows_of(expected)

@@ -1,5 +1,5 @@
 """Stored jobs: results equal the batch definitions, reruns change nothing,
-a job stopped between staging and commit completes on restart, and new
+a job stopped before or during its commit completes on restart, and new
 files are taken in exactly once."""
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import oracle
@@ -17,7 +18,7 @@ from pitchframe.operators import batting, validation, versions
 from pitchframe.operators.versions import current_pitches
 from pitchframe.plans import jobs, stored
 from pitchframe.sources import storage
-from pitchframe.sources.tables import PITCH_COLUMNS, PITCH_SCHEMA, read_table, typed_pitch_columns
+from pitchframe.sources.tables import PITCH_COLUMNS, PITCH_SCHEMA, SCHEMAS, read_table, typed_pitch_columns
 
 
 def rows_of(df):
@@ -93,33 +94,35 @@ def test_land_pitches_takes_new_files_once(spark, raw, landing):
     assert rows_of(got) == rows_of(validation.valid_pitches(typed_pitch_columns(raw)))
 
 
-def test_merge_versions_out_of_order_and_restart(spark, raw, monkeypatch):
-    """Newest versions arrive first; the older file must not overwrite them.
-    The second batch fails once between staging and commit."""
-    folder = tempfile.mkdtemp(prefix="versions-")
-    cut = raw.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
-    write_file(raw.where(F.col("updated_at") >= cut), folder, "1.parquet")
-    store = tempfile.mkdtemp(prefix="store-")
-    stored.merge_pitch_versions(spark, folder, store)
-    write_file(raw.where(F.col("updated_at") < cut), folder, "2.parquet")
+def stop_in_commit(monkeypatch, remove_day):
+    """The next commit stops before it has replaced any day, or after it has
+    removed one."""
+    def stopped(df, path, column="game_date"):
+        monkeypatch.undo()
+        if remove_day:
+            shutil.rmtree(sorted(glob.glob(f"{path}/game_date=*"))[0])
+        raise RuntimeError("stopped in the commit")
 
-    real = storage.overwrite_partitions
-    calls = {"n": 0}
+    monkeypatch.setattr(storage, "overwrite_partitions", stopped)
 
-    def failing_once(*args, **kwargs):
-        calls["n"] += 1
-        if calls["n"] == 1:
-            raise RuntimeError("stopped before commit")
-        return real(*args, **kwargs)
 
-    monkeypatch.setattr(storage, "overwrite_partitions", failing_once)
-    with pytest.raises(RuntimeError):
+@pytest.mark.parametrize("remove_day", [False, True])
+def test_merge_versions_out_of_order_and_restart(spark, raw, monkeypatch, remove_day):
+    """Newest versions arrive first; the older file must not overwrite them.
+    The second batch stops in its commit, and before the restart another file
+    arrives whose name sorts first."""
+    folder, store = tempfile.mkdtemp(prefix="versions-"), tempfile.mkdtemp(prefix="store-")
+    low, high = raw.agg(F.percentile_approx("updated_at", [0.3, 0.6])).first()[0]
+    write_file(raw.where(F.col("updated_at") >= high), folder, "5.parquet")
+    stored.merge_pitch_versions(spark, folder, store)
+    write_file(raw.where(F.col("updated_at") < low), folder, "6.parquet")
+    stop_in_commit(monkeypatch, remove_day)
+    with pytest.raises(StreamingQueryException):
         stored.merge_pitch_versions(spark, folder, store)
-    monkeypatch.setattr(storage, "overwrite_partitions", real)
-    got = stored.merge_pitch_versions(spark, folder, store)
-    expected = current_pitches(typed_pitch_columns(raw))
-    assert rows_of(got) == rows_of(expected)
-    assert rows_of(stored.merge_pitch_versions(spark, folder, store)) == rows_of(expected)
+    write_file(raw.where((F.col("updated_at") >= low) & (F.col("updated_at") < high)), folder, "1.parquet")
+    expected = rows_of(current_pitches(typed_pitch_columns(raw)))
+    assert rows_of(stored.merge_pitch_versions(spark, folder, store)) == expected
+    assert rows_of(stored.merge_pitch_versions(spark, folder, store)) == expected
 
 
 def test_append_game_features_overlapping_ranges(spark, data_root):
@@ -135,6 +138,30 @@ def test_append_game_features_overlapping_ranges(spark, data_root):
     assert got.count() == got.select("game_pk").distinct().count()
 
 
+def test_append_game_features_takes_in_what_landed_since(spark, data_root, monkeypatch):
+    """The first run sees half the games and is stopped after a chunk; the second
+    completes it; the third, over the same range, sees every game."""
+    tables = f"{data_root}/sf0.001"
+    raw = jobs._pitches(spark, tables).select(*jobs.FEATURE_INPUT, "updated_at")
+    half, store = raw.where("game_pk % 2 = 0"), tempfile.mkdtemp(prefix="store-")
+    computed, real = [], stored.overwrite_partitions
+
+    def counted(df, path):
+        if len(computed) == 1:
+            computed.append("stopped")
+            raise RuntimeError("stopped in the second chunk")
+        computed.append(df.count())
+        real(df, path)
+
+    monkeypatch.setattr(stored, "overwrite_partitions", counted)
+    with pytest.raises(RuntimeError):
+        stored.append_game_features(spark, half, store, chunk_days=5)
+    first = stored.append_game_features(spark, half, store, chunk_days=5)
+    assert sum(n for n in computed if n != "stopped") == first.count() == half.select("game_pk").distinct().count()
+    assert rows_of(stored.append_game_features(spark, raw, store, chunk_days=5)) == rows_of(
+        jobs.game_features(spark, tables))
+
+
 def test_load_player_register_keeps_stored_rows(spark, data_root):
     register = read_table(spark, f"{data_root}/odd", "player_register")
     store = tempfile.mkdtemp(prefix="store-")
@@ -167,13 +194,37 @@ def test_refresh_batter_daily_batches(spark, data_root, raw):
     expected = batting.batter_daily_table(current_pitches(typed_pitch_columns(raw)), register,
                                           stints)
     assert rows_of(got) == rows_of(expected)
+    # A batch of repeats changes no day, so the table's files stay.
+    files = sorted(glob.glob(f"{store}/batter_daily/*/*.parquet"))
     write_file(raw.limit(300), folder, "4.parquet")
     again = stored.refresh_batter_daily(spark, folder, store, register, stints)
     assert rows_of(again) == rows_of(expected)
-    batch = storage.batch_id([f for f in storage.input_files(spark, folder, PITCH_SCHEMA)
-                              if f.endswith("4.parquet")])
-    days = spark.read.parquet(f"{store}/_batches/refresh_batter_daily/{batch}")
-    assert days.count() == 0
+    assert sorted(glob.glob(f"{store}/batter_daily/*/*.parquet")) == files
+
+
+def test_one_file_and_a_folder_of_part_files(spark, data_root, raw):
+    """Every job over the pitch feed gives the same rows for both."""
+    tables, parts = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="tables-")
+    for name in ("player_register", "batting_stints"):
+        shutil.copyfile(f"{tables}/{name}.parquet", f"{parts}/{name}.parquet")
+    raw.repartition(3).write.parquet(f"{parts}/pitches.parquet")
+    for job in (jobs.land_pitches, jobs.pitch_quarantine, jobs.merge_pitch_versions, jobs.refresh_batter_daily,
+                jobs.live_batter_daily, jobs.live_game_scores, jobs.live_pitcher_counts):
+        rows = rows_of(job(spark, parts))
+        assert rows == rows_of(job(spark, tables)) and (rows or job is jobs.pitch_quarantine)
+
+
+def test_empty_feed(spark):
+    """Jobs over a feed without rows return empty tables of the right columns."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.land_pitches, jobs.pitch_quarantine, jobs.merge_pitch_versions, jobs.refresh_batter_daily,
+                jobs.append_game_features, jobs.ingest_odds, jobs.live_batter_daily, jobs.live_game_scores,
+                jobs.live_pitcher_counts, jobs.team_roster_pitches, jobs.team_qualified_batters,
+                jobs.team_day_features, jobs.over_under_model):
+        found = job(spark, folder)
+        assert found.count() == 0 and len(found.columns) >= 5 - (job is jobs.live_batter_daily), job.__name__
 
 
 def test_ingest_odds_reference(spark, data_root):
