@@ -47,11 +47,22 @@ class Model:
         self.seen, self.hits = np.full(cells, 2.0), np.full((2, cells), 0.2)
         self._frequencies()
 
+    def _update(self) -> None:
+        """Take in the ids since the last update."""
+        ids, cell, one, two = map(np.concatenate, zip(*self.recent))
+        self.recent = []
+        self.counts += np.bincount(ids, minlength=len(self.counts))
+        self.seen += np.bincount(cell, minlength=len(self.seen))
+        self.hits[1] += np.bincount(cell[two], minlength=len(self.seen))
+        self.hits[0] += np.bincount(cell[one & ~two], minlength=len(self.seen))
+        self._frequencies()
+
     def _frequencies(self) -> None:
         free = TOTAL - FLOOR * len(self.counts)
         share = FLOOR + (self.counts + 1) * free // (self.counts.sum() + len(self.counts))
         share[np.argmax(share)] += TOTAL - share.sum()
         self.sums = np.concatenate([[0], np.cumsum(share)]).astype(np.uint64)
+        self.shares = (self.hits / self.seen * (TOTAL - LEAST - 2)).astype(np.uint64) + np.uint64(1)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per lane: the guess from two ids and its share, the guess from one id
@@ -62,8 +73,7 @@ class Model:
         one, two = self.guesses = [held >> TRUST_BITS for held in self.held]
         trust = [held & TRUST for held in self.held]
         self.cell = (trust[1] << TRUST_BITS | trust[0]) << 1 | (one == two)
-        shares = (self.hits / self.seen * (TOTAL - LEAST - 2)).astype(np.uint64) + np.uint64(1)
-        return two, shares[1].take(self.cell), one, shares[0].take(self.cell)
+        return two, self.shares[1].take(self.cell), one, self.shares[0].take(self.cell)
 
     def place(self, ids: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Begin and share of ids that no guess named, in what guesses leave."""
@@ -79,21 +89,15 @@ class Model:
 
     def learn(self, ids: np.ndarray) -> None:
         one, two = (guess == ids for guess in self.guesses)
-        cells = len(self.seen)
-        self.seen += np.bincount(self.cell, minlength=cells)
-        self.hits[1] += np.bincount(self.cell[two], minlength=cells)
-        self.hits[0] += np.bincount(self.cell[one & ~two], minlength=cells)
         new = ids << TRUST_BITS
         for known, at, held, hit in zip(self.known, self.at, self.held, (one, two)):
             # A hit adds trust; a miss takes some, or puts the new id in place.
             known[at] = np.where(hit, np.minimum(held + 1, held | TRUST), np.where(held & TRUST, held - 1, new))
         self.last, self.earlier = ids, self.last
         self.step += 1
-        self.recent.append(ids)
+        self.recent.append((ids, self.cell, one, two))
         if self.step & (self.step - 1) == 0 or self.step % 32 == 0:
-            self.counts += np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
-            self.recent = []
-            self._frequencies()
+            self._update()
 
 
 def _narrow(low: np.ndarray, span: np.ndarray, begin: np.ndarray, share: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from pitchframe.llm.words import NOT_SPACE, text_bytes, text_slices
 BLOCK_IDS = 1 << 21
 END_ID = 2
 
-_BLOCK = "part int, block int, n_ids long, doc_ids array<long>, counts array<long>, ids binary"
+_BLOCK = "part int, part_start long, n_ids long, doc_ids array<long>, counts array<long>, ids binary"
 
 
 def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,25 +50,26 @@ def write_tokens(docs: DataFrame, spec: str, path: str, end_id: int = END_ID, bl
     vocabulary = max(load_tokenizer(spec).get_vocab_size(with_added_tokens=True), end_id + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, block = word_table(spec, spaced_words), TaskContext.get().partitionId(), 0
+        table, part, start = word_table(spec, spaced_words), TaskContext.get().partitionId(), 0
         waiting: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
 
         def flush() -> pa.RecordBatch:
+            nonlocal start
             ids, counts, doc_ids = zip(*waiting)
             ids, counts = np.concatenate(ids), np.concatenate(counts)
             waiting.clear()
-            row = [part, block, len(ids), pa.concat_arrays(doc_ids).to_pylist(), counts.tolist(),
+            row = [part, start, len(ids), pa.concat_arrays(doc_ids).to_pylist(), counts.tolist(),
                    encode_block(ids, vocabulary)]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            start += len(ids)
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)],
-                                              ["part", "block", "n_ids", "doc_ids", "counts", "ids"])
+                                              ["part", "part_start", "n_ids", "doc_ids", "counts", "ids"])
 
         for batch in text_slices(batches):
             ids, offsets = table.encode(batch.column("text"))
             waiting.append((np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, batch.column("doc_id")))
             if sum(len(w[0]) for w in waiting) >= block_ids:
                 yield flush()
-                block += 1
         if waiting:
             yield flush()
 
@@ -79,18 +80,14 @@ def write_tokens(docs: DataFrame, spec: str, path: str, end_id: int = END_ID, bl
 
 
 def _located(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks, each with ``before``, the number of ids in earlier blocks.
-    Only the totals of parts, one row for each written file, are summed in one
-    task."""
+    """The blocks, each with ``before``, the number of ids in earlier blocks. The
+    totals of parts, one row for each range of the writer, are summed in one task
+    and broadcast; the blocks themselves stay where they are."""
     blocks = spark.read.parquet(path)
-    sizes = blocks.select("part", "block", "n_ids")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (sizes.groupBy("part").agg(F.sum("n_ids").alias("total"))
-             .select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("parts_before")))
-    within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    place = sizes.join(parts, "part").select(
-        "part", "block", (F.col("parts_before") + F.coalesce(F.sum("n_ids").over(within), F.lit(0))).alias("before"))
-    return blocks.join(place, ["part", "block"])
+    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("total")).select(
+        "part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("parts_before"))
+    return blocks.join(F.broadcast(parts), "part").withColumn("before", F.col("parts_before") + F.col("part_start"))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
