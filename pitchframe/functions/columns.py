@@ -54,7 +54,7 @@ def fold(c: Column) -> Column:
 
     Upper-casing first makes letters equal that have no single capital, such as
     the German sharp s and its double-s spelling."""
-    return F.lower(F.upper(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
+    return F.lower(F.regexp_replace(F.upper(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
 def plate_appearance() -> Column:

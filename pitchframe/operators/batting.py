@@ -37,6 +37,26 @@ def batter_daily_line(current: DataFrame, per_game: bool = False) -> DataFrame:
                  F.coalesce(F.median(XBA), F.lit(0.0)).alias(XBA)))
 
 
+HARD_HIT_MPH = 95
+SWEET_SPOT_DEGREES = (8, 32)
+
+
+def batted_ball_quality(current: DataFrame) -> DataFrame:
+    """Per season, role and player: how hard and at what angle balls were hit, by
+    the batter and off the pitcher. A batted ball has a result and a speed."""
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("player")) for role in ("batter", "pitcher")])
+    hard = F.col("launch_speed") >= HARD_HIT_MPH
+    return (current.where(F.col("events").isNotNull() & F.col("launch_speed").isNotNull())
+            .select(season_of("game_date").alias("season"), "launch_speed", "launch_angle", F.explode(roles).alias("r"))
+            .groupBy("season", "r.role", "r.player")
+            .agg(F.count(F.lit(1)).alias("batted_balls"), F.avg("launch_speed").alias("avg_exit_velocity"),
+                 F.max("launch_speed").alias("max_exit_velocity"), F.count_if(hard).alias("hard_hit"),
+                 F.count_if(F.col("launch_angle").between(*SWEET_SPOT_DEGREES)).alias("sweet_spot"))
+            .select("season", "role", "player", "batted_balls", "avg_exit_velocity", "max_exit_velocity", "hard_hit",
+                    (F.col("hard_hit") / F.col("batted_balls")).alias("hard_hit_rate"), "sweet_spot",
+                    (F.col("sweet_spot") / F.col("batted_balls")).alias("sweet_spot_rate")))
+
+
 def batter_teams(register: DataFrame, stints: DataFrame) -> DataFrame:
     """(batter, season, teamID) through register.key_bbref = stints.playerID.
 
@@ -85,3 +105,14 @@ t AS (SELECT DISTINCT r.key_mlbam AS batter, s.yearID AS season, s.teamID
 SELECT d.game_date, d.batter, d.at_bats, d.estimated_ba_using_speedangle, t.teamID
 FROM d JOIN t ON t.batter = d.batter AND t.season = year(d.game_date)
 """
+
+BATTED_BALL_QUALITY_SQL = f"""
+WITH {_CUR},
+b AS (SELECT year(game_date) AS season, unnest(['batter', 'pitcher']) AS role, unnest([batter, pitcher]) AS player,
+             launch_speed AS v, launch_angle AS a FROM cur WHERE events IS NOT NULL AND launch_speed IS NOT NULL)
+SELECT season, role, player, count(*) AS batted_balls, avg(v) AS avg_exit_velocity, max(v) AS max_exit_velocity,
+       count(*) FILTER (WHERE v >= 95) AS hard_hit, count(*) FILTER (WHERE v >= 95) / count(*) AS hard_hit_rate,
+       count(*) FILTER (WHERE a BETWEEN 8 AND 32) AS sweet_spot,
+       count(*) FILTER (WHERE a BETWEEN 8 AND 32) / count(*) AS sweet_spot_rate
+FROM b GROUP BY ALL
+"""

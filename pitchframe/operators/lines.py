@@ -3,11 +3,13 @@ home-team rows to games, then comparing final totals with the closing line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import season_of
-from pitchframe.operators.games import game_results
+from pitchframe.functions.columns import fielding_side, season_of
+from pitchframe.operators.games import game_results, team_opponents
 from pitchframe.operators.trailing import _form_ctes
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
@@ -109,25 +111,66 @@ def ingest_odds(lines: DataFrame) -> DataFrame:
                     clean_team().alias("Team"), "Pitcher", "Open", "Close", "OpenOU", "CloseOU"))
 
 
-def read_odds_exports(spark, path: str, layout: tuple[str, str]) -> DataFrame:
-    """Read CSV odds exports of one header layout under a declared schema.
+EXPORT_TYPES = {"Date": "int", "Rot": "int", "VH": "string", "Team": "string", "Pitcher": "string", "Open": "int",
+                "Close": "int", "OpenTotal": "double", "CloseTotal": "double", "OpenOU": "double", "CloseOU": "double"}
+
+
+def read_odds_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated odds exports of either header layout, as landed lines.
 
-    The season is taken from the file name's first four-digit year, so one
-    folder can hold many seasons; read each layout's folder separately and
-    pass the union (after :func:`normalize_odds_headers`) to
-    :func:`ingest_odds`.
+    Files are read layout by layout, under the columns their header line names,
+    in its order. The season is the first four-digit number of the file's name.
+    There are a few files a season, so their headers reach the driver.
     """
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("Date", T.IntegerType()), T.StructField("Rot", T.IntegerType()),
-        T.StructField("VH", T.StringType()), T.StructField("Team", T.StringType()),
-        T.StructField("Pitcher", T.StringType()), T.StructField("Open", T.IntegerType()),
-        T.StructField("Close", T.IntegerType()),
-        T.StructField(layout[0], T.DoubleType()), T.StructField(layout[1], T.DoubleType()),
-    ])
-    df = spark.read.schema(schema).option("header", True).csv(path)
-    return (df.withColumn("source_file", F.col("_metadata.file_name"))
-            .withColumn("season", F.regexp_extract("source_file", r"(\d{4})", 1).cast("int")))
+    text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                        F.monotonically_increasing_id().alias("at"))
+    headers: dict[str, list[str]] = {}
+    for file, header in text.groupBy("file").agg(F.min_by("value", "at")).collect():
+        headers.setdefault(header, []).append(unquote(file))
+    found = spark.createDataFrame([], "season int, source_file string, " + ", ".join(map(" ".join, EXPORT_TYPES.items())))
+    for header, files in headers.items():
+        names = [name.strip(' "\ufeff') for name in header.split(",")]
+        # Spark gives file names as in a URL; a plus sign is itself there.
+        file = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        rows = (spark.read.schema(", ".join(f"`{n}` {EXPORT_TYPES.get(n, 'string')}" for n in names))
+                .csv(files, header=True, multiLine=True, escape='"', emptyValue="")
+                .select(F.regexp_extract(file, r"(\d{4})", 1).cast("int").alias("season"), file.alias("source_file"),
+                        *[n for n in names if n in EXPORT_TYPES])
+                .withColumn("Pitcher", F.nullif("Pitcher", F.lit(""))))
+        found = found.unionByName(rows, allowMissingColumns=True)
+    return found
+
+
+def listed_name(pitcher: F.Column) -> tuple[F.Column, F.Column]:
+    """Surname and hand of a listed starter 'NAME-HAND', split at the last
+    hyphen; null without a name."""
+    pattern = r"(?s)^(.+)-([^-]*)$"
+    name = F.regexp_extract(pitcher, pattern, 1)
+    return F.nullif(name, F.lit("")), F.regexp_extract(pitcher, pattern, 2)
+
+
+def line_game_keys(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """The game of every betting-line row: the only one of its team on its day,
+    or of several the only one that the listed starter fits."""
+    name, hand = listed_name(F.col("Pitcher"))
+    rows = lines.dropDuplicates(["season", "Date", "Rot"]).select(
+        "season", line_date().alias("game_date"), "Rot", "VH", clean_team().alias("Team"), name.alias("_name"),
+        hand.alias("_hand"))
+    first = (current.where((F.col("inning") == 1) & fielding_side().isNotNull())
+             .groupBy("game_pk", fielding_side().alias("side"))
+             .agg(F.min_by(F.struct("player_name", "p_throws"), F.struct("at_bat_number", "pitch_number")).alias("p")))
+    sides = team_opponents(current).join(first, ["game_pk", "side"], "left").select(
+        "game_pk", "game_date", F.col("team").alias("Team"), F.when(F.col("side") == "home", "H").otherwise("V").alias("VH"),
+        F.upper(F.regexp_replace(F.substring_index("p.player_name", ",", 1), r"[\s\p{Z}]+", "")).alias("_surname"),
+        F.col("p.p_throws").alias("_throws"))
+    fits = F.startswith("_surname", "_name") & (F.col("_hand") == F.col("_throws"))
+    found = (rows.join(sides, ["game_date", "Team", "VH"], "left").withColumn("_fits", fits)
+             .groupBy("season", "game_date", "Rot", "VH", "Team")
+             .agg(F.count("game_pk").alias("candidates"), F.max("game_pk").alias("_any"), F.max("_fits").alias("_fits"),
+                  F.count_if("_fits").alias("_fitting"), F.max(F.when(F.col("_fits"), F.col("game_pk"))).alias("_listed")))
+    game = F.when(F.col("candidates") == 1, F.col("_any")).when(F.col("_fitting") == 1, F.col("_listed"))
+    return found.select("season", "game_date", "Rot", "VH", "Team", "candidates", game.alias("game_pk"),
+                        F.when(game.isNotNull(), F.col("_fits")).alias("as_listed"))
 
 
 # Reference SQL (DuckDB).
@@ -163,13 +206,6 @@ gn AS (SELECT *, row_number() OVER (PARTITION BY game_date, home_team ORDER BY g
 SELECT gn.* EXCLUDE (n), hn.open_ou, hn.close_ou FROM gn LEFT JOIN hn USING (game_date, home_team, n)
 """
 
-INGEST_ODDS_SQL = """
-SELECT DISTINCT season, make_date(season, Date // 100, Date % 100) AS game_date, Rot, VH,
-       upper(trim(Team)) AS Team, Pitcher, Open, Close,
-       coalesce(OpenOU, OpenTotal) AS OpenOU, coalesce(CloseOU, CloseTotal) AS CloseOU
-FROM betting_lines
-"""
-
 INGEST_ODDS_SQL = """
 SELECT season, make_date(season, Date // 100, Date % 100) AS game_date, Rot, VH,
        upper(trim(Team)) AS Team, Pitcher, Open, Close,
@@ -178,3 +214,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY season, Date, Rot) AS rn
       FROM (SELECT DISTINCT * FROM betting_lines))
 WHERE rn = 1
 """
+
+LINE_GAME_KEYS_SQL = f"""
+WITH {_CUR},
+l AS (SELECT DISTINCT ON (season, Date, Rot) season, make_date(season, Date // 100, Date % 100) AS game_date, Rot, VH,
+             upper(trim(Team)) AS Team, nullif(regexp_extract(Pitcher, '^(.+)-([^-]*)$', 1), '') AS n,
+             regexp_extract(Pitcher, '^(.+)-([^-]*)$', 2) AS h FROM betting_lines),
+f AS (SELECT game_pk, CASE inning_topbot WHEN 'Top' THEN 'H' ELSE 'V' END AS VH,
+             arg_min(player_name, at_bat_number * 1000 + pitch_number) AS p,
+             arg_min(p_throws, at_bat_number * 1000 + pitch_number) AS t
+      FROM cur WHERE inning = 1 AND inning_topbot IN ('Top', 'Bot') GROUP BY ALL),
+g AS (SELECT DISTINCT game_pk, game_date, 'H' AS VH, home_team AS Team FROM cur
+      UNION SELECT DISTINCT game_pk, game_date, 'V', away_team FROM cur),
+j AS (SELECT l.*, g.game_pk, starts_with(upper(replace(split_part(f.p, ',', 1), ' ', '')), l.n) AND f.t = l.h AS fits
+      FROM l LEFT JOIN g USING (game_date, VH, Team) LEFT JOIN f ON f.game_pk = g.game_pk AND f.VH = g.VH),
+a AS (SELECT season, game_date, Rot, VH, Team, count(game_pk) AS candidates, max(game_pk) AS only_game,
+             count(*) FILTER (WHERE fits) AS k, max(game_pk) FILTER (WHERE fits) AS listed, bool_or(fits) AS fits
+      FROM j GROUP BY ALL),
+r AS (SELECT *, CASE WHEN candidates = 1 THEN only_game WHEN k = 1 THEN listed END AS game_pk FROM a)
+SELECT season, game_date, Rot, VH, Team, candidates, game_pk, CASE WHEN game_pk IS NOT NULL THEN fits END AS as_listed
+FROM r
+"""

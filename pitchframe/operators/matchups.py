@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import (count_if, dated_plate_appearance, plate_appearance,
-                                          rounded_ratio)
+from pitchframe.functions.columns import dated_plate_appearance, plate_appearance, rounded_ratio
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 from pitchframe.operators.players import lookup_player_sql
 
@@ -47,29 +46,31 @@ def matchup_event_counts(current: DataFrame, count_col: str = "count") -> DataFr
             .groupBy(*PAIR, "events").agg(F.count(F.lit(1)).alias(count_col)))
 
 
+def matchup_results(current: DataFrame) -> DataFrame:
+    """Per matchup: ``pa``, its plate appearances as in
+    :func:`matchup_plate_appearances`, and ``results``, the result codes of all
+    of them. Two players meet a bounded number of times, so the list is short."""
+    appearances = (current.groupBy(*PAIR, "game_date", "at_bat_number")
+                   .agg(F.collect_list("events").alias("results")))
+    return appearances.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("pa"),
+                                          F.flatten(F.collect_list("results")).alias("results"))
+
+
 def matchup_event_shares(current: DataFrame) -> DataFrame:
     """Each result's count, the matchup's PAs and the result's share of them."""
-    counts = matchup_event_counts(current, "Count")
-    pas = matchup_plate_appearances(current).withColumnRenamed("pa", "Total_ABs")
-    return (counts.join(pas, PAIR)
-            .select(*PAIR, "events", "Count", "Total_ABs",
-                    (F.col("Count") / F.col("Total_ABs")).alias("Pct")))
+    return (matchup_results(current).select(*PAIR, F.col("pa").alias("Total_ABs"), F.explode("results").alias("events"))
+            .groupBy(*PAIR, "events", "Total_ABs").agg(F.count(F.lit(1)).alias("Count"))
+            .select(*PAIR, "events", "Count", "Total_ABs", (F.col("Count") / F.col("Total_ABs")).alias("Pct")))
 
 
 def pitcher_strikeout_rates(current: DataFrame) -> DataFrame:
     """Per pitcher: strikeouts over true PAs and over the event-weighted
     denominator (a matchup's PAs counted once per distinct result it had),
     both rounded half to even on the exact ratio."""
-    pair_pa = matchup_plate_appearances(current)
-    pa = pair_pa.groupBy("pitcher").agg(F.sum("pa").cast("long").alias("pa"))
-    results = current.where(F.col("events").isNotNull()).select(*PAIR, "events").distinct()
-    weighted = (results.join(pair_pa, PAIR).groupBy("pitcher")
-                .agg(F.sum("pa").cast("long").alias("weighted_pa")))
-    strikeouts = current.groupBy("pitcher").agg(
-        count_if(F.col("events") == "strikeout").alias("strikeouts"))
-    out = (strikeouts.join(pa, "pitcher", "left").join(weighted, "pitcher", "left")
-           .select("pitcher", F.coalesce("pa", F.lit(0)).cast("long").alias("pa"), "strikeouts",
-                   F.coalesce("weighted_pa", F.lit(0)).cast("long").alias("weighted_pa")))
+    out = matchup_results(current).groupBy("pitcher").agg(
+        F.sum("pa").alias("pa"),
+        F.sum(F.size(F.filter("results", lambda r: r == "strikeout"))).alias("strikeouts"),
+        F.sum(F.col("pa") * F.size(F.array_distinct("results"))).alias("weighted_pa"))
     return out.select("pitcher", "pa", "strikeouts", "weighted_pa",
                       rounded_ratio(F.col("strikeouts"), F.col("pa")).alias("k_rate"),
                       rounded_ratio(F.col("strikeouts"), F.col("weighted_pa"))

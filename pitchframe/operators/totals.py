@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.operators.lines import _FORM, _HOME_LINES, _TOTALS
 from pitchframe.operators.trailing import FEATURE_COLUMNS
 from pitchframe.session import materialize
 
@@ -92,3 +93,38 @@ def over_under_model(features_with_lines: DataFrame, totals: DataFrame,
     passes) and the scoring all read them."""
     games = split_by_day(materialize(labelled_games(features_with_lines, totals)), train_share)
     return score(fit_over_under(games, reg), games)
+
+
+def feature_relevance(features: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per feature column: how strongly it goes with total runs, and with how far
+    these were from the closing line. Each feature uses all games that have it.
+    A correlation needs two games and two distinct values on either side."""
+    games = features.join(totals.select("game_pk", "total_runs", "close_ou"), "game_pk").withColumn(
+        "off_line", F.col("total_runs") - F.col("close_ou"))
+
+    def measures(name: str) -> F.Column:
+        x, found = F.col(name), [F.lit(name).alias("feature")]
+        for y, count, corr in (("total_runs", "games", "corr_total"), ("off_line", "games_with_line", "corr_vs_line")):
+            both = x.isNotNull() & F.col(y).isNotNull()
+            a, b = F.when(both, x), F.when(both, F.col(y))
+            varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+            found += [F.count(a).alias(count), F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(a, b))))
+                      .alias(corr)]
+        return F.struct(*found)
+
+    return games.agg(F.array(*map(measures, FEATURE_COLUMNS)).alias("f")).select(F.inline("f"))
+
+
+FEATURE_RELEVANCE_SQL = f"""
+WITH {_FORM}, {_HOME_LINES}, {_TOTALS},
+u AS (SELECT * FROM gf UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(FEATURE_COLUMNS)}))),
+j AS (SELECT feature, x, total_runs AS y, total_runs - close_ou AS z FROM u JOIN gt USING (game_pk))
+SELECT feature, count(x) AS games,
+       CASE WHEN min(x) < max(x) AND min(y) FILTER (WHERE x IS NOT NULL) < max(y) FILTER (WHERE x IS NOT NULL)
+            THEN corr(x, y) END AS corr_total,
+       count(x) FILTER (WHERE z IS NOT NULL) AS games_with_line,
+       CASE WHEN min(x) FILTER (WHERE z IS NOT NULL) < max(x) FILTER (WHERE z IS NOT NULL)
+             AND min(z) FILTER (WHERE x IS NOT NULL) < max(z) FILTER (WHERE x IS NOT NULL)
+            THEN corr(x, z) FILTER (WHERE z IS NOT NULL) END AS corr_vs_line
+FROM j GROUP BY feature
+"""

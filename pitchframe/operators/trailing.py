@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.columns import TOP, XBA, at_bat_key, batting_side, slot_label
 from pitchframe.operators.games import HEADER_COLUMNS, game_headers
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
+from pitchframe.session import materialize
 
 WINDOW_DAYS = 28
 SLOTS = 9
@@ -177,16 +178,33 @@ def game_features(target_pitches: DataFrame, history: DataFrame | None = None,
     NULL features.
     """
     history = target_pitches if history is None else history
-    headers = game_headers(target_pitches)
+    form = batter_trailing_form(target_pitches, history, window_days, per_game)
+    return _features(target_pitches, history, form, window_days, slots)
+
+
+def _features(target_pitches: DataFrame, history: DataFrame, form: DataFrame, window_days: int = WINDOW_DAYS,
+              slots: int = SLOTS) -> DataFrame:
+    """The feature rows, given the lineups' form."""
     starters = (pitcher_trailing_xba(target_pitches, history, window_days)
                 .select("game_pk",
                         F.when(F.col("side") == "home", F.lit("homeP_xBA_4weeks"))
                         .otherwise(F.lit("awayP_xBA_4weeks")).alias("feature"),
                         F.col("xba_28d").alias("value")))
-    form = batter_trailing_form(target_pitches, history, window_days, per_game)
     slotted = (lineup_slot_ranks(form).where(F.col("rank") <= slots)
                .select("game_pk", F.col("slot").alias("feature"), F.col("xba_28d").alias("value")))
-    return pivot_lineup_slots(headers, starters.unionByName(slotted), slots)
+    return pivot_lineup_slots(game_headers(target_pitches), starters.unionByName(slotted), slots)
+
+
+def game_features_per_game(current: DataFrame) -> DataFrame:
+    """The feature rows with window PAs counted per game, so that both games of a
+    doubleheader count in full, and each side's summed window PAs of the batters
+    ranked by them. The form is computed once and stored, a few dozen rows a game."""
+    form = materialize(batter_trailing_form(current, current, per_game=True))
+    sides = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col("pa_28d"))), F.lit(0)).alias(f"{side}_pa_4weeks")
+             for side in ("home", "away")]
+    kept = _ranked_by_pa(form, RANK_LIMIT).groupBy("game_pk").agg(*sides)
+    return _features(current, current, form).join(kept, "game_pk", "left").fillna(
+        0, subset=["home_pa_4weeks", "away_pa_4weeks"])
 
 
 def pivot_lineup_slots(headers: DataFrame, long: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -202,16 +220,10 @@ def pivot_lineup_slots(headers: DataFrame, long: DataFrame, slots: int = SLOTS)
     return headers.join(wide, "game_pk", "left").select(*HEADER_COLUMNS, *names)
 
 
-def team_day_targets(current: DataFrame, team: str, day) -> DataFrame:
-    """Current pitches of the games ``team`` played (home or away) on ``day``."""
-    return current.where((F.col("game_date") == F.lit(day).cast("date"))
-                         & ((F.col("home_team") == team) | (F.col("away_team") == team)))
-
-
 # Reference SQL (DuckDB): the same measures by a plain range join over pitch
 # rows, without day reduction or buckets. ``_form_ctes`` builds the shared
 # steps; each query selects from them.
-def _form_ctes(window_days: int = WINDOW_DAYS, rank_limit: int = RANK_LIMIT) -> str:
+def _form_ctes(window_days: int = WINDOW_DAYS, rank_limit: int = RANK_LIMIT, at_bat_of: str = "game_date") -> str:
     return f"""{_CUR},
 st AS (SELECT game_pk, game_date, side, pitcher FROM (
          SELECT game_pk, game_date, CASE WHEN inning_topbot = 'Top' THEN 'home' ELSE 'away' END AS side,
@@ -228,7 +240,7 @@ lu AS (SELECT DISTINCT game_pk, game_date,
        FROM cur WHERE inning_topbot IN ('Top', 'Bot')),
 bf AS (SELECT l.game_pk, l.side, l.batter,
               count(DISTINCT CASE WHEN c.game_date IS NOT NULL
-                    THEN CAST(c.game_date AS VARCHAR) || '#' || CAST(c.at_bat_number AS VARCHAR) END) AS pa_28d,
+                    THEN CAST(c.{at_bat_of} AS VARCHAR) || '#' || CAST(c.at_bat_number AS VARCHAR) END) AS pa_28d,
               median(c.estimated_ba_using_speedangle) AS xba_28d
        FROM lu l LEFT JOIN cur c ON c.batter = l.batter
             AND c.game_date BETWEEN l.game_date - {window_days} AND l.game_date - 1
@@ -260,6 +272,11 @@ TOP_BATTERS_BY_PA_SQL = f"WITH {_form_ctes()} SELECT game_pk, side, batter, pa_2
 LINEUP_SLOT_RANKS_SQL = (f"WITH {_form_ctes()} SELECT game_pk, side, rank, "
                          "side || CAST(rank AS VARCHAR) AS slot, batter, xba_28d FROM sl")
 GAME_FEATURES_SQL = f"WITH {_form_ctes()} SELECT * FROM gf"
+GAME_FEATURES_PER_GAME_SQL = f"""WITH {_form_ctes(at_bat_of="game_pk")},
+pa AS (SELECT game_pk, sum(pa_28d) FILTER (WHERE side = 'home') AS h, sum(pa_28d) FILTER (WHERE side = 'away') AS a
+       FROM tk GROUP BY game_pk)
+SELECT gf.*, CAST(coalesce(pa.h, 0) AS BIGINT) AS home_pa_4weeks, CAST(coalesce(pa.a, 0) AS BIGINT) AS away_pa_4weeks
+FROM gf LEFT JOIN pa USING (game_pk)"""
 TEAM_DAY_FEATURES_SQL = f"""WITH {_form_ctes()},
 p AS (SELECT arg_max(home_team, game_pk) AS t, arg_max(game_date, game_pk) AS d FROM pitches)
 SELECT gf.* FROM gf, p WHERE gf.game_date = p.d AND (gf.home_team = p.t OR gf.away_team = p.t)"""

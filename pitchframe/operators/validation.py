@@ -57,6 +57,29 @@ def quarantine_report(rejected: DataFrame) -> DataFrame:
     return rejected.dropDuplicates().select(*QUARANTINE_COLUMNS)
 
 
+def game_feed_gaps(pitches: DataFrame) -> DataFrame:
+    """Per game, what the feed delivered (rows, repeats, corrected pitches) and
+    what it lacks: numbers missing among at-bats and among their pitches, and
+    at-bats whose current pitches hold no result.
+
+    A game has a few hundred pitches, so its rows are brought together once and
+    then summed step by step: versions, pitches, at-bats, game."""
+    versions = (pitches.select("game_pk", "at_bat_number", "pitch_number", "updated_at", "events").repartition("game_pk")
+                .groupBy("game_pk", "at_bat_number", "pitch_number", "updated_at")
+                .agg(F.count(F.lit(1)).alias("rows"), (F.count("events") > 0).alias("ended")))
+    single = versions.groupBy("game_pk", "at_bat_number", "pitch_number").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"), F.max_by("ended", "updated_at").alias("ended"))
+    at_bats = single.groupBy("game_pk", "at_bat_number").agg(
+        F.sum("rows").alias("rows"), F.sum("versions").alias("versions"), F.count(F.lit(1)).alias("pitches"),
+        F.count_if(F.col("versions") > 1).alias("corrected"), F.max("ended").alias("ended"),
+        (F.greatest(F.max("pitch_number"), F.lit(0)) - F.count_if(F.col("pitch_number") > 0)).alias("missing"))
+    return at_bats.groupBy("game_pk").agg(
+        F.sum("rows").alias("delivered_rows"), (F.sum("rows") - F.sum("versions")).alias("repeated_rows"),
+        F.sum("pitches").alias("pitches"), F.sum("corrected").alias("corrected_pitches"),
+        (F.greatest(F.max("at_bat_number"), F.lit(0)) - F.count_if(F.col("at_bat_number") > 0)).alias("missing_at_bats"),
+        F.sum("missing").alias("missing_pitches"), F.count_if(~F.col("ended")).alias("open_at_bats"))
+
+
 # Reference SQL (DuckDB).
 _REASON = """CASE
   WHEN game_pk IS NULL OR game_date IS NULL OR batter IS NULL OR pitcher IS NULL
@@ -76,3 +99,22 @@ WITH {_CUR},
 bad AS (SELECT DISTINCT *, {_REASON} AS reason FROM px)
 SELECT game_pk, at_bat_number, pitch_number, updated_at, reason FROM bad WHERE reason IS NOT NULL
 """
+
+GAME_FEED_GAPS_SQL = f"""
+WITH {_CUR},
+d AS (SELECT game_pk, count(*) AS delivered_rows,
+             count(*) - count(DISTINCT (at_bat_number, pitch_number, updated_at)) AS repeated_rows,
+             count(DISTINCT (at_bat_number, pitch_number)) AS pitches,
+             greatest(max(at_bat_number), 0)
+             - count(DISTINCT CASE WHEN at_bat_number > 0 THEN at_bat_number END) AS missing_at_bats
+      FROM px GROUP BY game_pk),
+c AS (SELECT game_pk, count(*) AS n FROM (SELECT game_pk FROM px GROUP BY game_pk, at_bat_number, pitch_number
+      HAVING count(DISTINCT updated_at) > 1) GROUP BY game_pk),
+m AS (SELECT game_pk, at_bat_number, greatest(max(pitch_number), 0)
+             - count(DISTINCT CASE WHEN pitch_number > 0 THEN pitch_number END) AS gaps FROM px GROUP BY ALL),
+o AS (SELECT game_pk, at_bat_number, CASE WHEN count(events) = 0 THEN 1 ELSE 0 END AS o FROM cur GROUP BY ALL),
+s AS (SELECT game_pk, sum(gaps) AS gaps, sum(o) AS o FROM m JOIN o USING (game_pk, at_bat_number) GROUP BY game_pk)
+SELECT game_pk, delivered_rows, repeated_rows, pitches, coalesce(c.n, 0) AS corrected_pitches, missing_at_bats,
+       CAST(s.gaps AS BIGINT) AS missing_pitches, CAST(s.o AS BIGINT) AS open_at_bats
+FROM d LEFT JOIN c USING (game_pk) JOIN s USING (game_pk)
+"""

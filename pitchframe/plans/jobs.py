@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import XBA
+from pitchframe.functions.columns import XBA, batting_team
 from pitchframe.operators import (batting, games, lines, matchups, players, scans, seasons,
-                                  sketches, totals, trailing)
+                                  sketches, totals, trailing, validation)
 from pitchframe.operators.versions import current_pitches
 from pitchframe.operators.versions import drop_deprecated_columns as without_deprecated
 from pitchframe.plans import stored
@@ -57,10 +57,12 @@ def _lines(spark, tables_dir):
 
 
 def _team_day(spark, tables_dir, team, day):
+    """The given team and day; by default those of the latest game, and a team
+    and day without one when there is no pitch."""
     if team is None or day is None:
         t, d = scans.latest_game_team_day(_pitches(spark, tables_dir))
-        team = t if team is None else team
-        day = d if day is None else day
+        team = (t or "") if team is None else team
+        day = (d or dt.date(1970, 1, 1)) if day is None else day
     return team, day
 
 
@@ -109,29 +111,30 @@ def game_features(spark, tables_dir):
     return trailing.game_features(_feature_input(spark, tables_dir))
 
 
+def game_features_per_game(spark, tables_dir):
+    return trailing.game_features_per_game(_feature_input(spark, tables_dir))
+
+
 def team_day_features(spark, tables_dir, team=None, day=None):
     """Feature rows of one team's games on one day.
 
     Only the target day and the window before it are read (both date bounds
     are literals that reach the scan), the day's rows are cut to the team's
     games before versions are chosen (the teams of a game are the same in
-    every version), and history keeps only the day's participants. Their
-    IDs, a few dozen for one team-day, become an ``isin`` filter that
-    reaches the scan, so the window's other players are never read into a
+    every version), and history keeps only the day's starting pitchers and
+    batters. Their IDs, a few dozen for one team-day, become an ``isin`` filter
+    that reaches the scan, so a busy reliever's window is never read into a
     shuffle."""
     team, day = _team_day(spark, tables_dir, team, day)
     raw = _pitches(spark, tables_dir).select(*FEATURE_INPUT, "updated_at")
     plays = (F.col("home_team") == team) | (F.col("away_team") == team)
-    targets = trailing.team_day_targets(
-        current_pitches(scans.in_date_range(raw, day, day).where(plays)), team, day)
-    targets = targets.drop("updated_at")
-    people = targets.select("pitcher", "batter").distinct().collect()
-    pitchers = sorted({r["pitcher"] for r in people})
-    batters = sorted({r["batter"] for r in people})
+    targets = current_pitches(scans.in_date_range(raw, day, day).where(plays)).drop("updated_at")
+    pitchers = [r["pitcher"] for r in games.starting_pitchers(targets).select("pitcher").distinct().collect()]
+    batters = [r["batter"] for r in targets.select("batter").distinct().collect()]
     first = F.date_sub(F.lit(day).cast("date"), trailing.WINDOW_DAYS)
     last = F.date_sub(F.lit(day).cast("date"), 1)
     window = raw.where(F.col("game_date").between(first, last)
-                       & (F.col("pitcher").isin(pitchers) | F.col("batter").isin(batters)))
+                       & (F.col("pitcher").isin(sorted(pitchers)) | F.col("batter").isin(sorted(batters))))
     return trailing.game_features(targets, current_pitches(window).drop("updated_at"))
 
 
@@ -150,6 +153,10 @@ def batter_daily_table(spark, tables_dir):
                                       _stints(spark, tables_dir))
 
 
+def batted_ball_quality(spark, tables_dir):
+    return batting.batted_ball_quality(_current(spark, tables_dir))
+
+
 # --- scans -----------------------------------------------------------------
 
 def scan_pitches_range(spark, tables_dir, start=None, end=None):
@@ -254,13 +261,12 @@ def pitcher_matchup_report(spark, tables_dir, name_last=DEFAULT_NAME_LAST,
     """From a pitcher's name to the share of each result against each batter:
     resolve the name to MLB IDs (namesakes all count), scan their current
     pitches in the date range without the retired columns, and divide each
-    result's count by the matchup's plate appearances."""
+    result's count by the matchup's plate appearances. The people of one name
+    are few, so their IDs are literals that reach the scan."""
     ids = (players.lookup_player(_register(spark, tables_dir), name_last, name_first)
-           .where(players.valid_mlbam())
-           .select(F.col("key_mlbam").alias("pitcher")).distinct())
-    cur = without_deprecated(scans.scan_pitches_range(_pitches(spark, tables_dir), start, end))
-    theirs = cur.join(ids, "pitcher", "left_semi")
-    return matchups.matchup_event_shares(theirs)
+           .where(players.valid_mlbam()).select("key_mlbam").distinct().collect())
+    theirs = scans.scan_pitcher_range(_pitches(spark, tables_dir), sorted(r[0] for r in ids), start, end)
+    return matchups.matchup_event_shares(without_deprecated(theirs))
 
 
 # --- seasons ---------------------------------------------------------------
@@ -270,7 +276,19 @@ def season_batting(spark, tables_dir, qual=seasons.QUALIFYING_PA):
 
 
 def season_pitching(spark, tables_dir, first_season=None, last_season=None):
-    return seasons.season_pitching(_current(spark, tables_dir), first_season, last_season)
+    start = None if first_season is None else dt.date(first_season, 1, 1)
+    end = None if last_season is None else dt.date(last_season, 12, 31)
+    return seasons.season_pitching(scans.scan_pitches_range(_pitches(spark, tables_dir), start, end))
+
+
+def season_pitching_splits(spark, tables_dir, first_season=None, last_season=None):
+    start = None if first_season is None else dt.date(first_season, 1, 1)
+    end = None if last_season is None else dt.date(last_season, 12, 31)
+    return seasons.season_pitching_splits(scans.scan_pitches_range(_pitches(spark, tables_dir), start, end))
+
+
+def park_run_factors(spark, tables_dir):
+    return seasons.park_run_factors(_current(spark, tables_dir))
 
 
 def team_game_logs(spark, tables_dir):
@@ -289,27 +307,29 @@ def season_teams(spark, tables_dir):
     return seasons.season_teams(_pitches(spark, tables_dir))
 
 
-def _season_to_day(spark, tables_dir, day):
-    """Current pitches from the first of the year of ``day`` through ``day``.
-
-    A pitch's versions share its game date, so filtering by date before
-    choosing versions is exact, and the literal bounds prune the scan."""
-    d = dt.date.fromisoformat(str(day)[:10])
-    raw = scans.in_date_range(_pitches(spark, tables_dir), dt.date(d.year, 1, 1), d)
-    return current_pitches(raw)
+def _team_season(spark, tables_dir, team, day):
+    """Current pitches at bat for ``team`` from the first of the year of ``day``
+    to the day before it. Versions of a pitch share its date and teams, so both
+    filters run before versions are chosen, and the dates prune the scan."""
+    day = dt.date.fromisoformat(str(day)[:10])
+    raw = scans.in_date_range(_pitches(spark, tables_dir), dt.date(day.year, 1, 1), day - dt.timedelta(days=1))
+    return current_pitches(raw.where(batting_team() == team))
 
 
 def team_qualified_batters(spark, tables_dir, team=None, day=None,
                            qual=seasons.ROSTER_QUALIFYING_PA):
     team, day = _team_day(spark, tables_dir, team, day)
-    return seasons.team_qualified_batters(_season_to_day(spark, tables_dir, day),
-                                          _register(spark, tables_dir), team, day, qual)
+    return seasons.team_qualified_batters(_team_season(spark, tables_dir, team, day),
+                                          _register(spark, tables_dir), qual)
 
 
 def team_roster_pitches(spark, tables_dir, team=None, day=None,
                         qual=seasons.ROSTER_QUALIFYING_PA):
+    """All columns are read for the one day only; the season behind it is read
+    for the team, with the few columns that count plate appearances."""
     team, day = _team_day(spark, tables_dir, team, day)
-    return seasons.team_roster_pitches(_season_to_day(spark, tables_dir, day), team, day, qual)
+    today = scans.scan_pitches_range(_pitches(spark, tables_dir), day, day)
+    return seasons.team_roster_pitches(today, _team_season(spark, tables_dir, team, day), qual)
 
 
 # --- betting lines -----------------------------------------------------------
@@ -327,6 +347,15 @@ def over_under_rates(spark, tables_dir):
     return lines.over_under_rates(_current(spark, tables_dir), _lines(spark, tables_dir))
 
 
+def line_game_keys(spark, tables_dir):
+    return lines.line_game_keys(_lines(spark, tables_dir), _current(spark, tables_dir))
+
+
+def feature_relevance(spark, tables_dir):
+    totals_vs_line = lines.game_totals_vs_line(_current(spark, tables_dir), _lines(spark, tables_dir))
+    return totals.feature_relevance(trailing.game_features(_feature_input(spark, tables_dir)), totals_vs_line)
+
+
 # --- sketches ----------------------------------------------------------------
 
 def approx_batters_faced(spark, tables_dir):
@@ -355,6 +384,10 @@ def pitch_quarantine(spark, tables_dir):
     return stored.pitch_quarantine(spark, store)
 
 
+def game_feed_gaps(spark, tables_dir):
+    return validation.game_feed_gaps(_pitches(spark, tables_dir))
+
+
 def merge_pitch_versions(spark, tables_dir):
     return stored.merge_pitch_versions(spark, table_path(tables_dir, "pitches"), _store(spark, "versions"))
 

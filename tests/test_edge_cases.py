@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchframe.functions.columns import rounded_ratio
-from pitchframe.operators import batting, games, matchups, players, scans, trailing, versions
+from pitchframe.operators import batting, games, lines, matchups, players, scans, seasons, trailing, versions
+from pitchframe.plans import jobs
 from pitchframe.sources.storage import append_keyed
 from pitchframe.sources.tables import (PITCH_COLUMNS, PITCH_SCHEMA, REGISTER_SCHEMA,
                                        typed_pitch_columns)
@@ -166,3 +167,34 @@ def test_doubleheader_plate_appearances(spark):
     default = trailing.batter_trailing_form(targets, both).first()["pa_28d"]
     split = trailing.batter_trailing_form(targets, both, per_game=True).first()["pa_28d"]
     assert (default, split) == (1, 2)
+
+
+def test_odds_files_of_both_layouts(spark, tmp_path):
+    """Made-up exports: columns in any order, the season in the file's name."""
+    (tmp_path / "odds 2019.csv").write_text(
+        'Date,Rot,VH,Team,Pitcher,Open,Close,OpenTotal,CloseTotal\n'
+        '401,901,V,abc ,"DE ""X"", É-L",-110,120,8.5,9\n401,902,H,XYZ,,100,-105,,\n')
+    (tmp_path / "odds 2020.csv").write_text(
+        "Rot,Date,VH,Team,Pitcher,CloseOU,OpenOU,Open,Close\n901,1001,V,ABC, SMITH-R,7.5,7,1,2\n901,1001,V,ABC, SMITH-R,7.5,7,1,2\n")
+    found = lines.ingest_odds(lines.read_odds_exports(spark, str(tmp_path))).orderBy("season", "Rot").collect()
+    assert [tuple(r) for r in found] == [
+        (2019, dt.date(2019, 4, 1), 901, "V", "ABC", 'DE "X", É-L', -110, 120, 8.5, 9.0),
+        (2019, dt.date(2019, 4, 1), 902, "H", "XYZ", None, 100, -105, None, None),
+        (2020, dt.date(2020, 10, 1), 901, "V", "ABC", " SMITH-R", 1, 2, 7.0, 7.5)]
+
+
+def test_names_match_in_any_case(spark):
+    """Made-up names: letters without a capital, and white space of all kinds."""
+    register = spark.createDataFrame([("a", 1, "Großmann\u00a0", "\tŞule")],
+                                     "key_person string, key_mlbam long, name_last string, name_first string")
+    for last, first in (("GROSSMANN", "ŞULE"), ("großmann", "şule "), (" Grossmann", "Şule")):
+        assert players.lookup_player(register, last, first).count() == 1
+
+
+def test_half_landed_game_keeps_all_log_rows(spark, data_root):
+    """With only one half-inning landed, each team still has both its rows."""
+    current = jobs._current(spark, f"{data_root}/sf0.001")
+    game = current.first()["game_pk"]
+    rows = seasons.team_game_logs(current.where((F.col("game_pk") == game) & (F.col("inning_topbot") == "Top"))).collect()
+    assert sorted((r.kind, r.pa > 0) for r in rows) == [("batting", False), ("batting", True),
+                                                        ("pitching", False), ("pitching", True)]
