@@ -97,12 +97,6 @@ def rounded_ratio(num: Column, den: Column, places: int = 3) -> Column:
         rounded.cast("double") / F.lit(float(scale)))
 
 
-def exact_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, NULL when ``den`` is 0."""
-    return F.when(den == 0, F.lit(None).cast("double")).otherwise(
-        num.cast("double") / den.cast("double"))
-
-
 def slot_label(side: Column, rank: Column) -> Column:
     """'home3' for the third-ranked home batter."""
     return F.concat(side, rank.cast("string"))

@@ -10,19 +10,6 @@ from pitchframe.functions.columns import XBA, at_bat_key, season_of
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 
-def daily_plate_appearances(current: DataFrame, per_game: bool = False) -> DataFrame:
-    """Per (game_date, batter): distinct at-bat numbers as ``at_bats``
-    (per game with ``per_game``)."""
-    return current.groupBy("game_date", "batter").agg(
-        F.count_distinct(at_bat_key(per_game)).alias("at_bats"))
-
-
-def daily_median_xba(current: DataFrame) -> DataFrame:
-    """Per (game_date, batter): the exact median non-null xBA, 0.0 if none."""
-    return current.groupBy("game_date", "batter").agg(
-        F.coalesce(F.median(XBA), F.lit(0.0)).alias(XBA))
-
-
 def batter_daily_line(current: DataFrame, per_game: bool = False) -> DataFrame:
     """Per (game_date, batter): distinct at-bat numbers and the median
     non-null xBA, 0.0 when the batter put no ball in play with an xBA.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.session import materialize
+from pitchframe.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,7 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         below = large.groupBy("node").agg(F.min("least").alias("lowest"))
         small = (large.join(below, "node").where("least <> lowest")
                  .select(F.col("least").alias("node"), F.col("lowest").alias("least")))
+        before_round = links
         links = materialize(small.unionByName(below.toDF("node", "least")).distinct())
+        discard(before_round)
         before, state = state, _state(links)
         if state == before:
             break

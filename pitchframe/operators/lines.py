@@ -18,7 +18,6 @@ _FORM = _form_ctes()
 # The two header layouts of the exports: the older files spell the total-runs
 # lines OpenTotal/CloseTotal, the newer ones OpenOU/CloseOU.
 TOTAL_LAYOUT = ("OpenTotal", "CloseTotal")
-OU_LAYOUT = ("OpenOU", "CloseOU")
 
 
 def normalize_odds_headers(df: DataFrame) -> DataFrame:

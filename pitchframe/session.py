@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, skew-join splitting handles
@@ -68,14 +69,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts live below it, so every
-    executor can reach them and a lost executor loses nothing. When the
-    session names no such folder, one is set below the session's warehouse
-    directory, the cluster's shared table storage.
+    executor can reach them and a lost executor loses nothing. A local session
+    that names none gets a folder below its warehouse; on a cluster that may be
+    one machine's disk, so there it is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_pitchframe_checkpoints")
         path = spark.sparkContext.getCheckpointDir()
@@ -99,16 +100,42 @@ def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
+# Folders of the frames that this process has materialized.
+_frames: dict[str, SparkSession] = {}
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and
     return a frame reading it back.
 
     This cuts lineage (a lost executor re-reads files instead of recomputing
-    the plan), runs the plan exactly once (an eager ``checkpoint`` computes
-    it a second time to write it), and later branches of a plan get column
-    pruning and filter pushdown on the stored copy.
+    the plan), runs the plan exactly once, and later branches of a plan get column
+    pruning and filter pushdown on the stored copy. The files go when the
+    process ends, or with :func:`discard` as soon as nothing reads them.
     """
     spark = df.sparkSession
     path = fresh_work_path(spark, "frame")
+    if not _frames:
+        atexit.register(_discard_all)
+    _frames[path] = spark
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    frame = spark.read.schema(df.schema).parquet(path)
+    frame.stored_at = path
+    return frame
+
+
+def discard(frame: DataFrame) -> None:
+    """Remove a materialized frame that nothing reads any more."""
+    _remove(frame.stored_at)
+
+
+def _remove(path: str) -> None:
+    spark = _frames.pop(path, None)
+    if spark is not None and spark.sparkContext._jsc is not None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _discard_all() -> None:
+    for path in list(_frames):
+        _remove(path)

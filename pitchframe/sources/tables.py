@@ -45,7 +45,6 @@ REGISTER_SCHEMA = T.StructType([
     T.StructField("name_first", S), T.StructField("mlb_played_first", D),
     T.StructField("mlb_played_last", D),
 ])
-REGISTER_COLUMNS = [f.name for f in REGISTER_SCHEMA.fields]
 
 STINT_SCHEMA = T.StructType([
     T.StructField("playerID", S), T.StructField("yearID", I),
