@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.llm import decontamination, exact_dedup, queries, simhash, toxicity, word_encoding
-from pitchframe.session import materialize
+from pitchframe.session import discard, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,6 +55,9 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages, over the whole ``documents`` table."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        left = materialize(stage(spark, docs, tables_dir))
+        if number:
+            discard(docs)
+        docs = left
     return docs

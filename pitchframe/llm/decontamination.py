@@ -17,7 +17,6 @@ that many documents contain costs each of them the same.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,7 +90,8 @@ class BenchmarkIndex:
         chosen, keys = fingerprints(words, first, GRAM, WINDOW)
         low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
         ends = np.cumsum(high - low)
-        for part in np.split(np.arange(len(chosen)), np.searchsorted(ends, np.arange(MATCHES, ends[-1:].sum(), MATCHES))):
+        cuts = np.searchsorted(ends, np.arange(MATCHES, ends[-1:].sum(), MATCHES))
+        for part in np.split(np.arange(len(chosen)), cuts):
             there, here = self.at[ranges(low[part], (high - low)[part])], np.repeat(chosen[part], (high - low)[part])
             steps = np.arange(GRAM - WINDOW, WINDOW)
             a, b = here[:, None] + steps, there[:, None] + steps

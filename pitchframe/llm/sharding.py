@@ -74,7 +74,8 @@ def _measured(rows: DataFrame, total: int, shards: int) -> tuple[DataFrame, list
         ranges = sorted(placed.groupBy("range").agg(F.sum("size"), F.count(F.lit(1)), F.count_distinct("row")).collect())
         overfull = {r[0]: r[1] for r in ranges if r[1] > 4 * limit and r[2] > 1}
         size = sum(overfull.values())
-        more = _sampled(placed.where(F.col("range").isin([*overfull])), size, RANGE_SAMPLE * -(-size // limit)) if size else []
+        inside = placed.where(F.col("range").isin([*overfull]))
+        more = _sampled(inside, size, RANGE_SAMPLE * -(-size // limit)) if size else []
         subdivided = sorted({*splitters, *more[::RANGE_SAMPLE]})
         if subdivided == splitters:
             return placed, ranges
@@ -103,7 +104,8 @@ def place_rows(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     shard = F.floor(F.col("begin").cast("decimal(28,0)") * shards / total).cast("int")
     cut = materialize(running.select(*rows.columns, "rank", shard.alias("shard")))
     first = cut.groupBy("shard").agg(F.min("rank").alias("first"))
-    return cut.join(F.broadcast(first), "shard").select(*rows.columns, "shard", (F.col("rank") - F.col("first")).alias("slot"))
+    slot = (F.col("rank") - F.col("first")).alias("slot")
+    return cut.join(F.broadcast(first), "shard").select(*rows.columns, "shard", slot)
 
 
 def _sized(docs: DataFrame, key: Column | None) -> DataFrame:

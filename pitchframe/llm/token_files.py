@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchframe.llm.token_coding import decode_block, encode_block
-from pitchframe.llm.word_encoding import load_tokenizer, word_table
-from pitchframe.llm.words import NOT_SPACE, text_bytes, text_slices
+from pitchframe.llm.word_encoding import ENCODE_BYTES, load_tokenizer, word_table
+from pitchframe.llm.words import NOT_SPACE, text_slices
 
 BLOCK_IDS = 1 << 21
 END_ID = 2
@@ -65,7 +65,7 @@ def write_tokens(docs: DataFrame, spec: str, path: str, end_id: int = END_ID, bl
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)],
                                               ["part", "part_start", "n_ids", "doc_ids", "counts", "ids"])
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=ENCODE_BYTES):
             ids, offsets = table.encode(batch.column("text"))
             waiting.append((np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, batch.column("doc_id")))
             if sum(len(w[0]) for w in waiting) >= block_ids:

@@ -26,6 +26,8 @@ from pitchframe.llm.words import NOT_SPACE, find_words, ranges, span_hashes, tex
 TABLE_WORDS = 4_000_000
 # Words per call of the tokenizer, which bounds its intermediate objects.
 ENCODE_WORDS = 20_000
+# Text that is encoded at once: large slices repeat more words.
+ENCODE_BYTES = 4 << 20
 
 Cuts = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 _workers: dict[tuple[str, str], WordTable] = {}
@@ -122,7 +124,7 @@ def encode(docs: DataFrame, spec: str) -> DataFrame:
     texts have an empty list. ``spec`` comes from :func:`read_tokenizer`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(spec)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=ENCODE_BYTES):
             ids, offsets = table.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
@@ -148,7 +150,7 @@ def round_trip_digests(docs: DataFrame, spec: str) -> DataFrame:
     corpus can so be compared without storing either."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, text = word_table(spec), decoder(spec)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=ENCODE_BYTES):
             ids, offsets = table.encode(batch.column("text"))
             ids, edges = ids.astype("<u4"), offsets.tolist()
             parts = [ids[a:b] for a, b in zip(edges, edges[1:])]

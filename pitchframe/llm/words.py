@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+# Text that is worked on at once; temporary arrays take about 50 times as much.
+SLICE_BYTES = 1 << 20
 
 # Byte classes. Every byte of a non-ASCII character counts as part of a word.
 NOT_SPACE = np.ones(256, bool)
