@@ -67,12 +67,12 @@ def fit_over_under(games: DataFrame, reg: float = 0.05) -> PipelineModel:
     return model_pipeline(reg=reg).fit(train.fillna(0.0, subset=empty) if empty else train)
 
 
+SCORED = ["game_pk", "game_date", "home_team", "away_team", "close_ou", "total_runs", "over", "split"]
+
+
 def score(model: PipelineModel, games: DataFrame) -> DataFrame:
     """Per game: its split, the outcome and the predicted over probability."""
-    out = model.transform(games)
-    return out.select("game_pk", "game_date", "home_team", "away_team", "close_ou",
-                      "total_runs", "over", "split",
-                      vector_to_array("probability")[1].alias("p_over"))
+    return model.transform(games).select(*SCORED, vector_to_array("probability")[1].alias("p_over"))
 
 
 def held_out_auc(scored: DataFrame) -> float | None:
@@ -90,8 +90,11 @@ def over_under_model(features_with_lines: DataFrame, totals: DataFrame,
     """Fit the model on earlier games and score every labelled game.
 
     The labelled games are checkpointed once: the split, the fit (several
-    passes) and the scoring all read them."""
+    passes) and the scoring all read them. Without such games there is nothing to
+    learn and no row."""
     games = split_by_day(materialize(labelled_games(features_with_lines, totals)), train_share)
+    if games.isEmpty():
+        return games.select(*SCORED, F.lit(None).cast("double").alias("p_over"))
     return score(fit_over_under(games, reg), games)
 
 

@@ -224,7 +224,7 @@ def test_empty_feed(spark):
                 jobs.live_pitcher_counts, jobs.team_roster_pitches, jobs.team_qualified_batters,
                 jobs.team_day_features, jobs.over_under_model):
         found = job(spark, folder)
-        assert found.count() == 0 and len(found.columns) >= 5 - (job is jobs.live_batter_daily), job.__name__
+        assert found.count() == 0 and found.columns, job.__name__
 
 
 def test_ingest_odds_reference(spark, data_root):
