@@ -24,6 +24,9 @@ from pitchframe.sources.tables import PITCH_KEY, PITCH_SCHEMA, typed_pitch_colum
 
 # A backlog is taken in batches of about this size.
 BATCH_BYTES = 64 << 30
+# The stream passes over files that are older than the newest one by more than
+# this. Late files may keep the time they were written, so it is a century.
+MAX_FILE_AGE = "36500d"
 
 
 def pitch_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -32,7 +35,7 @@ def pitch_stream(spark: SparkSession, source: str) -> DataFrame:
     # A pattern, as the stream takes a plain path for a folder.
     pattern = f"{source[:-1]}[{source[-1]}]"
     return typed_pitch_columns(spark.readStream.schema(PITCH_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES)
-                               .parquet(pattern))
+                               .option("maxFileAge", MAX_FILE_AGE).parquet(pattern))
 
 
 def follow(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None],

@@ -5,8 +5,10 @@ files changes nothing, and a later correction is applied."""
 from __future__ import annotations
 
 import glob
+import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -89,6 +91,21 @@ def test_late_correction_is_applied(spark, feed):
     assert got.where(F.col("game_pk") == game).first()["home_score"] == 99
 
 
+def test_late_file_with_an_old_modification_time(spark, feed):
+    """A file that is moved in long after it was written still counts."""
+    raw, folder = feed
+    own, store = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="live-")
+    shutil.copyfile(f"{folder}/1.parquet", f"{own}/1.parquet")
+    live.run_view(spark, "pitcher_counts", own, store)
+    shutil.copyfile(f"{folder}/2.parquet", f"{own}/2.parquet")
+    written = time.time() - 400 * 86400
+    os.utime(f"{own}/2.parquet", (written, written))
+    got = live.run_view(spark, "pitcher_counts", own, store)
+    expected = live.pitcher_counts(current_pitches(typed_pitch_columns(raw))).select(*got.columns)
+    assert got.agg(F.sum("pitches")).first() == expected.agg(F.sum("pitches")).first()
+    assert rows_of(got) == rows_of(expected)
+
+
 @pytest.mark.parametrize("remove_day", [False, True])
 def test_restart_after_a_stop_in_the_commit(spark, feed, monkeypatch, remove_day):
     """The batch stops before or after a day of the stored versions is removed;
