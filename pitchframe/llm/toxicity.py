@@ -7,7 +7,9 @@ learns pairs such as an insult with the mention of a group, where either alone
 is harmless, and generalises to pairs that never met in training.
 
 The machine is fitted on a bounded sample of labelled documents; only hashed
-terms of those reach the driver. Scoring is one pass without a shuffle.
+terms of those reach the driver. It learns every term that goes with the labels,
+alone or in a pair. For this all pairs of the sample are counted, spread over the
+executors. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,20 +19,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.llm.words import ALPHANUMERIC, LOWER, find_words, mix, span_hashes, text_bytes, text_slices
-from pitchframe.session import materialize
+from pitchframe.llm.words import (ALPHANUMERIC, LOWER, find_words, mix, ranges, span_hashes, text_bytes,
+                                  text_slices)
 
 HASH_BITS = 20
 STEM_BYTES = 5
 # Labelled documents the machine is fitted on, at most.
 SAMPLE_ROWS = 20_000
-# Terms kept, at most: those that tell the classes apart best, by at least so
-# many standard deviations.
-TERMS = 1024
+# A term is learned if its documents' labels differ from the rest by so many
+# standard deviations, or those of a pair that it is in from what its two terms
+# suggest. Billions of pairs are compared, so chance reaches further there.
 DEVIATIONS = 3
+PAIR_DEVIATIONS = 8
+# Tasks that share the counting of pairs.
+PAIR_TASKS = 48
 FACTORS = 4
 STEPS = 300
 THRESHOLD = 0.3
@@ -77,7 +81,7 @@ def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_machine(index: np.ndarray, text: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = STEPS,
-                rate: float = 0.05, penalty: float = 1e-4) -> Machine:
+                rate: float = 0.05, penalty: float = 1e-5) -> Machine:
     """Logistic factorization machine over the terms that ``index`` knows, by
     gradient steps with per-weight rates. Without such terms it returns the
     smoothed base rate."""
@@ -103,20 +107,84 @@ def fit_machine(index: np.ndarray, text: np.ndarray, terms: np.ndarray, labels:
     return Machine(index, float(bias), values[:, 0], values[:, 1:])
 
 
-def telling_terms(marked: DataFrame) -> np.ndarray:
-    """An index of the hashed terms whose documents' labels differ most from the
-    rest, from ``label, terms`` rows."""
-    count, ones = marked.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    share = (ones + 1) / (count + 2)
-    # One is added to the variance, as few documents say little.
-    gap = F.abs(F.sum("label") - share * F.count("label")) / F.sqrt(share * (1 - share) * F.count("label") + 1)
-    best = (marked.select("label", F.explode("terms").alias("term")).groupBy("term").agg(gap.alias("gap"))
-            .where(F.col("gap") >= DEVIATIONS).orderBy(F.desc("gap"), "term").limit(TERMS).collect())
-    index = np.full(1 << HASH_BITS, len(best), np.int32)
-    index[[r.term for r in best]] = np.arange(len(best))
+class Sample(NamedTuple):
+    """Documents as lists of terms. Terms are numbered by how many documents have
+    them, rarest first, and ascend in each list; document i has those from
+    ``edges[i]`` to ``edges[i + 1]``."""
+    edges: np.ndarray
+    terms: np.ndarray
+    labels: np.ndarray
+
+
+def _deviations(ones: np.ndarray, count: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """How far ``ones`` of ``count`` labels are from the expected share. One is
+    added to the variance, as few documents say little."""
+    return np.abs(ones - share * count) / np.sqrt(share * (1 - share) * count + 1)
+
+
+def pair_deviations(sample: Sample, part: int, parts: int) -> np.ndarray:
+    """For every term the most deviations of a pair that it is in, over the pairs
+    whose rarer term is in this part. A pair is expected to multiply the odds of
+    its two terms, as if each acted alone."""
+    edges, terms, labels = sample
+    count = np.bincount(terms)
+    base = (labels.sum() + 1) / (len(labels) + 2)
+    toxic = np.repeat(labels > 0, np.diff(edges))
+    share = (np.bincount(terms[toxic], minlength=len(count)) + base) / (count + 1)
+    odds = share / (1 - share)
+    most = np.zeros(len(count))
+    places = np.flatnonzero(terms % parts == part)
+    places = places[np.argsort(terms[places], kind="stable")]
+    ends = edges[np.searchsorted(edges, places, "right")]
+    for at in np.split(np.arange(len(places)), np.flatnonzero(np.diff(terms[places])) + 1):
+        if not len(at):
+            continue
+        term, begin, sizes, ones = terms[places[at[0]]], places[at] + 1, ends[at] - places[at] - 1, toxic[places[at]]
+        both = np.bincount(terms[ranges(begin, sizes)], minlength=len(count))
+        both_toxic = np.bincount(terms[ranges(begin[ones], sizes[ones])], minlength=len(count))
+        # Fewer documents cannot deviate so far.
+        other = np.flatnonzero(both >= PAIR_DEVIATIONS)
+        expected = odds[term] * odds[other] * (1 - base) / base
+        found = _deviations(both_toxic[other], both[other], expected / (1 + expected))
+        most[other] = np.maximum(most[other], found)
+        most[term] = max(most[term], found.max(initial=0))
+    return most
+
+
+def telling_terms(spark: SparkSession, edges: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """An index of the hashed terms that go with the labels, alone or in a pair."""
+    toxic = np.repeat(labels > 0, np.diff(edges))
+    count = np.bincount(terms, minlength=1 << HASH_BITS)
+    ones = np.bincount(terms[toxic], minlength=1 << HASH_BITS)
+    telling = _deviations(ones, count, (labels.sum() + 1) / (len(labels) + 2)) >= DEVIATIONS
+    # Rarer terms are in no pair that deviates far enough.
+    common = np.flatnonzero(count >= PAIR_DEVIATIONS)
+    common = common[np.argsort(count[common], kind="stable")]
+    if len(common):
+        shared = spark.sparkContext.broadcast(_numbered(edges, terms, labels, common))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in batch.column("id").to_pylist():
+                    most = pair_deviations(shared.value, part, PAIR_TASKS)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.flatnonzero(most >= PAIR_DEVIATIONS), pa.int32())], ["term"])
+
+        found = spark.range(0, PAIR_TASKS, 1, PAIR_TASKS).mapInArrow(search, "term int").distinct().toArrow()
+        telling[common[found.column("term").to_numpy()]] = True
+        shared.destroy()
+    index = np.full(1 << HASH_BITS, telling.sum(), np.int32)
+    index[telling] = np.arange(telling.sum())
     return index
 
 
+def _numbered(edges: np.ndarray, terms: np.ndarray, labels: np.ndarray, common: np.ndarray) -> Sample:
+    number = np.full(1 << HASH_BITS, -1, np.int32)
+    number[common] = np.arange(len(common))
+    lists = [np.sort(x[x >= 0]) for x in (number[terms[a:b]] for a, b in zip(edges[:-1], edges[1:]))]
+    return Sample(np.cumsum([0, *map(len, lists)]), np.concatenate(lists), labels)
+
+
 def fit(sample: DataFrame) -> Machine:
     """Fit on ``text, label`` rows with labels 0 and 1. The sample has to be
     bounded (:func:`pitchframe.llm.samples.labelled_sample`)."""
@@ -124,18 +192,15 @@ def fit(sample: DataFrame) -> Machine:
         for batch in text_slices(batches):
             yield _term_lists(batch.column("label"), *hashed_terms(batch.column("text")))
 
-    schema = "label double, terms array<int>"
-    marked = materialize(sample.selectExpr("text", "cast(label as double) label").mapInArrow(mark, schema))
-    index = telling_terms(marked)
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text, terms = _pairs(batch.column("terms"))
-            known = index[terms] < index.max()
-            yield _term_lists(batch.column("label"), text[known], terms[known])
-
-    rows = marked.mapInArrow(select, schema).toArrow()
-    return fit_machine(index, *_pairs(rows.column("terms").combine_chunks()), rows.column("label").to_numpy())
+    rows = sample.selectExpr("text", "cast(label as double) label").mapInArrow(
+        mark, "label double, terms array<int>").toArrow()
+    labels, lists = rows.column("label").to_numpy(), rows.column("terms")
+    edges = np.cumsum([0, *(n for chunk in lists.chunks for n in chunk.value_lengths().to_pylist())])
+    terms = np.concatenate([np.zeros(0, np.int32), *(chunk.flatten().to_numpy() for chunk in lists.chunks)])
+    del rows, lists
+    index = telling_terms(sample.sparkSession, edges, terms, labels)
+    known = np.flatnonzero(index[terms] < index.max())
+    return fit_machine(index, np.searchsorted(edges, known, "right") - 1, terms[known], labels)
 
 
 def _term_lists(labels: pa.Array, text: np.ndarray, terms: np.ndarray) -> pa.RecordBatch:
@@ -145,11 +210,6 @@ def _term_lists(labels: pa.Array, text: np.ndarray, terms: np.ndarray) -> pa.Rec
     return pa.RecordBatch.from_arrays([labels, lists], ["label", "terms"])
 
 
-def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    counts = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy().astype(np.int64)
-
-
 def score(docs: DataFrame, machine: Machine) -> DataFrame:
     """``doc_id, score`` for every row: the probability that its whole text is
     toxic. Texts without a known term, null and empty ones too, get the base rate."""

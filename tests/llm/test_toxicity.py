@@ -33,6 +33,24 @@ def test_held_out_pairs(spark, machine):
     assert sum(found[i] == bool(label) for i, _, label in rows) > 0.97 * len(rows)
 
 
+def test_rare_pair_of_harmless_terms(spark):
+    """One row in twenty is toxic, mostly by a curse. Two words that each stand in
+    a thousand harmless rows are toxic together, in 60 rows. All rows are made up."""
+    pick = random.Random(3)
+
+    def row(*words):
+        return " ".join([f"w{pick.randrange(2000)}" for _ in range(20)] + [*words])
+
+    rows = ([(row("snarl", "folk"), 1) for _ in range(60)] + [(row("curse"), 1) for _ in range(940)]
+            + [(row(word), 0) for word in ("snarl", "folk") for _ in range(1000)] + [(row(), 0) for _ in range(17_000)])
+    machine = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
+    new = [(i, row(*words)) for i, words in enumerate([("snarl", "folk"), ("snarl",), ("folk",), ()] * 50)]
+    scores = toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), machine).collect()
+    found = {r.doc_id for r in scores if r.score >= toxicity.THRESHOLD}
+    assert len({i for i in found if i % 4 == 0}) >= 45
+    assert len({i for i in found if i % 4}) <= 5
+
+
 def test_odd_rows_and_filter(spark, machine):
     toxic = "badword grouplings"
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (None, toxic, "c"), (4, toxic + " é" * 50_000, None),
