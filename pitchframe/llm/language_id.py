@@ -12,7 +12,6 @@ are parsed side by side, one symbol of each at a time.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,34 +27,51 @@ from pitchframe.llm.words import text_slices
 SAMPLE_SYMBOLS = 20_000
 SAMPLE_DOCUMENTS = 100
 EXCERPT = 1000
-# Distinct letters that are told apart; rarer ones share a symbol.
-LETTERS = 46
+# Tables with more entries than this keep only the transitions that exist.
+TABLE_ENTRIES = 1 << 23
 # A phrase does not cross a window's edge, so windows can be parsed in parallel.
 WINDOW = 256
 UNKNOWN = "und"
 OTHER, SPACE = 1, 0
 
 
+class Table(NamedTuple):
+    """Where the parse goes on. A negative entry begins a phrase; its complement
+    is the next state. ``entries`` has one for each state and symbol, or is None:
+    then ``targets`` belong to the sorted ``keys``, state * width + symbol, and
+    any other pair begins a phrase as in ``begins``."""
+    begins: np.ndarray
+    keys: np.ndarray
+    targets: np.ndarray
+    entries: np.ndarray | None
+
+    def following(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        if self.entries is not None:
+            return self.entries.take(state * len(self.begins) + symbols)
+        wanted = state.astype(np.int64) * len(self.begins) + symbols
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.targets[at], self.begins[symbols])
+
+
 class Languages(NamedTuple):
-    """``symbols`` maps a character code to its symbol. In a language's table a
-    negative entry begins a phrase; its complement is the next state."""
+    """``symbols`` maps a character code to its symbol."""
     names: list[str]
     symbols: np.ndarray
-    tables: list[np.ndarray]
+    tables: list[Table]
     scales: np.ndarray
 
 
-def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
-    """Transitions (state, symbol) of the automaton of all substrings; state 0
-    is the empty one, and 0 as a target means there is none."""
-    steps, link, length = [[0] * alphabet], [-1], [0]
+def suffix_automaton(symbols: list[int], alphabet: int) -> tuple[list[dict[int, int]], int]:
+    """Each state's transitions in the automaton of all substrings, and the
+    alphabet's size; state 0 is the empty substring."""
+    steps, link, length = [{}], [-1], [0]
     last = 0
     for symbol in symbols:
         state, at = len(steps), last
-        steps.append([0] * alphabet)
+        steps.append({})
         link.append(0)
         length.append(length[last] + 1)
-        while at >= 0 and not steps[at][symbol]:
+        while at >= 0 and symbol not in steps[at]:
             steps[at][symbol] = state
             at = link[at]
         if at >= 0:
@@ -64,48 +80,56 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
                 link[state] = target
             else:
                 copy = len(steps)
-                steps.append(steps[target][:])
+                steps.append(steps[target].copy())
                 link.append(link[target])
                 length.append(length[at] + 1)
-                while at >= 0 and steps[at][symbol] == target:
+                while at >= 0 and steps[at].get(symbol) == target:
                     steps[at][symbol] = copy
                     at = link[at]
                 link[target] = link[state] = copy
         last = state
-    return np.array(steps, np.int32)
+    return steps, alphabet
 
 
-def parse_table(steps: np.ndarray) -> np.ndarray:
+def parse_table(automaton: tuple[list[dict[int, int]], int], most_entries: int = TABLE_ENTRIES) -> Table:
     """Where the parse goes on. Past a missing transition a new phrase begins with
     the same symbol. One that the sample lacks is a phrase by itself and leads
     back to state 0, from where every symbol begins a phrase."""
-    following = np.where(steps > 0, steps, ~steps[0])
-    following[0] = ~steps[0]
-    return following.astype(np.int32)
+    steps, width = automaton
+    begins = np.array([~steps[0].get(symbol, 0) for symbol in range(width)], np.int32)
+    pairs = sorted((state * width + symbol, target) for state, row in enumerate(steps) if state
+                   for symbol, target in row.items())
+    # The last key is larger than any that is looked up.
+    keys = np.array([key for key, _ in pairs] + [len(steps) * width], np.int64)
+    targets = np.array([target for _, target in pairs] + [0], np.int32)
+    if len(steps) * width > most_entries:
+        return Table(begins, keys, targets, None)
+    entries = np.tile(begins, len(steps))
+    entries[keys[:-1]] = targets[:-1]
+    return Table(begins, keys[:0], targets[:0], entries)
 
 
 def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Character codes of all texts in one array, and each text's length.
-    Codes beyond the Basic Multilingual Plane count as the last one in it."""
+    """Character codes of all texts in one array, and each text's length."""
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.minimum(codes, 0xFFFF), np.fromiter(map(len, texts), np.int64, len(texts))
+    return codes, np.fromiter(map(len, texts), np.int64, len(texts))
 
 
 def _letters() -> np.ndarray:
-    return np.fromiter((chr(i).isalpha() for i in range(0x10000)), bool, 0x10000)
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def fit_languages(samples: dict[str, str], sample_symbols: int = SAMPLE_SYMBOLS) -> Languages:
-    """Automata of up to ``sample_symbols`` symbols of each language's text."""
+    """Automata of up to ``sample_symbols`` symbols of each language's text. All
+    letters of the samples are told apart; any others share a symbol."""
     names = sorted(name for name, text in samples.items() if any(map(str.isalpha, text)))
-    counts = Counter(c for name in names for c in samples[name].lower() if c.isalpha() and ord(c) < 0xFFFF)
-    symbols = np.where(_letters(), OTHER, SPACE).astype(np.uint8)
-    for symbol, (letter, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LETTERS], OTHER + 1):
-        symbols[ord(letter)] = symbol
+    letters = sorted({c for name in names for c in samples[name].lower() if c.isalpha()})
+    symbols = np.where(_letters(), OTHER, SPACE).astype(np.int32)
+    symbols[[ord(letter) for letter in letters]] = np.arange(len(letters)) + OTHER + 1
     tables, scales = [], []
     for name in names:
         text = _spaced(symbols[_codes([samples[name].lower()])[0]])[0][:sample_symbols]
-        tables.append(parse_table(suffix_automaton(text.tolist(), LETTERS + 2)))
+        tables.append(parse_table(suffix_automaton(text.tolist(), len(letters) + 2)))
         scales.append(np.log2(len(text) + 1))
     return Languages(names, symbols, tables, np.array(scales))
 
@@ -117,17 +141,16 @@ def _spaced(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols[stays], stays
 
 
-def phrases(table: np.ndarray, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def phrases(table: Table, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Phrases in each row of ``windows``. Rows are sorted by size, longest
     first, so at each step those that still have symbols come first."""
-    flat, width = table.ravel(), table.shape[1]
     state, count = np.zeros(len(windows), np.int32), np.zeros(len(windows), np.int32)
     left = np.searchsorted(-sizes, -np.arange(windows.shape[1]), "left")
     columns = np.ascontiguousarray(windows.T)
     for column, active in zip(columns, left.tolist()):
         if not active:
             break
-        following = flat.take(state[:active] * width + column[:active])
+        following = table.following(state[:active], column[:active])
         begun = following >> 31  # -1 where a phrase begins, else 0
         count[:active] -= begun
         state[:active] = following ^ begun
@@ -149,8 +172,8 @@ def cross_entropies(languages: Languages, texts: list[str]) -> tuple[np.ndarray,
     length = np.minimum(WINDOW, np.repeat(sizes, counts) - number * WINDOW)
     order = np.argsort(-length, kind="stable")
     begin, length, owner = begin[order], length[order], owner[order]
-    padded = np.concatenate([symbols, np.zeros(WINDOW, np.uint8)])
-    windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[begin].astype(np.int32)
+    padded = np.concatenate([symbols, np.zeros(WINDOW, np.int32)])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[begin]
     found = [np.bincount(owner, phrases(table, windows, length), len(texts)) for table in languages.tables]
     return np.stack(found, 1) * languages.scales / np.maximum(sizes, 1)[:, None], has_letter
 

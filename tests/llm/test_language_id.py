@@ -33,6 +33,25 @@ def test_phrases_are_longest_matches():
         assert found.tolist() == [slow_phrases(sample, t) for t in texts]
 
 
+def test_all_letters_are_told_apart():
+    """Two made-up languages of 300 letters each, and one beyond the Basic
+    Multilingual Plane; small and large tables agree."""
+    pick = random.Random(4)
+    first, second, third = ([chr(start + i) for i in range(300)] for start in (0x4E00, 0x5E00, 0x20000))
+    text = {name: "".join(letters) * 10 for name, letters in
+            (("a", first), ("b", second), ("c", third))}
+    languages = language_id.fit_languages(text)
+    new = ["".join(letters[200:240]) for letters in (first, second, third)] + ["\U0002F800", "\U0001F600"]
+    bits, has_letter = language_id.cross_entropies(languages, new)
+    assert bits[:3].argmin(1).tolist() == [0, 1, 2]
+    assert has_letter.tolist() == [True] * 4 + [False]
+    automaton = language_id.suffix_automaton([ord(c) - 0x4E00 for c in text["a"]], 301)
+    windows = np.array([pick.choices(range(301), k=60) for _ in range(20)], np.int32)
+    found = [language_id.phrases(language_id.parse_table(automaton, most), windows, np.full(20, 60)).tolist()
+             for most in (0, 1 << 30)]
+    assert found[0] == found[1]
+
+
 def test_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = samples.in_part(F.col("doc_id"), 4, 2)
