@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pitchframe.llm.words import text_slices
 
 # Symbols of sample text per language, the documents it is taken from, and the
-# characters from each, at most.
+# excerpts from each and their characters, at most.
 SAMPLE_SYMBOLS = 20_000
 SAMPLE_DOCUMENTS = 100
-EXCERPT = 1000
+EXCERPTS = 10
+EXCERPT = 100
 # Tables with more entries than this keep only the transitions that exist.
 TABLE_ENTRIES = 1 << 23
 # A phrase does not cross a window's edge, so windows can be parsed in parallel.
@@ -180,17 +181,24 @@ def cross_entropies(languages: Languages, texts: list[str]) -> tuple[np.ndarray,
 
 def fit(docs: DataFrame, train: Column) -> Languages:
     """Fit on ``text`` and ``lang`` of documents that ``train`` admits. Per
-    language at most ``SAMPLE_DOCUMENTS`` excerpts of ``EXCERPT`` characters, of
-    documents chosen by the hash of their id, reach the driver."""
+    language at most ``SAMPLE_DOCUMENTS`` documents, chosen by the hash of their
+    id, reach the driver, as excerpts spread evenly over each text. Every document
+    gives one excerpt before any gives its next, and they begin at different ones,
+    so the sample has all documents and all parts of a text."""
     labelled = docs.where(train & F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= SAMPLE_DOCUMENTS))
-    rows = (labelled.select("lang", "doc_id", F.left("text", F.lit(EXCERPT)).alias("text"))
-            .join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "place", "text").collect())
+    excerpts = F.expr(f"transform(sequence(0, {EXCERPTS - 1}), i -> substring(text, "
+                      f"1 + i * greatest({EXCERPT}, int(length(text) div {EXCERPTS})), {EXCERPT}))")
+    rows = (labelled.join(F.broadcast(chosen), ["lang", "doc_id"])
+            .select("lang", "place", excerpts.alias("excerpts")).collect())
+    rows = [(lang, place, [text for text in texts if text]) for lang, place, texts in sorted(rows)]
     samples: dict[str, list[str]] = {}
-    for lang, _, text in sorted(rows):
-        samples.setdefault(lang, []).append(text)
+    for turn in range(EXCERPTS):
+        for lang, place, texts in rows:
+            if turn < len(texts):
+                samples.setdefault(lang, []).append(texts[(place + turn) % len(texts)])
     return fit_languages({lang: "\n".join(texts) for lang, texts in samples.items()})
 
 

@@ -52,6 +52,18 @@ def test_all_letters_are_told_apart():
     assert found[0] == found[1]
 
 
+def test_sample_has_all_parts_of_all_documents(spark, monkeypatch):
+    """Made-up texts that begin with the same 1,000 characters of a licence; each
+    goes on with a letter of its own."""
+    letters = [chr(0x4E00 + i) for i in range(100)]
+    docs = spark.createDataFrame([(i, "licence " * 125 + letter * 9000, "en") for i, letter in enumerate(letters)],
+                                 "doc_id long, text string, lang string")
+    monkeypatch.setattr(language_id, "fit_languages", lambda samples: samples)
+    sample = language_id.fit(docs, F.lit(True))["en"][:language_id.SAMPLE_SYMBOLS]
+    assert {*letters} <= {*sample}
+    assert sample.count("licence") < len(sample) / 8 / 2
+
+
 def test_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = samples.in_part(F.col("doc_id"), 4, 2)
