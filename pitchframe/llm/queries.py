@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm import (decontamination, exact_dedup, language_id, quality, samples, sharding, simhash,
+from pitchframe.llm import (decontamination, exact_dedup, language_id, mixing, quality, samples, sharding, simhash,
                             substring_dedup, token_files, toxicity, word_encoding)
+from pitchframe.llm.rows import numbered
 from pitchframe.session import fresh_work_path
 
 
@@ -91,3 +92,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document repeat a passage of an earlier one, and
     the digest of what is left without them."""
     return substring_dedup.removal_report(_documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of one and a half times the corpus takes every document.
+    Sources in order of their names weigh 5, 2, 1, 5, ...; no document is taken
+    more than twice."""
+    measured = mixing.measure(_documents(spark, tables_dir))
+    place = numbered(measured.select("source").distinct(), "source")
+    weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("number") % 3 + 1).cast("int"))
+    plan = mixing.plan_mix(measured, place.select("source", weight.alias("weight")), share=1.5, most_epochs=2)
+    return mixing.mix_report(measured, plan)
