@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm import (decontamination, exact_dedup, language_id, mixing, quality, samples, sharding, simhash,
+from pitchframe.llm import (collocations, decontamination, exact_dedup, language_id, mixing, quality, samples, sharding, simhash,
                             substring_dedup, token_files, toxicity, word_encoding)
 from pitchframe.llm.rows import numbered
 from pitchframe.session import fresh_work_path
@@ -103,3 +103,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("number") % 3 + 1).cast("int"))
     plan = mixing.plan_mix(measured, place.select("source", weight.alias("weight")), share=1.5, most_epochs=2)
     return mixing.mix_report(measured, plan)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words go together most."""
+    return collocations.find_collocations(_documents(spark, tables_dir), top=2000)
