@@ -38,7 +38,9 @@ ANCHOR_BYTES = 16 << 20
 CHUNK_ROWS = 8192
 BUCKET_ROWS = 2048
 # Coordinates whose ranges are intersected.
-FOCUS = 3
+FOCUS = 6
+# If even the shortest range has this part of a bucket, all of it is verified.
+WIDE = 0.75
 # Room for rounding in comparisons that only prune.
 SLACK = 1e-9
 
@@ -73,7 +75,7 @@ class Bucket(NamedTuple):
         begin, end = np.array([(np.searchsorted(self.values[f], a), np.searchsorted(self.values[f], b, "right"))
                                for f, a, b in zip(focus, low, high)]).T
         first = int(np.argmin(end - begin))
-        if 2 * (end[first] - begin[first]) > len(self.ids):
+        if end[first] - begin[first] > WIDE * len(self.ids):
             return slice(None)
         rows = self.order[focus[first], begin[first]:end[first]]
         for f, a, b in zip(focus, low, high):

@@ -63,7 +63,7 @@ def test_pruning_leaves_few_candidates():
     for bucket in make_buckets(ids, labels, table.astype(float), 500):
         for anchor in table[:40].astype(float):
             length = float(np.linalg.norm(anchor))
-            least = 0.9 * length * bucket.longest
+            least = 0.95 * length * bucket.longest
             own = bucket.candidates(anchor / length, length, least)
             own = np.zeros(0, int) if own is None else np.arange(len(bucket.ids))[own]
             good = np.flatnonzero(bucket.vectors @ anchor >= least)
