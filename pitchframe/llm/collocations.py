@@ -38,6 +38,9 @@ UNKNOWN = "und"
 ABSORBED_PERCENT = 50
 SCORE_UNIT = 1_000_000
 
+# Parts of a language that are ranked by themselves first.
+RANKED_PARTS = 256
+
 SPACE, LINE = 0x20, 0x0A
 IN_PIECE = np.ones(256, bool)
 IN_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = False
@@ -352,8 +355,13 @@ def find_collocations(docs: DataFrame, top: int, least: int = LEAST_COUNT, longe
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     kept = (scored.join(longer, ["lang", "phrase"], "left")
             .where(F.coalesce(100 * F.col("longer") < absorbed_percent * F.col("a"), F.lit(True))))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of every part of a language are ranked once more, so no task sorts all its phrases.
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    best = kept.withColumn("part", part)
+    for groups in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        best = best.withColumn("rank", rank).where(F.col("rank") <= top)
     words = counts.where("words = 0").select("lang", "n")
     return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n",
                                            "score")
