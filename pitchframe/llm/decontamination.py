@@ -18,6 +18,7 @@ that many documents contain costs each of them the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -80,19 +81,16 @@ class BenchmarkIndex:
             order = np.argsort(keys, kind="stable")
             self.short[length] = keys[order], own[order]
 
-    def occurrences(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """First word, length and item of each window that occurs in the
-        texts, words being numbered through all texts; and the texts' first words."""
+    def occurrences(self, column: pa.Array) -> tuple[Found, np.ndarray]:
+        """The benchmark windows in the texts, words being numbered through all
+        texts; and the texts' first words."""
         words, bounds = hashed_words(column)
         first = bounds.first
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        found = []
+        found = Found.none()
         chosen, keys = fingerprints(words, first, GRAM, WINDOW)
-        low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
-        ends = np.cumsum(high - low)
-        cuts = np.searchsorted(ends, np.arange(MATCHES, ends[-1:].sum(), MATCHES))
-        for part in np.split(np.arange(len(chosen)), cuts):
-            there, here = self.at[ranges(low[part], (high - low)[part])], np.repeat(chosen[part], (high - low)[part])
+        for here, row in _matches(self.keys, keys, chosen):
+            there = self.at[row]
             steps = np.arange(GRAM - WINDOW, WINDOW)
             a, b = here[:, None] + steps, there[:, None] + steps
             inside = (a >= 0) & (a < len(words)) & (b >= 0) & (b < len(self.words))
@@ -101,17 +99,48 @@ class BenchmarkIndex:
                     & (self.item[b] == self.item[there][:, None]))
             run = np.concatenate([np.zeros((len(here), 1), int), np.cumsum(same, 1)], 1)
             match, step = np.nonzero(run[:, WINDOW:] - run[:, :-WINDOW] == WINDOW)
-            found.append((here[match] + steps[step], np.full(len(match), WINDOW), self.item[there[match]]))
+            found = found.add(here[match] + steps[step], WINDOW, text[here[match]], self.item[there[match]])
         for length, (keys, own) in self.short.items():
             at = np.arange(max(0, len(words) - length + 1))
             at = at[text[at] == text[at + length - 1]]
-            own_keys = span_hashes(words, at, at + length)
-            low, high = np.searchsorted(keys, own_keys, "left"), np.searchsorted(keys, own_keys, "right")
-            here = np.repeat(at, high - low)
-            found.append((here, np.full(len(here), length), own[ranges(low, high - low)]))
-        if not found:
-            return *(np.zeros(0, np.int64),) * 3, first
-        return *map(np.concatenate, zip(*found)), first
+            for here, row in _matches(keys, span_hashes(words, at, at + length), at):
+                found = found.add(here, length, text[here], own[row])
+        return found, first
+
+
+class Found(NamedTuple):
+    """Disjoint spans of hit words, and the distinct pairs of a text and an item
+    with an occurring window, text * 2 ** 32 + item. However often windows repeat,
+    there are no more spans than words."""
+    starts: np.ndarray
+    ends: np.ndarray
+    pairs: np.ndarray
+
+    @classmethod
+    def none(cls) -> Found:
+        return cls(*(np.zeros(0, np.int64),) * 3)
+
+    def add(self, starts: np.ndarray, length: int, text: np.ndarray, item: np.ndarray) -> Found:
+        pairs = np.unique(np.concatenate([self.pairs, np.unique(text << 32 | item)]))
+        # Only overlapping spans are joined: neighbours can belong to different texts.
+        own = np.unique(starts)
+        starts, ends = np.concatenate([self.starts, own]), np.concatenate([self.ends, own + length])
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        begins = np.flatnonzero(np.concatenate([[True], starts[1:] >= ends[:-1]])[:len(starts)])
+        return Found(starts[begins], ends[np.append(begins[1:], len(starts)) - 1] if len(begins) else ends, pairs)
+
+
+def _matches(keys: np.ndarray, wanted: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a position in ``at`` and a row of the sorted ``keys`` with the
+    wanted key, about ``MATCHES`` at once."""
+    low, count = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+    count -= low
+    ends = np.cumsum(count)
+    cuts = np.searchsorted(ends, np.arange(MATCHES, ends[-1:].sum(), MATCHES))
+    for part in np.split(np.arange(len(at)), cuts):
+        if count[part].any():
+            yield np.repeat(at[part], count[part]), ranges(low[part], count[part])
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[BenchmarkIndex]:
@@ -136,6 +165,13 @@ def _union(spans: list[int], starts: list[int], ends: list[int]) -> list[int]:
     return merged
 
 
+def _by_text(text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each text number in a sorted array, and where its entries begin and end."""
+    edges = np.flatnonzero(np.diff(text, prepend=-1, append=-1)).tolist()
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield int(text[a]), a, b
+
+
 def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, n_words, spans, items`` for every row of ``docs``: the hit
     words as disjoint spans (start, end, start, end, ...), and the sorted ids,
@@ -152,17 +188,13 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, block_bytes: i
     def against(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                starts, counts, items, first = index.value.occurrences(batch.column("text"))
-                text = np.searchsorted(first, starts, "right") - 1
+                found, first = index.value.occurrences(batch.column("text"))
                 spans, listed = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
-                order = np.argsort(text, kind="stable")
-                edges = np.flatnonzero(np.diff(text[order], prepend=-1, append=len(first)))
-                for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                    own, i = order[a:b], int(text[order[a]])
-                    begin = starts[own] - first[i]
-                    spans[i] = _union(spans[i], begin.tolist(), (begin + counts[own]).tolist())
-                    names = {index.value.items[x] for x in np.unique(items[own]).tolist()}
-                    listed[i] = sorted({*listed[i], *names} - {None})
+                for i, a, b in _by_text(np.searchsorted(first, found.starts, "right") - 1):
+                    spans[i] = _union(spans[i], (found.starts[a:b] - first[i]).tolist(), (found.ends[a:b] - first[i]).tolist())
+                for i, a, b in _by_text(found.pairs >> 32):
+                    items = {index.value.items[x & 0xFFFFFFFF] for x in found.pairs[a:b].tolist()}
+                    listed[i] = sorted({*listed[i], *items} - {None})
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(first)),
                      pa.array(spans, pa.list_(pa.int64())), pa.array(listed, pa.list_(pa.string()))],
@@ -193,9 +225,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     def clean(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                starts, _, _, first = index.value.occurrences(batch.column("text"))
                 keep = np.ones(batch.num_rows, bool)
-                keep[np.searchsorted(first, starts, "right") - 1] = False
+                keep[index.value.occurrences(batch.column("text"))[0].pairs >> 32] = False
                 yield batch.filter(pa.array(keep))
         return run
 

@@ -32,8 +32,10 @@ from pitchframe.llm.rows import keep_rows, row_key
 from pitchframe.llm.words import LOWER, text_slices
 from pitchframe.session import materialize
 
-# Bytes of distinct text that one task holds in memory.
+# What one task holds in memory: distinct texts, and so much for every entry of
+# the table, repeated or not.
 MEMORY_BYTES = 192 << 20
+ENTRY_BYTES = 600
 # Hash bits that each level of partitioning uses up.
 LEVEL_BITS = 4
 OUTPUT_ROWS = 10_000
@@ -92,14 +94,14 @@ class ContentTable:
 
 def grace_groups(entries: Iterable[Entry], memory: int = MEMORY_BYTES, level: int = 0) -> Iterator[list[Entry]]:
     """The entries in groups of equal content. What outgrows ``memory`` bytes
-    of distinct content is partitioned to spill files and grouped from there."""
+    is partitioned to spill files and grouped from there."""
     table, groups, entries = ContentTable(), [], iter(entries)
-    for entry in entries:
+    for count, entry in enumerate(entries, 1):
         number = table.number(entry.hash, entry.content)
         if number == len(groups):
             groups.append([])
         groups[number].append(entry._replace(content=table.contents[number]))
-        if table.size > memory and len(groups) > 1 and level * LEVEL_BITS < 64:
+        if table.size + count * ENTRY_BYTES > memory and len(groups) > 1 and level * LEVEL_BITS < 64:
             break
     else:
         yield from groups
@@ -158,7 +160,7 @@ def _representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 first = found[number]
                 first[3], first[4] = max(first[3], _rank(doc_id, row)), first[4] + 1
                 yield row, first[1], row, doc_id, None, None, None, None
-            if table.size > MEMORY_BYTES:
+            if table.size + len(found) * ENTRY_BYTES > MEMORY_BYTES:
                 yield from flush(table, found)
                 table, found = ContentTable(), []
         yield from flush(table, found)

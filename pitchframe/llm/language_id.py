@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pitchframe.llm.words import text_slices
 
 # Symbols of sample text per language, the documents it is taken from, and the
-# excerpts from each and their characters, at most.
+# excerpts from each and their characters, at most. With the line end after it an
+# excerpt takes up 100 symbols, so the sample has two of every document.
 SAMPLE_SYMBOLS = 20_000
 SAMPLE_DOCUMENTS = 100
 EXCERPTS = 10
-EXCERPT = 100
+EXCERPT = 99
 # Tables with more entries than this keep only the transitions that exist.
 TABLE_ENTRIES = 1 << 23
 # A phrase does not cross a window's edge, so windows can be parsed in parallel.

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # Text that is worked on at once; temporary arrays take about 50 times as much.
 SLICE_BYTES = 1 << 20
@@ -21,6 +22,9 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Tr
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
+# A polynomial modulo 2**64 has known collisions among spans of 1,024 values and
+# more, whatever its base. From this length on spans are hashed one by one.
+LONG_SPAN = 512
 # Any odd base works: it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -96,12 +100,15 @@ def _table(name: str, base: int, size: int) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each ``values[start:end]``: equal spans, equal hashes.
-    A polynomial modulo 2**64 over running sums, so a span's cost does not
-    depend on its length."""
+    A polynomial modulo 2**64 over running sums, so a short span's cost does not
+    depend on its length; long spans are hashed by XXH64."""
     size = len(values)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _table("up", _BASE, size), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _table("down", pow(_BASE, -1, 1 << 64), size + 1)[starts])
+    hashes = mix((sums[ends] - sums[starts]) * _table("down", pow(_BASE, -1, 1 << 64), size + 1)[starts])
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(values[starts[i]:ends[i]].tobytes())
+    return hashes
 
 
 def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from pitchframe.llm import decontamination
@@ -60,3 +62,26 @@ def test_random_texts(spark, block_bytes):
 
 def test_empty_benchmark(spark):
     compare(spark, ["a b c", None], [])
+
+
+def test_repetitive_text_stays_within_memory():
+    """Made-up text of one word, against an item of the same word: every window of
+    one matches every window of the other."""
+    index = decontamination.BenchmarkIndex(["1"], ["0 " * 200])
+    tracemalloc.start()
+    found, _ = index.occurrences(pa.array(["0 " * 20_000, "1 0"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [x.tolist() for x in found] == [[0], [20_000], [0]]
+    assert peak < 400 << 20
+
+
+def colliding_words():
+    """Two words of 2,048 letters whose polynomial hashes modulo 2 ** 64 agree."""
+    letters = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    return letters, letters.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_words_are_told_apart(spark):
+    one, other = colliding_words()
+    compare(spark, [one, other, f"x {other} y"], [(1, one)])

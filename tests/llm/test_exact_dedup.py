@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 from pitchframe.llm import exact_dedup
 
@@ -36,12 +37,12 @@ def test_odd_rows(spark):
 def test_large_group_and_spilled_buckets(spark):
     pick = random.Random(1)
     rows = [(i, "same" if i % 3 == 0 else f"text {pick.randrange(400)}") for i in range(3000)]
-    check(spark, rows, memory=300)
+    check(spark, rows, memory=60_000)
 
 
 def test_spill_keeps_every_entry():
     entries = [exact_dedup.Entry(h << 60 | h, i, i, (True, i, i), 1, b"%d" % h) for i in range(50) for h in range(16)]
-    groups = list(exact_dedup.grace_groups(entries, memory=3))
+    groups = list(exact_dedup.grace_groups(entries, memory=2000))
     assert sorted(len(g) for g in groups) == [50] * 16
     assert all(len({e.content for e in g}) == 1 for g in groups)
 
@@ -61,3 +62,14 @@ def test_drop_copies_keeps_the_columns(spark):
 
 def test_empty_table(spark):
     assert exact_dedup.find_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_texts_stay_within_memory():
+    """Many made-up texts of a few letters cost more than their letters."""
+    memory = 8 << 20
+    entries = (exact_dedup.Entry(hash(str(i)) & (1 << 64) - 1, i, i, (True, i, i), 1, b"%d" % i) for i in range(100_000))
+    tracemalloc.start()
+    count = sum(len(group) for group in exact_dedup.grace_groups(entries, memory))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 100_000 and peak < 1.5 * memory

@@ -56,3 +56,13 @@ def test_a_full_table_restarts(spec):
 
 def test_empty_table(docs, spec):
     assert word_encoding.round_trip_digests(docs.limit(0), spec).count() == 0
+
+
+def test_long_words_are_told_apart(spark, spec):
+    """Two made-up words whose polynomial hashes modulo 2 ** 64 agree."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [one, one.translate(str.maketrans("ab", "ba"))]
+    tokenizer = word_encoding.load_tokenizer(spec)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.ids for r in word_encoding.encode(docs, spec).collect()}
+    assert [found[0], found[1]] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
