@@ -6,14 +6,17 @@ sample of keys, in which a row's chance grows with its size, gives the quantiles
 at which the order is cut into ranges of about equal bytes. A range that still
 holds too much, because very many rows share a key, is subdivided by row number.
 
-Ranges are measured exactly, and shards are cut where the running sum of sizes
-says. Only sizes and keys are moved, never texts, and no task holds more than
-one range.
+Copies of a text share a shard unless they exceed it. Groups that take up a good
+part of a shard are placed first, the largest ones before the others, each on the
+emptiest shard. Ranges are measured exactly, and the rest of the order is cut where
+the running sum of sizes has filled each shard up. Only sizes and keys are moved,
+never texts, and no task holds more than one range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,47 @@ SHARD_RANGES = 8
 RANGE_BYTES = 1 << 30
 # Sampled keys per range.
 RANGE_SAMPLE = 32
-# Copies stay together if all of them take up no more than this part of a shard.
+# Groups of copies that take up more than this part of a shard are placed first.
+# There are no more than SHARDS / GROUP_SHARE of them.
 GROUP_SHARE = 0.01
 
 Splitters = list[tuple[int, int]]
 
 
+class Groups(NamedTuple):
+    """Large groups in the order of their keys: each one's shard, its first slot
+    there, and its first place in the order of all rows. ``bytes_before`` and
+    ``rows_before`` sum up the groups before each place in the list. The rest of the
+    order ends in shard i where its running size reaches ``bounds[i]``; ``taken``
+    has the slots that groups take up in every shard."""
+    keys: np.ndarray
+    shards: np.ndarray
+    slots: np.ndarray
+    first: np.ndarray
+    bytes_before: np.ndarray
+    rows_before: np.ndarray
+    bounds: np.ndarray
+    taken: np.ndarray
+
+
+def place_groups(groups: list[tuple[int, int, int, int]], total: int, shards: int) -> Groups:
+    """Place ``groups`` (key, bytes, rows, first place), each of which fits a shard."""
+    keys, sizes, counts, first = np.array(sorted(groups), np.int64).reshape(-1, 4).T
+    homes, slots = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    filled, taken = np.zeros(shards), np.zeros(shards, np.int64)
+    for i in np.argsort(-sizes, kind="stable"):
+        home = int(np.argmin(filled))
+        homes[i], slots[i] = home, taken[home]
+        filled[home] += sizes[i]
+        taken[home] += counts[i]
+    # The level to which the rest fills all shards that are not above it already.
+    low = np.sort(filled)
+    levels = (total - sizes.sum() + np.cumsum(low)) / np.arange(1, shards + 1)
+    level = levels[np.flatnonzero(levels >= low)[-1]]
+    return Groups(keys, homes, slots, first, np.concatenate([[0], np.cumsum(sizes)]),
+                  np.concatenate([[0], np.cumsum(counts)]), np.cumsum(np.maximum(0, level - filled)), taken)
+
+
 def _sampled(rows: DataFrame, total: int, count: int) -> Splitters:
     """About ``count`` (key, row) pairs, each drawn with a chance that is
     proportional to its size."""
@@ -71,7 +109,7 @@ def _measured(rows: DataFrame, total: int, shards: int) -> tuple[DataFrame, list
     splitters = sorted({(key, lowest) for key, _ in _sampled(rows, total, wanted * RANGE_SAMPLE)[::RANGE_SAMPLE]})
     while True:
         placed = _range_numbers(rows, splitters)
-        ranges = sorted(placed.groupBy("range").agg(F.sum("size"), F.count(F.lit(1)), F.count_distinct("row")).collect())
+        ranges = sorted(placed.groupBy("range").agg(F.sum("size"), F.count(F.lit(1))).collect())
         overfull = {r[0]: r[1] for r in ranges if r[1] > 4 * limit and r[2] > 1}
         size = sum(overfull.values())
         inside = placed.where(F.col("range").isin([*overfull]))
@@ -95,17 +133,45 @@ def place_rows(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
         list(zip([r[0] for r in ranges], (np.cumsum(sizes) - sizes).tolist(), (np.cumsum(counts) - counts).tolist())),
         "range long, bytes_before long, rows_before long")
     inside, group = Window.partitionBy("range").orderBy("key", "row"), Window.partitionBy("range", "key")
-    running = (placed.join(F.broadcast(before), "range")
-               .withColumn("begin", F.col("bytes_before") + F.sum("size").over(inside) - F.col("size"))
-               .withColumn("rank", F.col("rows_before") + F.row_number().over(inside) - 1)
-               .withColumn("together", F.sum("size").over(group) <= int(GROUP_SHARE * total / shards))
-               .withColumn("begin", F.when(F.col("together"), F.min("begin").over(group)).otherwise(F.col("begin"))))
-    # Decimal, as bytes times shards can pass 64 bits.
-    shard = F.floor(F.col("begin").cast("decimal(28,0)") * shards / total).cast("int")
-    cut = materialize(running.select(*rows.columns, "rank", shard.alias("shard")))
-    first = cut.groupBy("shard").agg(F.min("rank").alias("first"))
-    slot = (F.col("rank") - F.col("first")).alias("slot")
-    return cut.join(F.broadcast(first), "shard").select(*rows.columns, "shard", slot)
+    ordered = materialize(placed.join(F.broadcast(before), "range")
+                          .withColumn("begin", F.col("bytes_before") + F.sum("size").over(inside) - F.col("size"))
+                          .withColumn("rank", F.col("rows_before") + F.row_number().over(inside) - 1)
+                          .withColumn("group_begin", F.min("begin").over(group))
+                          .select(*rows.columns, "begin", "rank", "group_begin"))
+    share = total / shards
+    groups = (ordered.groupBy("key").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)), F.min("rank"))
+              .where((F.col("bytes") > GROUP_SHARE * share) & (F.col("bytes") <= share)).collect())
+    large = place_groups([tuple(g) for g in groups], total, shards)
+    cut = materialize(_cut(ordered, large, share).select(*rows.columns, "shard", "slot", "grouped"))
+    first = cut.where(~F.col("grouped")).groupBy("shard").agg(F.min("slot").alias("first"))
+    taken = spark.createDataFrame([*enumerate(large.taken.tolist())], "shard int, taken long").join(first, "shard", "left")
+    slot = F.when(F.col("grouped"), F.col("slot")).otherwise(F.col("slot") - F.col("first") + F.col("taken"))
+    return cut.join(F.broadcast(taken), "shard").select(*rows.columns, "shard", slot.alias("slot"))
+
+
+def _cut(ordered: DataFrame, large: Groups, share: float) -> DataFrame:
+    """The shard of every row. ``slot`` is final for rows of large groups, else the
+    row's place among all other rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, begin, rank, group_begin = (batch.column(c).to_numpy() for c in ("key", "begin", "rank", "group_begin"))
+            at = np.searchsorted(large.keys, key)
+            grouped = np.zeros(len(key), bool)
+            if len(large.keys):
+                grouped = large.keys[np.minimum(at, len(large.keys) - 1)] == key
+            own = np.where(grouped, at, 0)
+            # Copies go where the first of them does, unless they exceed a shard.
+            begin = np.where(begin - group_begin < share * GROUP_SHARE, group_begin, begin) - large.bytes_before[at]
+            shard = np.minimum(np.searchsorted(large.bounds, begin, "right"), len(large.bounds) - 1)
+            slot = rank - large.rows_before[at]
+            if len(large.keys):
+                shard = np.where(grouped, large.shards[own], shard)
+                slot = np.where(grouped, large.slots[own] + rank - large.first[own], slot)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard, pa.int32()), pa.array(slot), pa.array(grouped)],
+                                             [*batch.schema.names, "shard", "slot", "grouped"])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in ordered.dtypes)
+    return ordered.mapInArrow(run, f"{schema}, shard int, slot long, grouped boolean")
 
 
 def _sized(docs: DataFrame, key: Column | None) -> DataFrame:
@@ -121,7 +187,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, key: Column | None = No
     nearly equal bytes.
 
     A null text has no bytes beyond the row's own. Repeated rows are placed each
-    by itself. Copies of a text share a shard unless they fill a good part of it.
+    by itself. Copies of a text share a shard unless they exceed it.
     ``key`` is a long column without nulls that replaces the text's hash.
     """
     return place_rows(_sized(docs, key), shards).select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -53,3 +53,35 @@ def test_written_shards_hold_every_row(spark, tmp_path, count):
     back = spark.read.parquet(f"{tmp_path}/shards")
     assert back.select("__shard").distinct().count() == 3
     assert sorted(back.drop("__shard").collect()) == sorted(docs.collect())
+
+
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    """Made-up copies: one group exceeds a shard, some fill most of one, many are small."""
+    sizes = [900, 250, 240, 200, 60, 55, 50, 40, *[7] * 60, *[1] * 800]
+    pick = random.Random(3)
+    rows = [text for i, n in enumerate(sizes) for text in [f"text {i:05}"] * n]
+    pick.shuffle(rows)
+    found = check(spark, [*enumerate(rows)], 10, 300)
+    homes = {}
+    for r in found:
+        homes.setdefault(rows[r.doc_id], set()).add(r.shard)
+    assert [i for i in range(len(sizes)) if len(homes[f"text {i:05}"]) > 1] == [0]
+
+
+@pytest.mark.parametrize("shards", [1, 3, 40])
+def test_placed_groups_leave_even_room(shards):
+    """Placement against a plain version: the largest group first, each on the emptiest shard."""
+    pick = random.Random(shards)
+    total = 1_000_000
+    groups = [(key, pick.randrange(1, total // shards // 3 + 2), pick.randrange(1, 9), 0) for key in range(2 * shards)]
+    placed = sharding.place_groups(groups, total, shards)
+    filled, taken = [0] * shards, [0] * shards
+    for key, size, count, _ in sorted(groups, key=lambda g: (-g[1], g[0])):
+        home = filled.index(min(filled))
+        assert (placed.shards[key], placed.slots[key]) == (home, taken[home])
+        filled[home] += size
+        taken[home] += count
+    room = [b - a for a, b in zip([0, *placed.bounds], placed.bounds)]
+    assert sum(room) == pytest.approx(total - sum(filled))
+    level = max(filled[i] + room[i] for i in range(shards) if room[i] > 0)
+    assert all(filled[i] + room[i] == pytest.approx(max(level, filled[i])) for i in range(shards))
