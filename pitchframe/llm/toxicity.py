@@ -38,6 +38,8 @@ PAIR_TASKS = 48
 FACTORS = 4
 STEPS = 300
 THRESHOLD = 0.3
+# Share of toxic documents to assume before seeing a label.
+RARE = 0.1
 
 
 class Machine(NamedTuple):
@@ -81,12 +83,13 @@ def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_machine(index: np.ndarray, text: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = STEPS,
-                rate: float = 0.05, penalty: float = 1e-5) -> Machine:
+                rate: float = 0.05, penalty: float = 1e-6) -> Machine:
     """Logistic factorization machine over the terms that ``index`` knows, by
     gradient steps with per-weight rates. Without such terms it returns the
     smoothed base rate."""
     count, row = len(labels), index[terms]
-    share = (labels.sum() + 1) / (count + 2)
+    # Without any label a document counts as harmless.
+    share = (labels.sum() + RARE) / (count + 1)
     values = np.zeros((int(index.max()) + 1, 1 + FACTORS))
     values[:-1, 1:] = np.random.default_rng(7).normal(0, 0.05, (len(values) - 1, FACTORS))
     bias, mean, spread = np.log(share / (1 - share)), np.zeros_like(values), np.zeros_like(values)

@@ -1,10 +1,14 @@
 """Quality rules: statistics against plain Python, and held-out accuracy on
 made-up good and bad texts."""
 
+import math
 import random
+import re
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from pitchframe.llm import quality
 
@@ -56,3 +60,31 @@ def test_samples_that_teach_nothing(spark, rows):
     rules = quality.fit(spark.createDataFrame(rows, "text string, label int"))
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     assert 0 < quality.score(docs, rules).first().score < 1
+
+
+def test_compiled_rules_equal_a_plain_check(spark, rules):
+    """Every text's score from its statistics, rule by rule, in plain Python."""
+    rows = [(i, text) for i, text, _ in made_up(60, 3)] + [(60, None), (61, "| |")]
+    table = [dict(zip(quality.STATISTICS, row)) for row in quality.text_statistics(pa.array([t for _, t in rows])).tolist()]
+    for r in quality.score(spark.createDataFrame(rows, "doc_id long, text string"), rules).collect():
+        margin = rules.bias + sum(weight for rule, weight in rules.weights.items() if all(
+            (table[r.doc_id][c.statistic] > c.threshold) == c.above for c in rule))
+        assert r.score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_paths_are_those_of_the_trees(spark):
+    """The rules of a small forest against the text that Spark prints of its trees."""
+    rows = quality.with_statistics(spark.createDataFrame(made_up(200, 4), "doc_id long, text string, label int"), "label")
+    assembled = VectorAssembler(inputCols=quality.STATISTICS, outputCol="statistics").transform(rows)
+    forest = RandomForestClassifier(featuresCol="statistics", labelCol="label", numTrees=3, maxDepth=2, seed=1).fit(assembled)
+    printed, path = set(), []
+    for line in forest.toDebugString.splitlines():
+        found = re.match(r"( *)(If|Else) \(feature (\d+) (<=|>) (.*)\)", line)
+        if found:
+            depth = len(found[1])
+            path = [p for p in path if p[0] < depth] + [(depth, quality.Condition(
+                quality.STATISTICS[int(found[3])], found[4] == ">", float(found[5])))]
+            printed.add(frozenset(c for _, c in path))
+        elif "Tree" in line:
+            path = []
+    assert printed and set(quality.tree_paths(forest)) == printed

@@ -1,7 +1,10 @@
 """The toxicity machine learns pairs, and scores odd rows. All texts are made up."""
 
+import itertools
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +79,52 @@ def test_sample_is_bounded_and_leaves_out_held_out_rows(spark):
     everything = samples.labelled_sample(docs, labels, "toxic", ~held_out, 1000)
     assert everything.count() == labels.where(~held_out & F.col("toxic").isNotNull()).count()
     assert samples.labelled_sample(docs, labels, "toxic", ~held_out, 50).count() == 50
+
+
+def test_sample_is_bounded_by_text(spark):
+    """Repeated rows count once; long texts and what exceeds the bytes are left out."""
+    docs = spark.createDataFrame([(i, "x" * (9000 if i % 10 == 0 else 100)) for i in range(100)] * 2, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, toxic int")
+    rows = samples.labelled_sample(docs, labels, "toxic", F.lit(True), 1000, text_bytes=5000, longest=1000).collect()
+    assert [len(r.text) for r in rows] == [100] * 50
+
+
+def test_scores_equal_the_sum_over_pairs():
+    """Every term's weight, every pair's product of factors, added up one by one."""
+    random = np.random.default_rng(4)
+    index = np.full(1 << toxicity.HASH_BITS, 6, np.int32)
+    index[[10, 20, 30, 40, 50, 60]] = range(6)
+    machine = toxicity.Machine(index, -0.5, np.append(random.normal(size=6), 0),
+                               np.vstack([random.normal(size=(6, toxicity.FACTORS)), np.zeros(toxicity.FACTORS)]))
+    texts = [[10, 20, 99], [], [30, 30, 60, 40, 10], [99]]
+    found = machine.scores(np.repeat(np.arange(4), [len(t) for t in texts]), np.array(sum(texts, []), np.int64), 4)
+    for score, terms in zip(found, texts):
+        rows = sorted({index[t] for t in terms} - {6})
+        margin = machine.bias + sum(machine.weights[r] for r in rows) + sum(
+            machine.factors[a] @ machine.factors[b] for a, b in itertools.combinations(rows, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_pair_search_equals_all_pairs():
+    """Made-up documents; each part of the search against a loop over all pairs."""
+    pick = random.Random(6)
+    docs = [sorted(pick.sample(range(12), pick.randrange(2, 7))) for _ in range(400)]
+    labels = np.array([float(3 in d and 7 in d or pick.random() < 0.1) for d in docs])
+    order = sorted(range(12), key=lambda t: sum(t in d for d in docs))
+    docs = [sorted(order.index(t) for t in d) for d in docs]
+    sample = toxicity.Sample(np.cumsum([0, *map(len, docs)]), np.array(sum(docs, [])), labels)
+    found = np.max([toxicity.pair_deviations(sample, part, 5) for part in range(5)], axis=0)
+    base = (labels.sum() + 1) / (len(docs) + 2)
+    most = [0.0] * 12
+    for a, b in itertools.combinations(range(12), 2):
+        both = [label for d, label in zip(docs, labels) if a in d and b in d]
+        odds = (1 - base) / base
+        for t in (a, b):
+            own = [label for d, label in zip(docs, labels) if t in d]
+            share = (sum(own) + base) / (len(own) + 1)
+            odds *= share / (1 - share)
+        share = odds / (1 + odds)
+        if len(both) >= toxicity.PAIR_DEVIATIONS:
+            deviations = abs(sum(both) - share * len(both)) / math.sqrt(share * (1 - share) * len(both) + 1)
+            most[a], most[b] = max(most[a], deviations), max(most[b], deviations)
+    assert found == pytest.approx(most)
