@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchframe.llm import (collocations, decontamination, exact_dedup, language_id, mixing, quality, samples, sharding, simhash,
                             substring_dedup, token_files, toxicity, word_encoding)
 from pitchframe.llm.rows import numbered
-from pitchframe.session import fresh_work_path
+from pitchframe.session import scratch_path
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as compressed token ids and report what the files hold."""
-    path = fresh_work_path(spark, "tokens")
+    path = scratch_path(spark, "tokens")
     token_files.write_tokens(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), path)
     return token_files.token_checksums(spark, path)
 

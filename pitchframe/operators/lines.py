@@ -148,6 +148,20 @@ def listed_name(pitcher: F.Column) -> tuple[F.Column, F.Column]:
     return F.nullif(name, F.lit("")), F.regexp_extract(pitcher, pattern, 2)
 
 
+def team_starts(current: DataFrame) -> DataFrame:
+    """Every game of every team: ``game_pk, game_date, Team, side`` and its starter
+    as ``pitcher``, ``_surname`` (upper case, no white space) and ``_throws``, as the
+    game's first pitch has them; null without a first inning."""
+    first = (current.where((F.col("inning") == 1) & fielding_side().isNotNull())
+             .groupBy("game_pk", fielding_side().alias("side"))
+             .agg(F.min_by(F.struct("player_name", "p_throws", "pitcher"), F.struct("at_bat_number", "pitch_number"))
+                  .alias("p")))
+    return team_opponents(current).join(first, ["game_pk", "side"], "left").select(
+        "game_pk", "game_date", F.col("team").alias("Team"), "side", "p.pitcher",
+        F.upper(F.regexp_replace(F.substring_index("p.player_name", ",", 1), r"[\s\p{Z}]+", "")).alias("_surname"),
+        F.col("p.p_throws").alias("_throws"))
+
+
 def line_game_keys(lines: DataFrame, current: DataFrame) -> DataFrame:
     """The game of every betting-line row: the only one of its team on its day,
     or of several the only one that the listed starter fits."""
@@ -155,13 +169,7 @@ def line_game_keys(lines: DataFrame, current: DataFrame) -> DataFrame:
     rows = lines.dropDuplicates(["season", "Date", "Rot"]).select(
         "season", line_date().alias("game_date"), "Rot", "VH", clean_team().alias("Team"), name.alias("_name"),
         hand.alias("_hand"))
-    first = (current.where((F.col("inning") == 1) & fielding_side().isNotNull())
-             .groupBy("game_pk", fielding_side().alias("side"))
-             .agg(F.min_by(F.struct("player_name", "p_throws"), F.struct("at_bat_number", "pitch_number")).alias("p")))
-    sides = team_opponents(current).join(first, ["game_pk", "side"], "left").select(
-        "game_pk", "game_date", F.col("team").alias("Team"), F.when(F.col("side") == "home", "H").otherwise("V").alias("VH"),
-        F.upper(F.regexp_replace(F.substring_index("p.player_name", ",", 1), r"[\s\p{Z}]+", "")).alias("_surname"),
-        F.col("p.p_throws").alias("_throws"))
+    sides = team_starts(current).withColumn("VH", F.when(F.col("side") == "home", "H").otherwise("V")).drop("side", "pitcher")
     fits = F.startswith("_surname", "_name") & (F.col("_hand") == F.col("_throws"))
     found = (rows.join(sides, ["game_date", "Team", "VH"], "left").withColumn("_fits", fits)
              .groupBy("season", "game_date", "Rot", "VH", "Team")

@@ -185,14 +185,19 @@ def game_features(target_pitches: DataFrame, history: DataFrame | None = None,
 def _features(target_pitches: DataFrame, history: DataFrame, form: DataFrame, window_days: int = WINDOW_DAYS,
               slots: int = SLOTS) -> DataFrame:
     """The feature rows, given the lineups' form."""
-    starters = (pitcher_trailing_xba(target_pitches, history, window_days)
-                .select("game_pk",
-                        F.when(F.col("side") == "home", F.lit("homeP_xBA_4weeks"))
-                        .otherwise(F.lit("awayP_xBA_4weeks")).alias("feature"),
-                        F.col("xba_28d").alias("value")))
+    return features_of(game_headers(target_pitches), pitcher_trailing_xba(target_pitches, history, window_days), form, slots)
+
+
+def features_of(games: DataFrame, starters: DataFrame, form: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """One wide row per game of ``games``, from its starters' form (``game_pk, side,
+    xba_28d``) and its batters' (as :func:`batter_trailing_form` gives it)."""
+    starters = starters.select("game_pk",
+                               F.when(F.col("side") == "home", F.lit("homeP_xBA_4weeks"))
+                               .otherwise(F.lit("awayP_xBA_4weeks")).alias("feature"),
+                               F.col("xba_28d").alias("value"))
     slotted = (lineup_slot_ranks(form).where(F.col("rank") <= slots)
                .select("game_pk", F.col("slot").alias("feature"), F.col("xba_28d").alias("value")))
-    return pivot_lineup_slots(game_headers(target_pitches), starters.unionByName(slotted), slots)
+    return pivot_lineup_slots(games, starters.unionByName(slotted), slots)
 
 
 def game_features_per_game(current: DataFrame) -> DataFrame:

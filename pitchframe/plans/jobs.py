@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, batting_team
-from pitchframe.operators import (batting, games, lines, matchups, players, scans, seasons,
-                                  sketches, totals, trailing, validation)
+from pitchframe.operators import (batting, games, lines, matchups, players, pregame, scans,
+                                  seasons, sketches, totals, trailing, training, validation)
 from pitchframe.operators.versions import current_pitches
 from pitchframe.operators.versions import drop_deprecated_columns as without_deprecated
 from pitchframe.plans import stored
-from pitchframe.session import fresh_work_path, materialize
+from pitchframe.session import materialize, scratch_path
 from pitchframe.streaming import live
 from pitchframe.sources.tables import read_pitches, read_table, table_path
 
@@ -356,6 +356,19 @@ def feature_relevance(spark, tables_dir):
     return totals.feature_relevance(trailing.game_features(_feature_input(spark, tables_dir)), totals_vs_line)
 
 
+def training_set(spark, tables_dir):
+    columns = [*FEATURE_INPUT, "post_home_score", "post_away_score"]
+    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
+    games = training.training_set(trailing.game_features(current), current, _lines(spark, tables_dir))
+    return stored.write_training_set(spark, games, _store(spark, "training"))
+
+
+def pregame_features(spark, tables_dir):
+    columns = [*FEATURE_INPUT, "player_name", "p_throws"]
+    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
+    return pregame.pregame_features(current, _lines(spark, tables_dir))
+
+
 # --- sketches ----------------------------------------------------------------
 
 def approx_batters_faced(spark, tables_dir):
@@ -367,11 +380,12 @@ def pfx_z_quantiles(spark, tables_dir):
 
 
 # --- stored tables -------------------------------------------------------------
-# Each of these writes below a new folder under the shared checkpoint folder
-# and returns the stored table read back.
+# Each of these writes below a new folder under the shared checkpoint folder,
+# which goes when the process ends, and returns the stored table read back.
+# Production flows call pitchframe.plans.stored with a store folder of their own.
 
 def _store(spark, job):
-    return fresh_work_path(spark, f"store-{job}")
+    return scratch_path(spark, f"store-{job}")
 
 
 def land_pitches(spark, tables_dir):

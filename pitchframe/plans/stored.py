@@ -15,6 +15,7 @@ Layout below ``store``::
     game_features/game_date=...     one pre-game feature row per game
     player_register/                one row per MLB ID
     batter_daily/game_date=...      batter-day lines with teams
+    training_set/season=...         one training row per game
     betting_lines/season=...        typed odds of all seasons
     _checkpoints/, _staging/, _runs/    progress of the jobs
 """
@@ -33,8 +34,10 @@ from pitchframe.operators import batting, lines, players, trailing, validation
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.trailing import FEATURE_COLUMNS
 from pitchframe.operators.versions import current_pitches
+from pitchframe.session import discard, materialize
 from pitchframe.sources.storage import (DAY, append_keyed, days_of, exists, mark, merge_days,
-                                        overwrite_partitions, read_stored, remove_own, scan_stored_table)
+                                        overwrite_partitions, read_report, read_stored, remove_own,
+                                        scan_stored_table)
 from pitchframe.sources.tables import PITCH_COLUMNS, PITCH_SCHEMA, REGISTER_SCHEMA, typed_pitch_columns
 from pitchframe.streaming.feed import finish, follow, merge_versions, pitch_stream, report_keeper, version_staging
 
@@ -110,7 +113,7 @@ def refresh_batter_daily(spark: SparkSession, source: str, store: str, register:
     keeper = report_keeper(store, "batter_daily", lambda current: batting.batter_daily_table(current, register, stints))
     _take(spark, source, store, "refresh_batter_daily", keeper)
     empty = spark.createDataFrame([], f"game_date date, batter bigint, at_bats bigint, {XBA} double, teamID string")
-    stored = read_stored(spark, f"{store}/batter_daily")
+    stored = read_report(spark, f"{store}/batter_daily")
     return empty if stored is None else stored.select(*empty.columns)
 
 
@@ -160,9 +163,11 @@ def append_game_features(spark: SparkSession, pitches: DataFrame, store: str, fi
         if exists(spark, f"{run}/{start}_{end}"):
             continue
         lo = start - dt.timedelta(days=trailing.WINDOW_DAYS)
-        window = current_pitches(pitches.where(F.col(DAY).between(F.lit(lo), F.lit(end))))
+        # Read in several branches, so versions are chosen once.
+        window = materialize(current_pitches(pitches.where(F.col(DAY).between(F.lit(lo), F.lit(end)))))
         targets = window.where(F.col(DAY).between(F.lit(start), F.lit(end)))
         overwrite_partitions(trailing.game_features(targets, window).select(*columns), target)
+        discard(window)
         mark(spark, f"{run}/{start}_{end}")
     mark(spark, f"{run}/finished")
     stored = read_stored(spark, target)
@@ -193,6 +198,16 @@ def load_player_register(spark: SparkSession, register: DataFrame, store: str) -
     return stored.select(*REGISTER_STORED.fieldNames())
 
 
+# --- training set -------------------------------------------------------------------
+
+def write_training_set(spark: SparkSession, games: DataFrame, store: str) -> DataFrame:
+    """Write the training set, one partition per season, as the table that the
+    over/under models are trained on; a rerun replaces the seasons it has."""
+    overwrite_partitions(games, f"{store}/training_set", "season")
+    stored = read_stored(spark, f"{store}/training_set")
+    return (games if stored is None else stored).select(*games.columns)
+
+
 # --- odds ----------------------------------------------------------------------------
 
 def ingest_odds(spark: SparkSession, raw_lines: DataFrame, store: str) -> DataFrame:

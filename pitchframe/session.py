@@ -100,10 +100,19 @@ def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
-# Folders of the frames that this process has materialized.
+# Folders that this process has made for itself and removes when it ends.
 _frames: dict[str, SparkSession] = {}
 
 
+def scratch_path(spark: SparkSession, prefix: str) -> str:
+    """A new, unused path below the shared folder, removed when the process ends."""
+    path = fresh_work_path(spark, prefix)
+    if not _frames:
+        atexit.register(_discard_all)
+    _frames[path] = spark
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and
     return a frame reading it back.
@@ -114,10 +123,7 @@ def materialize(df: DataFrame) -> DataFrame:
     process ends, or with :func:`discard` as soon as nothing reads them.
     """
     spark = df.sparkSession
-    path = fresh_work_path(spark, "frame")
-    if not _frames:
-        atexit.register(_discard_all)
-    _frames[path] = spark
+    path = scratch_path(spark, "frame")
     df.write.parquet(path)
     frame = spark.read.schema(df.schema).parquet(path)
     frame.stored_at = path

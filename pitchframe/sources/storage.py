@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchframe.session import discard, materialize
+
 DAY = "game_date"
 FINISHED = "_SUCCESS"
 
@@ -116,22 +118,46 @@ def merge_days(incoming: DataFrame, target: str, staging: str, combine: Callable
     """Fold ``incoming`` into the day-partitioned ``target`` and return the days
     whose contents changed.
 
-    ``changed`` picks the incoming rows that the stored rows of their days lack.
-    The days of these are read, united with them and passed to ``combine`` (for
-    example: keep the latest version of each key). The result is staged and then
-    replaces those days. ``staging`` names this batch alone. Repeating a batch
-    after a stop at any point gives the same table and the same days.
+    ``changed`` picks the incoming rows that the stored rows of their days lack;
+    they are computed once. Their days are read, united with them and passed to
+    ``combine`` (for example: keep the latest version of each key). The result is
+    staged and then replaces those days. The batch that creates the table writes it
+    directly. ``staging`` names this batch alone. Repeating a batch after a stop at
+    any point gives the same table and the same days.
     """
-    spark, columns = incoming.sparkSession, incoming.columns
+    spark, columns, creates = incoming.sparkSession, incoming.columns, f"{staging}/_creates"
+    stored = None if exists(spark, creates) else read_stored(spark, target)
+    if stored is None:
+        if not exists(spark, creates):
+            _own.add(staging)
+            mark(spark, creates)
+        write_partitioned(combine(incoming).select(*columns), target)
+        created = read_stored(spark, target)
+        return [] if created is None else days_of(created)
     if not exists(spark, f"{staging}/{FINISHED}"):
-        stored, rows = read_stored(spark, target), incoming
-        if stored is not None:
-            rows = changed(incoming, stored.where(F.col(DAY).isin(days_of(incoming))).select(*columns))
-            rows = stored.where(F.col(DAY).isin(days_of(rows))).select(*columns).unionByName(rows)
-        _own.add(staging)
-        write_partitioned(combine(rows).select(*columns), staging)
+        rows = materialize(changed(incoming, stored.where(F.col(DAY).isin(days_of(incoming))).select(*columns)))
+        days = days_of(rows)
+        if days:
+            _own.add(staging)
+            write_partitioned(combine(stored.where(F.col(DAY).isin(days)).select(*columns).unionByName(rows)).select(*columns),
+                              staging)
+        discard(rows)
+        if not days:
+            return []
     staged = read_stored(spark, staging)
-    if staged is None:
-        return []
     overwrite_partitions(staged.select(*columns), target)
     return days_of(staged)
+
+
+def keep_days(report: DataFrame, days: list, path: str) -> None:
+    """Replace ``days`` of the stored report at ``path``, which has no rows on
+    other days. Each day also gets a row without values, so that a day whose rows
+    have all gone is replaced too. :func:`read_report` leaves these rows out."""
+    marks = report.sparkSession.createDataFrame([(day,) for day in days], f"{DAY} date")
+    overwrite_partitions(report.unionByName(marks, allowMissingColumns=True), path)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame | None:
+    """A report stored by :func:`keep_days`, or None when it does not exist yet."""
+    stored = read_stored(spark, path)
+    return None if stored is None else stored.dropna("all", subset=[c for c in stored.columns if c != DAY])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.operators.versions import current_pitches
-from pitchframe.sources.storage import DAY, merge_days, overwrite_partitions, remove_own
+from pitchframe.sources.storage import DAY, keep_days, merge_days, remove_own
 from pitchframe.sources.tables import PITCH_KEY, PITCH_SCHEMA, typed_pitch_columns
 
 # A backlog is taken in batches of about this size.
@@ -73,12 +73,13 @@ def merge_versions(batch: DataFrame, number: int, store: str) -> list:
 
 def report_keeper(store: str, name: str, report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A batch function that keeps ``{store}/{name}`` equal to ``report`` over the
-    current version of every pitch. The report's rows depend on one day each."""
+    current version of every pitch. The report's rows depend on one day each; those
+    of a day that no longer has any go."""
     def take(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         days = merge_versions(batch, number, store)
         if days:
             current = spark.read.parquet(f"{store}/current_pitches").where(F.col(DAY).isin(days))
-            overwrite_partitions(report(current.select(*batch.columns)), f"{store}/{name}")
+            keep_days(report(current.select(*batch.columns)), days, f"{store}/{name}")
             remove_own(spark, version_staging(store, number))
     return take

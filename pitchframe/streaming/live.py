@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.columns import STRIKEOUT_EVENTS, XBA, count_if
 from pitchframe.operators.batting import BATTER_DAILY_LINE_SQL, batter_daily_line
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
-from pitchframe.sources.storage import DAY, read_stored
+from pitchframe.sources.storage import DAY, read_report
 from pitchframe.sources.tables import PITCH_KEY
 from pitchframe.streaming.feed import finish, follow, pitch_stream, report_keeper
 
@@ -66,7 +66,7 @@ def start_view(spark: SparkSession, view: str, source: str, store: str, processi
 def read_view(spark: SparkSession, view: str, store: str) -> DataFrame:
     """The current table of a live view; empty before the first pitch."""
     empty = spark.createDataFrame([], VIEWS[view].schema)
-    stored = read_stored(spark, f"{store}/{view}/view")
+    stored = read_report(spark, f"{store}/{view}/view")
     return empty if stored is None else stored.select(*empty.columns)
 
 

@@ -202,6 +202,25 @@ def test_refresh_batter_daily_batches(spark, data_root, raw):
     assert sorted(glob.glob(f"{store}/batter_daily/*/*.parquet")) == files
 
 
+def test_refresh_batter_daily_removes_empty_days(spark, data_root, raw):
+    """A made-up correction gives all pitches of a day to a batter without a team: the
+    day's rows go."""
+    tables = f"{data_root}/sf0.001"
+    folder, store = tempfile.mkdtemp(prefix="batches-"), tempfile.mkdtemp(prefix="store-")
+    register, stints = (read_table(spark, tables, t) for t in ("player_register", "batting_stints"))
+    day = raw.agg(F.min("game_date")).first()[0]
+    write_file(raw, folder, "1.parquet")
+    before = stored.refresh_batter_daily(spark, folder, store, register, stints)
+    assert before.where(F.col("game_date") == F.lit(day)).count()
+    corrected = raw.where(F.col("game_date") == F.lit(day)).withColumns(
+        {"updated_at": F.expr("updated_at + interval 20 days"), "batter": F.lit(-7).cast("long")})
+    write_file(corrected, folder, "2.parquet")
+    after = stored.refresh_batter_daily(spark, folder, store, register, stints)
+    assert rows_of(after) == rows_of(batting.batter_daily_table(
+        current_pitches(typed_pitch_columns(raw.unionByName(corrected))), register, stints))
+    assert after.where(F.col("game_date") == F.lit(day)).count() == 0
+
+
 def test_one_file_and_a_folder_of_part_files(spark, data_root, raw):
     """Every job over the pitch feed gives the same rows for both."""
     tables, parts = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="tables-")
