@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, batting_team
 from pitchframe.operators import (batting, games, lines, matchups, players, pregame, scans,
-                                  seasons, sketches, totals, trailing, training, validation)
+                                  seasons, sketches, totals, trailing, training, validation, walkforward)
+from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.versions import current_pitches
 from pitchframe.operators.versions import drop_deprecated_columns as without_deprecated
 from pitchframe.plans import stored
 from pitchframe.session import materialize, scratch_path
 from pitchframe.streaming import live
-from pitchframe.sources.tables import read_pitches, read_table, table_path
+from pitchframe.sources.tables import PITCH_KEY, read_pitches, read_table, table_path
 
 # Columns the game-level feature plan needs from each current pitch.
 FEATURE_INPUT = ["game_pk", "game_date", "home_team", "away_team", "inning", "inning_topbot",
@@ -363,6 +364,17 @@ def training_set(spark, tables_dir):
     return stored.write_training_set(spark, games, _store(spark, "training"))
 
 
+def over_under_backtest(spark, tables_dir):
+    return walkforward.over_under_backtest(training_set(spark, tables_dir))
+
+
+def inplay_over_probability(spark, tables_dir):
+    columns = [*HEADER_COLUMNS, *PITCH_KEY[1:], "inning", "inning_topbot", "post_home_score", "post_away_score"]
+    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")))
+    totals_vs_line = lines.game_totals_vs_line(current, _lines(spark, tables_dir))
+    return walkforward.inplay_over_probability(current, materialize(totals_vs_line))
+
+
 def pregame_features(spark, tables_dir):
     columns = [*FEATURE_INPUT, "player_name", "p_throws"]
     current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
