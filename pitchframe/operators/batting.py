@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import XBA, at_bat_key, season_of
+from pitchframe.functions.columns import HIT_EVENTS, STRIKEOUT_EVENTS, XBA, at_bat_key, season_of
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 
 
@@ -103,3 +103,42 @@ SELECT season, role, player, count(*) AS batted_balls, avg(v) AS avg_exit_veloci
        count(*) FILTER (WHERE a BETWEEN 8 AND 32) / count(*) AS sweet_spot_rate
 FROM b GROUP BY ALL
 """
+
+
+# Results of a plate appearance that are no official at-bat.
+NOT_AT_BAT = ["walk", "intent_walk", "hit_by_pitch", "sac_fly", "sac_bunt", "catcher_interf"]
+
+
+def batter_season_metrics(current: DataFrame) -> DataFrame:
+    """Per season and batter, all teams together: plate appearances with a result,
+    and the usual rates from them, unrounded, null without a divisor."""
+    event = F.col("events")
+    counts = (current.where(event.isNotNull()).groupBy(season_of("game_date").alias("season"), "batter").agg(
+        F.count(F.lit(1)).alias("pa"), F.count_if(~event.isin(*NOT_AT_BAT)).alias("at_bats"),
+        F.count_if(event.isin(*HIT_EVENTS)).alias("hits"),
+        F.sum(F.coalesce(F.array_position(F.lit(HIT_EVENTS), event), F.lit(0))).alias("total_bases"),
+        F.count_if(event.isin("walk", "intent_walk")).alias("walks"), F.count_if(event == "hit_by_pitch").alias("hit"),
+        F.count_if(event == "sac_fly").alias("flies"), F.count_if(event == "home_run").alias("homers"),
+        F.count_if(event.isin(*STRIKEOUT_EVENTS)).alias("strikeouts")))
+    rates = {"batting_average": "try_divide(hits, at_bats)",
+             "on_base": "try_divide(hits + walks + hit, at_bats + walks + hit + flies)",
+             "slugging": "try_divide(total_bases, at_bats)",
+             "babip": "try_divide(hits - homers, at_bats - strikeouts - homers + flies)"}
+    return counts.select("season", "batter", "pa", "at_bats", "hits", "total_bases", "walks",
+                         *[F.expr(rate).alias(name) for name, rate in rates.items()])
+
+
+BATTER_SEASON_METRICS_SQL = f"""
+WITH {_CUR},
+c AS (SELECT year(game_date) AS season, batter, count(*) AS pa,
+             count(*) FILTER (WHERE events NOT IN ({", ".join(f"'{e}'" for e in NOT_AT_BAT)})) AS ab,
+             count(*) FILTER (WHERE events IN ('single', 'double', 'triple', 'home_run')) AS h,
+             coalesce(sum(CASE events WHEN 'single' THEN 1 WHEN 'double' THEN 2 WHEN 'triple' THEN 3 WHEN 'home_run' THEN 4 END), 0) AS tb,
+             count(*) FILTER (WHERE events IN ('walk', 'intent_walk')) AS w, count(*) FILTER (WHERE events = 'hit_by_pitch') AS hb,
+             count(*) FILTER (WHERE events = 'sac_fly') AS sf, count(*) FILTER (WHERE events = 'home_run') AS hr,
+             count(*) FILTER (WHERE events IN ('strikeout', 'strikeout_double_play')) AS so
+      FROM cur WHERE events IS NOT NULL GROUP BY ALL)
+SELECT season, batter, pa, ab AS at_bats, h AS hits, CAST(tb AS BIGINT) AS total_bases, w AS walks, h / nullif(ab, 0) AS batting_average,
+       (h + w + hb) / nullif(ab + w + hb + sf, 0) AS on_base, tb / nullif(ab, 0) AS slugging,
+       (h - hr) / nullif(ab - so - hr + sf, 0) AS babip FROM c
+"""

@@ -198,3 +198,40 @@ FROM (SELECT *, row_number() OVER (PARTITION BY key_mlbam ORDER BY key_person) A
       WHERE key_mlbam IS NOT NULL AND key_mlbam <> -1 AND key_fangraphs IS DISTINCT FROM -1)
 WHERE rn = 1
 """
+
+
+def register_match_name() -> F.Column:
+    """'given surname' without case and outer white space; inner spaces, accents and
+    apostrophes stay. Null if either part is."""
+    def part(column: str) -> F.Column:
+        return F.lower(F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    return F.concat(part("name_first"), F.lit(" "), part("name_last"))
+
+
+def _with_shorter(names: DataFrame, name: str) -> DataFrame:
+    """Every name with itself and all that it becomes without one character."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+    return names.withColumn("_shorter", F.explode(F.array_distinct(F.concat(F.array(name), F.when(
+        F.length(name) > 0, shorter).otherwise(F.array().cast("array<string>"))))))
+
+
+def match_misspelled(typed: DataFrame, register: DataFrame) -> DataFrame:
+    """Register entries whose name equals a ``typed_name`` or is one typing error
+    away: a character added, left out or replaced, or two neighbours swapped.
+
+    Any two such names become equal when each loses at most one character, so
+    candidates come from an equi-join on the shortened names; the distance is
+    then checked. Each distinct name is compared once, namesakes join at the end."""
+    entries = materialize(register.select("key_person", "key_mlbam", register_match_name().alias("name"))
+                          .where(F.col("name").isNotNull()))
+    typed = _with_shorter(typed.select("typed_name").where(F.col("typed_name").isNotNull()).distinct(), "typed_name")
+    pairs = (typed.join(_with_shorter(entries.select("name").distinct(), "name"), "_shorter")
+             .select("typed_name", "name").distinct())
+    swapped = F.exists(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(
+        F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.lit(1)), F.substring("name", i, F.lit(1)),
+        F.substring("name", i + 2, F.length("name"))) == F.col("typed_name"))
+    errors = (F.when(F.col("typed_name") == F.col("name"), 0)
+              .when((F.levenshtein("typed_name", "name") == 1) | ((F.length("name") > 1) & swapped), 1))
+    near = pairs.withColumn("errors", errors).where(F.col("errors").isNotNull())
+    return near.join(entries, "name").select("typed_name", "key_person", "name", "key_mlbam", "errors")

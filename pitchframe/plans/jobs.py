@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, batting_team
-from pitchframe.operators import (batting, games, lines, matchups, players, pregame, scans,
+from pitchframe.operators import (batting, games, lines, matchups, players, pregame, run_values, scans,
                                   seasons, sketches, totals, trailing, training, validation, walkforward)
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.versions import current_pitches
@@ -158,6 +158,15 @@ def batted_ball_quality(spark, tables_dir):
     return batting.batted_ball_quality(_current(spark, tables_dir))
 
 
+def batter_season_metrics(spark, tables_dir):
+    return batting.batter_season_metrics(_current(spark, tables_dir))
+
+
+def pitch_run_values(spark, tables_dir):
+    pitches = _pitches(spark, tables_dir).select(*run_values.INPUTS, "updated_at")
+    return run_values.pitch_run_values(current_pitches(pitches))
+
+
 # --- scans -----------------------------------------------------------------
 
 def scan_pitches_range(spark, tables_dir, start=None, end=None):
