@@ -27,6 +27,28 @@ def pitch_outcome_counts(current: DataFrame,
             .agg(F.count(F.lit(1)).alias("pitches")))
 
 
+# Groupings of pitch results that reports ask for, from all of a pitcher's pitches to
+# those of one day, type and result.
+OUTCOME_LEVELS = [["pitcher"], ["pitcher", "pitch_type"], ["pitcher", "description"], ["pitcher", "pitch_type", "description"],
+                  ["pitcher", "game_date"], ["pitcher", "game_date", "pitch_type"],
+                  ["pitcher", "game_date", "pitch_type", "description"]]
+
+
+def pitch_outcome_levels(current: DataFrame, levels: list[list[str]] = OUTCOME_LEVELS) -> DataFrame:
+    """Pitches at several levels of detail at once: ``level`` names the columns of a
+    group, the others are null. Pitches with a null in any of them are left out, so
+    each level has the same total.
+
+    The finest groups are counted first and the levels added up from them, so
+    pitches are read and shuffled once."""
+    names = list(dict.fromkeys(name for level in levels for name in level))
+    finest = current.dropna(subset=names).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    rows = F.explode(F.array(*[F.struct(F.lit(", ".join(level)).alias("level"), *[
+        (F.col(n) if n in level else F.lit(None).cast(current.schema[n].dataType)).alias(n) for n in names])
+        for level in levels])).alias("g")
+    return finest.select(rows, "n").groupBy("g.level", *[f"g.{n}" for n in names]).agg(F.sum("n").alias("pitches"))
+
+
 def matchup_pitch_counts(current: DataFrame) -> DataFrame:
     """Pitches thrown in every pitcher-batter matchup."""
     return current.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("pitches"))
@@ -129,6 +151,14 @@ def pitch_description_splits(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pitches")))
 
 
+PITCH_OUTCOME_LEVELS_SQL = f"""
+WITH {_CUR}, c AS (SELECT * FROM cur WHERE pitch_type IS NOT NULL AND description IS NOT NULL)
+""" + " UNION ALL ".join(
+    f"SELECT '{', '.join(level)}' AS level, " + ", ".join(
+        n if n in level else f"NULL AS {n}" for n in OUTCOME_LEVELS[-1]) + ", count(*) AS pitches FROM c GROUP BY ALL"
+    for level in reversed(OUTCOME_LEVELS))
+
+
 # Reference SQL (DuckDB).
 def _half_even_sql(num: str, den: str, places: int = 3) -> str:
     s = 10 ** places

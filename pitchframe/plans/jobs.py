@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, batting_team
-from pitchframe.operators import (batting, games, lines, matchups, players, pregame, run_values, scans,
+from pitchframe.operators import (batting, edges, games, lines, matchups, players, pregame, run_values, scans,
                                   seasons, sketches, totals, trailing, training, validation, walkforward)
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.versions import current_pitches
@@ -230,6 +230,10 @@ def pitch_outcome_counts(spark, tables_dir):
     return matchups.pitch_outcome_counts(_current(spark, tables_dir))
 
 
+def pitch_outcome_levels(spark, tables_dir):
+    return matchups.pitch_outcome_levels(_current(spark, tables_dir))
+
+
 def matchup_pitch_counts(spark, tables_dir):
     return matchups.matchup_pitch_counts(_current(spark, tables_dir))
 
@@ -384,6 +388,13 @@ def inplay_over_probability(spark, tables_dir):
     return walkforward.inplay_over_probability(current, materialize(totals_vs_line))
 
 
+def over_under_edges(spark, tables_dir):
+    columns = [*FEATURE_INPUT, "post_home_score", "post_away_score"]
+    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
+    totals_vs_line = lines.game_totals_vs_line(current, _lines(spark, tables_dir))
+    return edges.over_under_edges(current, totals_vs_line)
+
+
 def pregame_features(spark, tables_dir):
     columns = [*FEATURE_INPUT, "player_name", "p_throws"]
     current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
@@ -392,6 +403,10 @@ def pregame_features(spark, tables_dir):
 
 # --- sketches ----------------------------------------------------------------
 
+def trailing_form_windows(spark, tables_dir):
+    return sketches.trailing_form_windows(_feature_input(spark, tables_dir))
+
+
 def approx_batters_faced(spark, tables_dir):
     return sketches.approx_batters_faced(_current(spark, tables_dir))
 

@@ -81,3 +81,28 @@ def test_batters_faced_relative_error(spark, data_root, folder):
     errors = [abs(r[3] - r[2]) / r[2] for r in rows]
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_form_windows_rank_bound(spark, data_root, folder):
+    """Every starter and batter, each window against all its values."""
+    tables = f"{data_root}/{folder}"
+    con = oracle.duck(tables)
+    con.register("approx", jobs.trailing_form_windows(spark, tables).toPandas())
+    con.sql(f"""CREATE TABLE players AS WITH {trailing._form_ctes()}
+    SELECT game_pk, game_date, side, 'pitcher' AS role, pitcher AS player FROM st
+    UNION ALL SELECT game_pk, game_date, side, 'batter', batter FROM lu""")
+    con.sql(f"""CREATE TABLE vals AS WITH {CURRENT_PITCHES_CTE}
+    SELECT unnest(['pitcher', 'batter']) AS role, unnest([pitcher, batter]) AS player, game_date,
+           estimated_ba_using_speedangle AS x FROM cur WHERE estimated_ba_using_speedangle IS NOT NULL""")
+    sql = f"""WITH p AS (SELECT *, unnest([7, 28, 365]) AS days FROM players),
+    a AS (SELECT p.*, approx.n_xba, approx.xba AS v, approx.game_pk IS NOT NULL AS found
+          FROM p LEFT JOIN approx USING (game_pk, side, role, player, days)),
+    chk AS (SELECT a.game_pk, a.side, a.role, a.player, days, n_xba, v, found, count(x) AS n,
+                   count(x) FILTER (WHERE x < v) AS lt, count(x) FILTER (WHERE x <= v) AS le
+            FROM a LEFT JOIN vals ON vals.role = a.role AND vals.player = a.player
+                 AND vals.game_date BETWEEN a.game_date - days AND a.game_date - 1 GROUP BY ALL)
+    SELECT * FROM chk WHERE NOT found OR NOT ((n = 0 AND n_xba = 0 AND v IS NULL)
+                                              OR (n = n_xba AND v IS NOT NULL AND {rank_ok('n', 0.5)}))"""
+    assert con.sql(sql).fetchall() == []
+    assert con.sql("SELECT count(*) FROM approx").fetchall() == con.sql("SELECT 3 * count(*) FROM players").fetchall()
