@@ -21,7 +21,7 @@ Plan, designed for many seasons of pitches:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import TOP, XBA, at_bat_key, batting_side, slot_label
@@ -54,14 +54,15 @@ def player_days(current: DataFrame, player_col: str, per_game: bool = False) ->
 
 
 def trailing_window(history_days: DataFrame, targets: DataFrame,
-                    window_days: int = WINDOW_DAYS) -> DataFrame:
+                    window_days: int = WINDOW_DAYS, known: Column | None = None) -> DataFrame:
     """Window measures for every row of ``targets``.
 
     ``targets`` holds ``player`` and ``as_of`` plus any columns that identify
     the row (game, side); they pass through, so the caller needs no join
     back. Adds ``pa, n_xba, xba`` where ``xba`` is the exact median of the
     window's xBA values (even count: mean of the middle two), NULL when
-    there is none; players without history get 0 counts.
+    there is none; players without history get 0 counts. ``known`` can restrict
+    the history that a target sees, by columns of both.
     """
     keys = targets.columns
     w = F.lit(window_days)
@@ -74,7 +75,7 @@ def trailing_window(history_days: DataFrame, targets: DataFrame,
     joined = t.join(
         h,
         (t.player == h._h_player) & (t._bucket == h._h_bucket)
-        & h.game_date.between(t._lo, t._hi),
+        & h.game_date.between(t._lo, t._hi) & (F.lit(True) if known is None else known),
         "left")
     return (joined.groupBy(*keys)
             .agg(F.coalesce(F.sum("pa"), F.lit(0)).cast("long").alias("pa"),

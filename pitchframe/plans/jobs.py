@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, batting_team
-from pitchframe.operators import (batting, edges, games, lines, matchups, players, pregame, run_values, scans,
+from pitchframe.operators import (batting, edges, games, lines, lookahead, matchups, players, pregame, run_values, scans,
                                   seasons, sketches, totals, trailing, training, validation, walkforward)
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.versions import current_pitches
 from pitchframe.operators.versions import drop_deprecated_columns as without_deprecated
 from pitchframe.plans import stored
 from pitchframe.session import materialize, scratch_path
-from pitchframe.streaming import live
-from pitchframe.sources.tables import PITCH_KEY, read_pitches, read_table, table_path
+from pitchframe.streaming import alerts, live
+from pitchframe.sources.tables import PITCH_KEY, read_pitches, read_table, table_path, typed_times
 
 # Columns the game-level feature plan needs from each current pitch.
 FEATURE_INPUT = ["game_pk", "game_date", "home_team", "away_team", "inning", "inning_topbot",
@@ -395,6 +395,12 @@ def over_under_edges(spark, tables_dir):
     return edges.over_under_edges(current, totals_vs_line)
 
 
+def feature_lookahead_audit(spark, tables_dir):
+    pitches = materialize(_pitches(spark, tables_dir).select(*FEATURE_INPUT, "updated_at"))
+    return lookahead.feature_lookahead_audit(materialize(current_pitches(pitches).drop("updated_at")), pitches,
+                                             typed_times(read_table(spark, tables_dir, "pitch_deliveries")))
+
+
 def pregame_features(spark, tables_dir):
     columns = [*FEATURE_INPUT, "player_name", "p_throws"]
     current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
@@ -477,6 +483,14 @@ def live_pitcher_counts(spark, tables_dir):
     return live.run_view(spark, "pitcher_counts", table_path(tables_dir, "pitches"), _store(spark, "live"))
 
 
+def live_over_alerts(spark, tables_dir):
+    """The delivery log of ``tables_dir`` read as a stream."""
+    pitches = _pitches(spark, tables_dir)
+    totals_vs_line = lines.game_totals_vs_line(current_pitches(pitches), _lines(spark, tables_dir))
+    return alerts.run_alerts(spark, table_path(tables_dir, "pitch_deliveries"), _store(spark, "alerts"), pitches,
+                             totals_vs_line.select("game_pk", "close_ou"))
+
+
 # --- model -------------------------------------------------------------------------
 
 def over_under_model(spark, tables_dir):

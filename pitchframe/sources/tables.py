@@ -61,11 +61,18 @@ BETTING_LINE_SCHEMA = T.StructType([
     T.StructField("OpenOU", D), T.StructField("CloseOU", D),
 ])
 
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("delivery_id", L), T.StructField("game_pk", L), T.StructField("at_bat_number", I),
+    T.StructField("pitch_number", I), T.StructField("updated_at", T.TimestampNTZType()),
+    T.StructField("published_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "pitches": PITCH_SCHEMA,
     "player_register": REGISTER_SCHEMA,
     "batting_stints": STINT_SCHEMA,
     "betting_lines": BETTING_LINE_SCHEMA,
+    "pitch_deliveries": DELIVERY_SCHEMA,
 }
 
 
@@ -98,6 +105,11 @@ def typed_pitch_columns(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def typed_times(df: DataFrame) -> DataFrame:
+    """Every wall-clock time as a timestamp of the session's zone."""
+    return df.withColumns({f.name: F.col(f.name).cast("timestamp") for f in df.schema if isinstance(f.dataType, T.TimestampNTZType)})
+
+
 def read_pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed pitch row (all versions, repeats included), NaN as NULL."""
     return typed_pitch_columns(read_table(spark, tables_dir, "pitches"))

@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchframe.operators.versions import current_pitches
 from pitchframe.sources.storage import DAY, keep_days, merge_days, remove_own
@@ -29,13 +30,18 @@ BATCH_BYTES = 64 << 30
 MAX_FILE_AGE = "36500d"
 
 
-def pitch_stream(spark: SparkSession, source: str) -> DataFrame:
-    """The pitch table ``source``, one file or a folder of part files, as an
-    unbounded stream under the declared schema, NaN as NULL, oldest file first."""
+def file_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    """The table ``source``, one file or a folder of part files, as an unbounded
+    stream under the declared schema, oldest file first."""
     # A pattern, as the stream takes a plain path for a folder.
     pattern = f"{source[:-1]}[{source[-1]}]"
-    return typed_pitch_columns(spark.readStream.schema(PITCH_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES)
-                               .option("maxFileAge", MAX_FILE_AGE).parquet(pattern))
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+            .option("maxFileAge", MAX_FILE_AGE).parquet(pattern))
+
+
+def pitch_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The pitch table as a stream, NaN as NULL."""
+    return typed_pitch_columns(file_stream(spark, source, PITCH_SCHEMA))
 
 
 def follow(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None],

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["pitches", "player_register", "batting_stints", "betting_lines"]
+TABLES = ["pitches", "player_register", "batting_stints", "betting_lines", "pitch_deliveries"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
