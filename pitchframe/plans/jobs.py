@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, batting_team
-from pitchframe.operators import (batting, edges, games, lines, lookahead, matchups, players, pregame, run_values, scans,
+from pitchframe.operators import (batting, edges, games, lines, lookahead, matchups, opponents, players, pregame, run_values, scans,
                                   seasons, sketches, totals, trailing, training, validation, walkforward)
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.versions import current_pitches
@@ -162,6 +162,10 @@ def batter_season_metrics(spark, tables_dir):
     return batting.batter_season_metrics(_current(spark, tables_dir))
 
 
+def opponent_adjusted_xba(spark, tables_dir):
+    return opponents.opponent_adjusted_xba(_feature_input(spark, tables_dir))
+
+
 def pitch_run_values(spark, tables_dir):
     pitches = _pitches(spark, tables_dir).select(*run_values.INPUTS, "updated_at")
     return run_values.pitch_run_values(current_pitches(pitches))

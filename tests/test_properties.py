@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 import oracle
 from pitchframe.functions.columns import XBA
-from pitchframe.operators import trailing
+from pitchframe.operators import pregame, trailing
 from pitchframe.operators.versions import current_pitches
-from pitchframe.sources.tables import read_pitches
+from pitchframe.sources.tables import read_pitches, read_table
 
 
 def rows_of(df):
@@ -58,3 +58,15 @@ def test_bucketed_join_equals_plain_range_join(spark, current):
                   F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_xba"),
                   F.percentile(F.col("xba"), F.lit(0.5), F.col("n")).alias("xba")))
     assert rows_of(got) == rows_of(plain)
+
+
+def test_pregame_rows_ignore_the_day_and_later(spark, data_root):
+    """Without any pitch from a day on, the rows of games up to that day stay."""
+    lines = read_table(spark, f"{data_root}/sf0.01", "betting_lines")
+    pitches = current_pitches(read_pitches(spark, f"{data_root}/sf0.01")).cache()
+    day = pitches.agg(F.percentile_approx(F.unix_date("game_date"), 0.6)).first()[0]
+    day = F.date_from_unix_date(F.lit(day))
+    rows = pregame.pregame_features(pitches, lines).where(F.col("game_date") <= day)
+    earlier = pregame.pregame_features(pitches.where(F.col("game_date") < day), lines).where(F.col("game_date") <= day)
+    assert rows.where(F.col("home1").isNotNull()).count() > 0
+    assert rows_of(rows) == rows_of(earlier)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchframe.operators import lines, walkforward
+from pitchframe.operators import trailing, training, walkforward
 from pitchframe.operators.versions import current_pitches
 from pitchframe.plans import jobs
 from pitchframe.sources.tables import read_table
@@ -63,7 +63,6 @@ def test_later_events_change_no_earlier_estimate(spark, tables, scored):
         **{c: F.when(later, (F.col(c) * 3 + 1).cast(cast)).otherwise(F.col(c)) for c in ("post_home_score", "post_away_score")},
         "events": F.when(later, "walk").otherwise(F.col("events")),
         "estimated_ba_using_speedangle": F.when(later, 0.9).otherwise(F.col("estimated_ba_using_speedangle"))})
-    from pitchframe.operators import trailing, training
     current = current_pitches(pitches).cache()
     games = training.training_set(trailing.game_features(current), current, read_table(spark, tables, "betting_lines"))
     changed = walkforward.over_under_backtest(games).toPandas().set_index("game_pk").p_over
