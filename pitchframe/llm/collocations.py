@@ -48,8 +48,8 @@ IN_WORD = IN_PIECE.copy()
 IN_WORD[[0x20, 0x09]] = False
 
 # Text that is worked on at once, and suffixes that are sorted at once.
-TEXT_BYTES = 4 << 20
-SUFFIXES = 1 << 20
+TEXT_BYTES = 2 << 20
+SUFFIXES = 1 << 19
 # Sampled text in which very frequent leading words are looked for.
 SAMPLE_BYTES = 32 << 20
 # Phrases that begin more than this part of a partition's share of suffixes.
