@@ -20,13 +20,14 @@ from pitchframe.sources.tables import PITCH_KEY
 def current_pitches(pitches: DataFrame) -> DataFrame:
     """Keep the latest version of every pitch.
 
-    A ``row_number() == 1`` filter over the pitch key lets Spark insert a
-    per-partition group limit before the shuffle, so repeats and stale
-    versions are dropped map-side; unused columns are pruned below the window.
-    Rows tied on key and ``updated_at`` are identical, so any one stands.
+    All pitches of a game, a few hundred, meet in one partition, not only the
+    versions of each pitch. Aggregates by game then need no further shuffle, and
+    those by player or day combine a game's pitches before theirs. Unused columns are
+    pruned below the shuffle. Rows tied on key and ``updated_at`` are identical, so
+    any one stands.
     """
     w = Window.partitionBy(*PITCH_KEY).orderBy(F.col("updated_at").desc())
-    return (pitches.withColumn("_version_rank", F.row_number().over(w))
+    return (pitches.repartition("game_pk").withColumn("_version_rank", F.row_number().over(w))
             .where(F.col("_version_rank") == 1)
             .drop("_version_rank"))
 
