@@ -14,13 +14,13 @@ def batter_daily_line(current: DataFrame, per_game: bool = False) -> DataFrame:
     """Per (game_date, batter): distinct at-bat numbers and the median
     non-null xBA, 0.0 when the batter put no ball in play with an xBA.
 
-    Both measures come from one grouped aggregate (partial on the map side);
-    the median is exact. By default two games on one day with equal at-bat
+    Both measures come from one grouped aggregate (partial on the map side): a
+    day's at-bat numbers are few, so they merge as a set; the median is exact. By default two games on one day with equal at-bat
     numbers count once, as the daily line has always counted them;
     ``per_game`` counts them apart.
     """
     return (current.groupBy("game_date", "batter")
-            .agg(F.count_distinct(at_bat_key(per_game)).alias("at_bats"),
+            .agg(F.size(F.collect_set(at_bat_key(per_game))).cast("long").alias("at_bats"),
                  F.coalesce(F.median(XBA), F.lit(0.0)).alias(XBA)))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA
 from pitchframe.operators.games import game_headers
-from pitchframe.operators.trailing import (FEATURE_COLUMNS, _form_ctes, features_of, game_features, lineups_with_dates,
-                                           starters_with_dates, trailing_window)
+from pitchframe.operators.trailing import (FEATURE_COLUMNS, WINDOW_DAYS, _form_ctes, features_of, game_features,
+                                           lineups_with_dates, starters_with_dates)
 from pitchframe.session import materialize
 from pitchframe.sources.tables import PITCH_KEY
 
@@ -40,8 +40,9 @@ def known_versions(pitches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def known_days(versions: DataFrame, starts: DataFrame, player: str) -> DataFrame:
-    """The history per player and day as :func:`trailing.player_days` has it, with the
-    times between which it was known; rows known to all later games have none."""
+    """The history per player and day: a row with its plate appearances (``pa``) and one
+    per xBA value with its count ``n``, each with the times between which it was known;
+    rows known to all later games have none."""
     base = versions.select(F.col(player).alias("player"), "game_date", "at_bat_number", F.col(XBA).alias("xba"), "known_from", "known_to")
     # One row per day: the first start of any later day's game.
     days = starts.groupBy("game_date").agg(F.min("begins").alias("begins")).unionByName(
@@ -63,6 +64,25 @@ def known_days(versions: DataFrame, starts: DataFrame, player: str) -> DataFrame
     return pa.unionByName(values, allowMissingColumns=True)
 
 
+def known_window(history: DataFrame, targets: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """``player, pa, xba`` and the other columns of ``targets``: the form over the days
+    before ``as_of``, from the rows of :func:`known_days` that a game which ``begins``
+    then could know.
+
+    What is known differs from game to game, so one frame per player can't tell it. The
+    join meets history by player and by spans of ``window_days`` days, of which a window
+    touches two at most."""
+    w = F.lit(window_days)
+    t = (targets.withColumn("_lo", F.date_sub("as_of", window_days)).withColumn("_hi", F.date_sub("as_of", 1))
+         .withColumn("_span", F.explode(F.sequence(F.floor(F.unix_date("_lo") / w), F.floor(F.unix_date("_hi") / w)))))
+    h = history.withColumn("_h_span", F.floor(F.unix_date("game_date") / w)).withColumnRenamed("player", "_h_player")
+    known = (F.coalesce(F.col("known_from") < F.col("begins"), F.lit(True))
+             & F.coalesce(F.col("begins") <= F.col("known_to"), F.lit(True)))
+    seen = t.join(h, (t.player == h._h_player) & (t._span == h._h_span) & h.game_date.between(t._lo, t._hi) & known, "left")
+    return seen.groupBy(*targets.columns).agg(F.coalesce(F.sum("pa"), F.lit(0)).cast("long").alias("pa"),
+                                              F.percentile(F.col("xba"), F.lit(0.5), F.col("n")).alias("xba"))
+
+
 def feature_lookahead_audit(current: DataFrame, pitches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``game_pk, feature, game_date, known_value, final_value`` where the feature from
     what had been delivered before the game differs from the final one.
@@ -71,13 +91,11 @@ def feature_lookahead_audit(current: DataFrame, pitches: DataFrame, deliveries:
     no row."""
     starts = materialize(game_headers(current).join(game_starts(deliveries), "game_pk"))
     versions = materialize(known_versions(pitches, deliveries))
-    known = (F.coalesce(F.col("known_from") < F.col("begins"), F.lit(True))
-             & F.coalesce(F.col("begins") <= F.col("known_to"), F.lit(True)))
 
     def form(players: DataFrame, player: str) -> DataFrame:
         targets = players.join(starts.select("game_pk", "begins"), "game_pk").select(
             "game_pk", "side", F.col(player).alias("player"), F.col("game_date").alias("as_of"), "begins")
-        return trailing_window(known_days(versions, starts, player), targets, known=known).select(
+        return known_window(known_days(versions, starts, player), targets).select(
             "game_pk", "side", F.col("player").alias(player), F.col("pa").alias("pa_28d"), F.col("xba").alias("xba_28d"))
 
     before = features_of(starts, form(starters_with_dates(current), "pitcher"), form(lineups_with_dates(current), "batter"))

@@ -5,18 +5,11 @@ excluded, so a doubleheader's first game never leaks into the second.
 
 Plan, designed for many seasons of pitches:
 
-1. History is reduced to one row per (player, day) holding that day's plate
-   appearances, plus one row per (player, day, xBA value) holding how often the
-   value occurred. Counts add up and a median over value counts is exact, so
-   nothing is lost; the histogram is bounded by the number of distinct xBA
-   values (three decimals), however many pitches a hot player has.
-2. Each target row (game, side, player, as-of day) carries its own keys
-   through the join, so no join back to the targets is needed and the
-   target plan is computed once.
-3. The range join is an equi-join on (player, bucket) with
-   ``bucket = floor(unix_date / N)``; a target's window touches at most two
-   buckets, so each target meets at most 2N days of history instead of the
-   player's whole career. The exact ``between`` stays as a join condition.
+1. History is reduced to one row per player and day.
+2. The games to describe join it as rows of their own, and one window per player,
+   ordered by day, looks back from each. History is not repeated for every game
+   that it counts for, as a join would do, and a player's rows are read once. Only
+   the N days of one frame are held at a time.
 """
 
 from __future__ import annotations
@@ -35,52 +28,38 @@ RANK_LIMIT = 10
 
 
 def player_days(current: DataFrame, player_col: str, per_game: bool = False) -> DataFrame:
-    """History per (player, day): a plate-appearance row (``pa``) and one row
-    per distinct non-null xBA value with its count ``n``. PAs are distinct
-    at-bat numbers per day, or per game with ``per_game``."""
-    base = current.select(F.col(player_col).alias("player"), "game_date", "game_pk",
-                          "at_bat_number", F.col(XBA).alias("xba"))
-    pa_rows = (base.groupBy("player", "game_date")
-               .agg(F.count_distinct(at_bat_key(per_game)).alias("pa"))
-               .select("player", "game_date", "pa",
-                       F.lit(None).cast("double").alias("xba"),
-                       F.lit(None).cast("long").alias("n")))
-    value_rows = (base.where(F.col("xba").isNotNull())
-                  .groupBy("player", "game_date", "xba")
-                  .agg(F.count(F.lit(1)).alias("n"))
-                  .select("player", "game_date", F.lit(None).cast("long").alias("pa"),
-                          "xba", "n"))
-    return pa_rows.unionByName(value_rows)
-
-
-def trailing_window(history_days: DataFrame, targets: DataFrame,
-                    window_days: int = WINDOW_DAYS, known: Column | None = None) -> DataFrame:
-    """Window measures for every row of ``targets``.
+    """One row per (player, day): ``pa``, its plate appearances, and ``values``, its
+    non-null xBA values. PAs are distinct at-bat numbers per day, or per game with
+    ``per_game``. Both lists hold one day of one player, and merge on the map side."""
+    return (current.where(F.col(player_col).isNotNull() & F.col("game_date").isNotNull())
+            .groupBy(F.col(player_col).alias("player"), "game_date")
+            .agg(F.size(F.collect_set(at_bat_key(per_game))).cast("long").alias("pa"), F.collect_list(XBA).alias("values")))
+
+
+def middle(values: Column) -> Column:
+    """The exact median of a sorted array, the mean of the middle two when their
+    number is even; NULL for an empty array."""
+    n = F.size(values)
+    return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
+
+
+def trailing_window(history_days: DataFrame, targets: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Window measures for every row of ``targets``, from :func:`player_days`.
 
     ``targets`` holds ``player`` and ``as_of`` plus any columns that identify
-    the row (game, side); they pass through, so the caller needs no join
-    back. Adds ``pa, n_xba, xba`` where ``xba`` is the exact median of the
-    window's xBA values (even count: mean of the middle two), NULL when
-    there is none; players without history get 0 counts. ``known`` can restrict
-    the history that a target sees, by columns of both.
+    the row (game, side); they pass through. Adds ``pa, n_xba, xba`` where ``xba``
+    is the exact median of the window's xBA values, NULL when there is none; players
+    without history get 0 counts.
     """
-    keys = targets.columns
-    w = F.lit(window_days)
-    t = (targets.withColumn("_lo", F.date_sub("as_of", window_days))
-         .withColumn("_hi", F.date_sub("as_of", 1))
-         .withColumn("_bucket", F.explode(F.sequence(
-             F.floor(F.unix_date("_lo") / w), F.floor(F.unix_date("_hi") / w)))))
-    h = (history_days.withColumn("_h_bucket", F.floor(F.unix_date("game_date") / w))
-         .withColumnRenamed("player", "_h_player"))
-    joined = t.join(
-        h,
-        (t.player == h._h_player) & (t._bucket == h._h_bucket)
-        & h.game_date.between(t._lo, t._hi) & (F.lit(True) if known is None else known),
-        "left")
-    return (joined.groupBy(*keys)
-            .agg(F.coalesce(F.sum("pa"), F.lit(0)).cast("long").alias("pa"),
-                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_xba"),
-                 F.percentile(F.col("xba"), F.lit(0.5), F.col("n")).alias("xba")))
+    wanted = targets.select("player", F.unix_date("as_of").alias("_day"), F.struct(*targets.columns).alias("_target"))
+    rows = history_days.select("player", F.unix_date("game_date").alias("_day"), "pa", "values").unionByName(
+        wanted, allowMissingColumns=True)
+    before = Window.partitionBy("player").orderBy("_day").rangeBetween(-window_days, -1)
+    return (rows.select("_target", F.sum("pa").over(before).alias("pa"), F.collect_list("values").over(before).alias("_days"))
+            .where(F.col("_target").isNotNull())
+            .select("_target.*", F.coalesce("pa", F.lit(0)).cast("long").alias("pa"),
+                    F.array_sort(F.flatten("_days")).alias("_values"))
+            .select(*targets.columns, "pa", F.size("_values").cast("long").alias("n_xba"), middle(F.col("_values")).alias("xba")))
 
 
 def starters_with_dates(current: DataFrame) -> DataFrame:

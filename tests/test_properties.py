@@ -43,20 +43,25 @@ def test_no_information_from_game_day_or_later(current):
     assert rows_of(a) == rows_of(b)
 
 
-def test_bucketed_join_equals_plain_range_join(spark, current):
-    history = trailing.player_days(current, "batter")
-    targets = (trailing.lineups_with_dates(current)
-               .select("game_pk", "side", F.col("batter").alias("player"),
-                       F.col("game_date").alias("as_of")))
-    got = trailing.trailing_window(history, targets)
-    h = history.withColumnRenamed("player", "h_player")
-    plain = (targets.join(h, (targets.player == h.h_player)
+def test_frame_equals_plain_range_join(current):
+    """One frame per player gives what joining every game with its window's pitches
+    gives, also for a repeated game and for players that are unknown or have no history."""
+    targets = trailing.lineups_with_dates(current).select(
+        "game_pk", "side", F.col("batter").alias("player"), F.col("game_date").alias("as_of"))
+    odd = targets.limit(1)
+    targets = (targets.unionByName(odd.withColumn("game_pk", F.lit(-1).cast("long")))
+               .unionByName(odd.withColumn("player", F.lit(-1).cast("long")))
+               .unionByName(odd.withColumn("player", F.lit(None).cast("long")))).cache()
+    unknown = current.limit(5).withColumn("batter", F.lit(None).cast("long"))
+    got = trailing.trailing_window(trailing.player_days(current.unionByName(unknown), "batter"), targets)
+    h = current.select("batter", "game_date", "at_bat_number", XBA)
+    plain = (targets.join(h, (targets.player == h.batter)
                           & h.game_date.between(F.date_sub(targets.as_of, trailing.WINDOW_DAYS),
                                                 F.date_sub(targets.as_of, 1)), "left")
              .groupBy(*targets.columns)
-             .agg(F.coalesce(F.sum("pa"), F.lit(0)).cast("long").alias("pa"),
-                  F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_xba"),
-                  F.percentile(F.col("xba"), F.lit(0.5), F.col("n")).alias("xba")))
+             .agg(F.count_distinct("game_date", "at_bat_number").alias("pa"), F.count(XBA).alias("n_xba"),
+                  F.median(XBA).alias("xba")))
+    assert got.count() == targets.count()
     assert rows_of(got) == rows_of(plain)
 
 
