@@ -17,8 +17,19 @@ from pyspark.sql import functions as F
 from pitchframe.sources.tables import PITCH_KEY
 
 
+# Column metadata of rows that are known to be current.
+CURRENT = {"current": True}
+
+
+def mark_current(pitches: DataFrame) -> DataFrame:
+    """Note on ``updated_at`` that ``pitches`` has only the latest version of each
+    pitch. Filters and selections keep the note, unions may too: unite before marking."""
+    return pitches.withMetadata("updated_at", CURRENT)
+
+
 def current_pitches(pitches: DataFrame) -> DataFrame:
-    """Keep the latest version of every pitch.
+    """Keep the latest version of every pitch. Rows marked as current are returned as
+    they are.
 
     All pitches of a game, a few hundred, meet in one partition, not only the
     versions of each pitch. Aggregates by game then need no further shuffle, and
@@ -26,6 +37,8 @@ def current_pitches(pitches: DataFrame) -> DataFrame:
     pruned below the shuffle. Rows tied on key and ``updated_at`` are identical, so
     any one stands.
     """
+    if pitches.schema["updated_at"].metadata == CURRENT:
+        return pitches
     w = Window.partitionBy(*PITCH_KEY).orderBy(F.col("updated_at").desc())
     return (pitches.repartition("game_pk").withColumn("_version_rank", F.row_number().over(w))
             .where(F.col("_version_rank") == 1)

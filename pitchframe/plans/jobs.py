@@ -2,6 +2,12 @@
 result DataFrame of one report. They take ``(spark, tables_dir)`` plus
 keyword parameters, so a scheduler can run any of them by name; nothing is
 collected except single default parameters.
+
+Reports choose the latest version of every pitch from the landed rows. Where
+``tables_dir`` also has the table ``current_pitches``, which
+:func:`pitchframe.plans.stored.merge_pitch_versions` keeps there when the folder is its
+store, they read that table instead: no version is chosen again, and a report on some
+days reads only these days. It is as new as its last merge.
 """
 
 from __future__ import annotations
@@ -34,14 +40,21 @@ def _pitches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_pitches(spark, tables_dir)
 
 
+def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows to take current pitches from: the stored ``current_pitches`` when
+    ``tables_dir`` has that table, else every landed row."""
+    kept = stored.current_versions(spark, tables_dir)
+    return _pitches(spark, tables_dir) if kept is None else kept
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_pitches(read_pitches(spark, tables_dir))
+    return current_pitches(_versions(spark, tables_dir))
 
 
 def _feature_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current pitches projected to the feature columns, computed once and
     checkpointed: the feature plan reads them in six branches."""
-    return materialize(current_pitches(read_pitches(spark, tables_dir).select(
+    return materialize(current_pitches(_versions(spark, tables_dir).select(
         *FEATURE_INPUT, "updated_at")).drop("updated_at"))
 
 
@@ -61,7 +74,7 @@ def _team_day(spark, tables_dir, team, day):
     """The given team and day; by default those of the latest game, and a team
     and day without one when there is no pitch."""
     if team is None or day is None:
-        t, d = scans.latest_game_team_day(_pitches(spark, tables_dir))
+        t, d = scans.latest_game_team_day(_versions(spark, tables_dir))
         team = (t or "") if team is None else team
         day = (d or dt.date(1970, 1, 1)) if day is None else day
     return team, day
@@ -127,7 +140,7 @@ def team_day_features(spark, tables_dir, team=None, day=None):
     that reaches the scan, so a busy reliever's window is never read into a
     shuffle."""
     team, day = _team_day(spark, tables_dir, team, day)
-    raw = _pitches(spark, tables_dir).select(*FEATURE_INPUT, "updated_at")
+    raw = _versions(spark, tables_dir).select(*FEATURE_INPUT, "updated_at")
     plays = (F.col("home_team") == team) | (F.col("away_team") == team)
     targets = current_pitches(scans.in_date_range(raw, day, day).where(plays)).drop("updated_at")
     pitchers = [r["pitcher"] for r in games.starting_pitchers(targets).select("pitcher").distinct().collect()]
@@ -167,27 +180,27 @@ def opponent_adjusted_xba(spark, tables_dir):
 
 
 def pitch_run_values(spark, tables_dir):
-    pitches = _pitches(spark, tables_dir).select(*run_values.INPUTS, "updated_at")
+    pitches = _versions(spark, tables_dir).select(*run_values.INPUTS, "updated_at")
     return run_values.pitch_run_values(current_pitches(pitches))
 
 
 # --- scans -----------------------------------------------------------------
 
 def scan_pitches_range(spark, tables_dir, start=None, end=None):
-    return scans.scan_pitches_range(_pitches(spark, tables_dir), start, end)
+    return scans.scan_pitches_range(_versions(spark, tables_dir), start, end)
 
 
 def scan_team_day(spark, tables_dir, team=None, day=None):
     team, day = _team_day(spark, tables_dir, team, day)
-    return scans.scan_team_day(_pitches(spark, tables_dir), team, day)
+    return scans.scan_team_day(_versions(spark, tables_dir), team, day)
 
 
 def scan_pitcher_range(spark, tables_dir, pitchers=scans.DEFAULT_PITCHERS, start=None, end=None):
-    return scans.scan_pitcher_range(_pitches(spark, tables_dir), pitchers, start, end)
+    return scans.scan_pitcher_range(_versions(spark, tables_dir), pitchers, start, end)
 
 
 def scan_batter_range(spark, tables_dir, batters=None, start=None, end=None):
-    pitches = _pitches(spark, tables_dir)
+    pitches = _versions(spark, tables_dir)
     if batters is None:
         b = scans.busiest_batter(pitches)
         batters = [] if b is None else [b]
@@ -283,7 +296,7 @@ def pitcher_matchup_report(spark, tables_dir, name_last=DEFAULT_NAME_LAST,
     are few, so their IDs are literals that reach the scan."""
     ids = (players.lookup_player(_register(spark, tables_dir), name_last, name_first)
            .where(players.valid_mlbam()).select("key_mlbam").distinct().collect())
-    theirs = scans.scan_pitcher_range(_pitches(spark, tables_dir), sorted(r[0] for r in ids), start, end)
+    theirs = scans.scan_pitcher_range(_versions(spark, tables_dir), sorted(r[0] for r in ids), start, end)
     return matchups.matchup_event_shares(without_deprecated(theirs))
 
 
@@ -296,13 +309,13 @@ def season_batting(spark, tables_dir, qual=seasons.QUALIFYING_PA):
 def season_pitching(spark, tables_dir, first_season=None, last_season=None):
     start = None if first_season is None else dt.date(first_season, 1, 1)
     end = None if last_season is None else dt.date(last_season, 12, 31)
-    return seasons.season_pitching(scans.scan_pitches_range(_pitches(spark, tables_dir), start, end))
+    return seasons.season_pitching(scans.scan_pitches_range(_versions(spark, tables_dir), start, end))
 
 
 def season_pitching_splits(spark, tables_dir, first_season=None, last_season=None):
     start = None if first_season is None else dt.date(first_season, 1, 1)
     end = None if last_season is None else dt.date(last_season, 12, 31)
-    return seasons.season_pitching_splits(scans.scan_pitches_range(_pitches(spark, tables_dir), start, end))
+    return seasons.season_pitching_splits(scans.scan_pitches_range(_versions(spark, tables_dir), start, end))
 
 
 def park_run_factors(spark, tables_dir):
@@ -330,7 +343,7 @@ def _team_season(spark, tables_dir, team, day):
     to the day before it. Versions of a pitch share its date and teams, so both
     filters run before versions are chosen, and the dates prune the scan."""
     day = dt.date.fromisoformat(str(day)[:10])
-    raw = scans.in_date_range(_pitches(spark, tables_dir), dt.date(day.year, 1, 1), day - dt.timedelta(days=1))
+    raw = scans.in_date_range(_versions(spark, tables_dir), dt.date(day.year, 1, 1), day - dt.timedelta(days=1))
     return current_pitches(raw.where(batting_team() == team))
 
 
@@ -346,7 +359,7 @@ def team_roster_pitches(spark, tables_dir, team=None, day=None,
     """All columns are read for the one day only; the season behind it is read
     for the team, with the few columns that count plate appearances."""
     team, day = _team_day(spark, tables_dir, team, day)
-    today = scans.scan_pitches_range(_pitches(spark, tables_dir), day, day)
+    today = scans.scan_pitches_range(_versions(spark, tables_dir), day, day)
     return seasons.team_roster_pitches(today, _team_season(spark, tables_dir, team, day), qual)
 
 
@@ -376,7 +389,7 @@ def feature_relevance(spark, tables_dir):
 
 def training_set(spark, tables_dir):
     columns = [*FEATURE_INPUT, "post_home_score", "post_away_score"]
-    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
+    current = materialize(current_pitches(_versions(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
     games = training.training_set(trailing.game_features(current), current, _lines(spark, tables_dir))
     return stored.write_training_set(spark, games, _store(spark, "training"))
 
@@ -387,14 +400,14 @@ def over_under_backtest(spark, tables_dir):
 
 def inplay_over_probability(spark, tables_dir):
     columns = [*HEADER_COLUMNS, *PITCH_KEY[1:], "inning", "inning_topbot", "post_home_score", "post_away_score"]
-    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")))
+    current = materialize(current_pitches(_versions(spark, tables_dir).select(*columns, "updated_at")))
     totals_vs_line = lines.game_totals_vs_line(current, _lines(spark, tables_dir))
     return walkforward.inplay_over_probability(current, materialize(totals_vs_line))
 
 
 def over_under_edges(spark, tables_dir):
     columns = [*FEATURE_INPUT, "post_home_score", "post_away_score"]
-    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
+    current = materialize(current_pitches(_versions(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
     totals_vs_line = lines.game_totals_vs_line(current, _lines(spark, tables_dir))
     return edges.over_under_edges(current, totals_vs_line)
 
@@ -407,7 +420,7 @@ def feature_lookahead_audit(spark, tables_dir):
 
 def pregame_features(spark, tables_dir):
     columns = [*FEATURE_INPUT, "player_name", "p_throws"]
-    current = materialize(current_pitches(_pitches(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
+    current = materialize(current_pitches(_versions(spark, tables_dir).select(*columns, "updated_at")).drop("updated_at"))
     return pregame.pregame_features(current, _lines(spark, tables_dir))
 
 
@@ -453,7 +466,7 @@ def merge_pitch_versions(spark, tables_dir):
 
 
 def append_game_features(spark, tables_dir, first=None, last=None):
-    raw = _pitches(spark, tables_dir).select(*FEATURE_INPUT, "updated_at")
+    raw = _versions(spark, tables_dir).select(*FEATURE_INPUT, "updated_at")
     return stored.append_game_features(spark, raw, _store(spark, "features"), first, last)
 
 

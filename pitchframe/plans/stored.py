@@ -33,7 +33,7 @@ from pitchframe.functions.columns import XBA
 from pitchframe.operators import batting, lines, players, trailing, validation
 from pitchframe.operators.games import HEADER_COLUMNS
 from pitchframe.operators.trailing import FEATURE_COLUMNS
-from pitchframe.operators.versions import current_pitches
+from pitchframe.operators.versions import current_pitches, mark_current
 from pitchframe.session import discard, materialize
 from pitchframe.sources.storage import (DAY, append_keyed, days_of, exists, mark, merge_days,
                                         overwrite_partitions, read_report, read_stored, remove_own,
@@ -103,6 +103,14 @@ def merge_pitch_versions(spark: SparkSession, source: str, store: str) -> DataFr
     return _stored_pitches(spark, f"{store}/current_pitches")
 
 
+def current_versions(spark: SparkSession, store: str) -> DataFrame | None:
+    """The stored ``current_pitches`` for reports, marked so that no version is chosen
+    from it again, or None when there is no such table."""
+    path = f"{store.rstrip('/')}/current_pitches"
+    kept = read_stored(spark, path) if exists(spark, path) else None
+    return None if kept is None else mark_current(kept.select(*PITCH_COLUMNS))
+
+
 # --- batter-day table ----------------------------------------------------------
 
 def refresh_batter_daily(spark: SparkSession, source: str, store: str, register: DataFrame,

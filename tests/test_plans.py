@@ -8,10 +8,14 @@ import datetime as dt
 import pytest
 
 from pitchframe.operators import scans
-from pitchframe.plans import jobs
+from pitchframe.plans import jobs, stored
 from pitchframe.sources.tables import read_pitches
 
 
+def rows_of(df) -> list:
+    return sorted(map(repr, df.select(sorted(df.columns)).collect()))
+
+
 def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -76,3 +80,19 @@ def test_current_pitches_serve_aggregates_by_game(spark, tables):
     """Versions are chosen with whole games in a partition, which the results by game reuse."""
     plan = executed(jobs.game_results(spark, tables))
     assert plan.count("Exchange ") == 1
+
+
+def test_reports_read_the_stored_current_pitches(spark, tables, scratch):
+    """Beside a stored table of current versions, reports choose none themselves and
+    read only the days they are about; their rows stay the same."""
+    store = f"{scratch}/reports"
+    stored.merge_pitch_versions(spark, f"{tables}/pitches.parquet", store)
+    team, day = scans.latest_game_team_day(read_pitches(spark, tables))
+    reports = [(jobs.batter_daily_line, {}), (jobs.season_pitching, {}), (jobs.scan_team_day, {"team": team, "day": day}),
+               (jobs.team_day_features, {"team": team, "day": day})]
+    for report, parameters in reports:
+        got = report(spark, store, **parameters)
+        assert rows_of(got) == rows_of(report(spark, tables, **parameters))
+    plan = optimized(jobs.scan_team_day(spark, store, team, day))
+    assert "Window" not in plan and "Exchange" not in plan
+    assert f"PartitionFilters: [isnotnull(game_date#" in plan and f"= {day.isoformat()})" in plan
