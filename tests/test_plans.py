@@ -70,12 +70,6 @@ def test_game_features_plan_shape(spark, tables):
         assert bad not in plan
 
 
-def test_trailing_form_joins_no_ranges(spark, tables):
-    """Form is read with one frame per player: history meets no game in a join."""
-    plan = optimized(jobs.batter_trailing_form(spark, tables))
-    assert "Window" in plan and "Join" not in plan
-
-
 def test_current_pitches_serve_aggregates_by_game(spark, tables):
     """Versions are chosen with whole games in a partition, which the results by game reuse."""
     plan = executed(jobs.game_results(spark, tables))

@@ -43,9 +43,9 @@ def test_no_information_from_game_day_or_later(current):
     assert rows_of(a) == rows_of(b)
 
 
-def test_frame_equals_plain_range_join(current):
-    """One frame per player gives what joining every game with its window's pitches
-    gives, also for a repeated game and for players that are unknown or have no history."""
+def test_trailing_window_equals_plain_range_join(current):
+    """Day histories give what joining every game with its window's pitches gives, also
+    for players that are unknown or have no history."""
     targets = trailing.lineups_with_dates(current).select(
         "game_pk", "side", F.col("batter").alias("player"), F.col("game_date").alias("as_of"))
     odd = targets.limit(1)
