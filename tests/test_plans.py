@@ -76,6 +76,12 @@ def test_current_pitches_serve_aggregates_by_game(spark, tables):
     assert plan.count("Exchange ") == 1
 
 
+def test_partitions_of_whole_games_are_not_merged(spark, tables):
+    """Their number is given, so that tasks do not sort more rows than it allows."""
+    for report in [jobs.approx_batters_faced(spark, tables)]:
+        assert "REPARTITION_BY_NUM" in executed(report)
+
+
 def test_reports_read_the_stored_current_pitches(spark, tables, scratch):
     """Beside a stored table of current versions, reports choose none themselves and
     read only the days they are about; their rows stay the same."""
