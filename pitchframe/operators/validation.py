@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
+from pitchframe.operators.versions import whole_games
 
 REQUIRED = ["game_pk", "game_date", "batter", "pitcher", "at_bat_number", "pitch_number",
             "updated_at"]
@@ -42,9 +43,14 @@ def with_reason(pitches: DataFrame) -> DataFrame:
     return pitches.withColumn("reason", rejection_reason())
 
 
+def valid_rows(pitches: DataFrame) -> DataFrame:
+    """Every valid row, repeats included."""
+    return pitches.where(rejection_reason().isNull())
+
+
 def valid_pitches(pitches: DataFrame) -> DataFrame:
     """Distinct valid rows; different versions of a pitch all stay."""
-    return pitches.where(rejection_reason().isNull()).dropDuplicates()
+    return valid_rows(pitches).dropDuplicates()
 
 
 def rejected_pitches(pitches: DataFrame) -> DataFrame:
@@ -62,17 +68,21 @@ def game_feed_gaps(pitches: DataFrame) -> DataFrame:
     what it lacks: numbers missing among at-bats and among their pitches, and
     at-bats whose current pitches hold no result.
 
-    A game has a few hundred pitches, so its rows are brought together once and
-    then summed step by step: versions, pitches, at-bats, game."""
-    versions = (pitches.select("game_pk", "at_bat_number", "pitch_number", "updated_at", "events").repartition("game_pk")
-                .groupBy("game_pk", "at_bat_number", "pitch_number", "updated_at")
-                .agg(F.count(F.lit(1)).alias("rows"), (F.count("events") > 0).alias("ended")))
-    single = versions.groupBy("game_pk", "at_bat_number", "pitch_number").agg(
-        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"), F.max_by("ended", "updated_at").alias("ended"))
-    at_bats = single.groupBy("game_pk", "at_bat_number").agg(
-        F.sum("rows").alias("rows"), F.sum("versions").alias("versions"), F.count(F.lit(1)).alias("pitches"),
-        F.count_if(F.col("versions") > 1).alias("corrected"), F.max("ended").alias("ended"),
-        (F.greatest(F.max("pitch_number"), F.lit(0)) - F.count_if(F.col("pitch_number") > 0)).alias("missing"))
+    Each game's rows are brought together and sorted once. Among the rows of its pitch,
+    each then shows whether it begins a version and whether it is the current one.
+    Memory holds the sorted rows and the sums of at-bats."""
+    of_pitch = Window.partitionBy("game_pk", "at_bat_number", "pitch_number").orderBy("updated_at", "ended")
+    version, first, current = F.struct("updated_at"), F.lag(F.lit(True)).over(of_pitch).isNull(), F.lead(F.lit(True)).over(of_pitch).isNull()
+    rows = (whole_games(pitches.select("game_pk", "at_bat_number", "pitch_number", "updated_at",
+                                       F.col("events").isNotNull().alias("ended")))
+            .select("game_pk", "at_bat_number", "pitch_number", "ended", first.alias("first"), current.alias("current"),
+                    (~F.lag(version).over(of_pitch).eqNullSafe(version)).alias("new_version"),
+                    (~F.first(version).over(of_pitch).eqNullSafe(version)).alias("later_version")))
+    at_bats = rows.groupBy("game_pk", "at_bat_number").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("new_version").alias("versions"), F.count_if("first").alias("pitches"),
+        F.count_if(F.col("current") & F.col("later_version")).alias("corrected"),
+        F.max(F.col("current") & F.col("ended")).alias("ended"),
+        (F.greatest(F.max("pitch_number"), F.lit(0)) - F.count_if(F.col("first") & (F.col("pitch_number") > 0))).alias("missing"))
     return at_bats.groupBy("game_pk").agg(
         F.sum("rows").alias("delivered_rows"), (F.sum("rows") - F.sum("versions")).alias("repeated_rows"),
         F.sum("pitches").alias("pitches"), F.sum("corrected").alias("corrected_pitches"),

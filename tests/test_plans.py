@@ -78,7 +78,8 @@ def test_current_pitches_serve_aggregates_by_game(spark, tables):
 
 def test_partitions_of_whole_games_are_not_merged(spark, tables):
     """Their number is given, so that tasks do not sort more rows than it allows."""
-    for report in (jobs.approx_batters_faced(spark, tables), jobs.pitch_outcome_levels(spark, tables)):
+    for report in (jobs.approx_batters_faced(spark, tables), jobs.pitch_outcome_levels(spark, tables),
+                   jobs.game_feed_gaps(spark, tables)):
         assert "REPARTITION_BY_NUM" in executed(report)
 
 
