@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from pitchframe.operators import scans
+from pitchframe.operators import scans, versions
 from pitchframe.plans import jobs, stored
 from pitchframe.sources.tables import read_pitches
 
@@ -83,6 +83,23 @@ def test_partitions_of_whole_games_are_not_merged(spark, tables):
         assert "REPARTITION_BY_NUM" in executed(report)
 
 
+def test_stored_days_are_combined_and_written_with_one_shuffle(spark, tables, monkeypatch):
+    plans = []
+
+    def watched(rows, key):
+        latest = versions.latest_versions(rows, key)
+        plans.append(executed(latest))
+        return latest
+
+    monkeypatch.setattr(stored, "latest_versions", watched)
+    made = [jobs.land_pitches]
+    for job in made:
+        assert job(spark, tables).count() > 0
+    assert len(plans) == len(made)
+    for plan in plans:
+        assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(game_date" in plan
+
+
 def test_reports_read_the_stored_current_pitches(spark, tables, scratch):
     """Beside a stored table of current versions, reports choose none themselves and
     read only the days they are about; their rows stay the same."""
