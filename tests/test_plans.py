@@ -92,7 +92,7 @@ def test_stored_days_are_combined_and_written_with_one_shuffle(spark, tables, mo
         return latest
 
     monkeypatch.setattr(stored, "latest_versions", watched)
-    made = [jobs.land_pitches]
+    made = [jobs.land_pitches, jobs.pitch_quarantine]
     for job in made:
         assert job(spark, tables).count() > 0
     assert len(plans) == len(made)
