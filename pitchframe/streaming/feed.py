@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchframe.operators.versions import current_pitches
+from pitchframe.operators.versions import latest_versions
 from pitchframe.sources.storage import DAY, keep_days, merge_days, remove_own
 from pitchframe.sources.tables import PITCH_KEY, PITCH_SCHEMA, typed_pitch_columns
 
@@ -74,7 +74,7 @@ def merge_versions(batch: DataFrame, number: int, store: str) -> list:
     """Merge a batch into ``current_pitches`` below ``store`` and return the days
     that got a new version. Versions of a pitch share its day."""
     return merge_days(batch, f"{store}/current_pitches", version_staging(store, number),
-                      current_pitches, newer_versions)
+                      lambda rows: latest_versions(rows, [DAY, *PITCH_KEY]), newer_versions)
 
 
 def report_keeper(store: str, name: str, report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:

@@ -10,6 +10,7 @@ import pytest
 from pitchframe.operators import scans, versions
 from pitchframe.plans import jobs, stored
 from pitchframe.sources.tables import read_pitches
+from pitchframe.streaming import feed
 
 
 def rows_of(df) -> list:
@@ -92,7 +93,8 @@ def test_stored_days_are_combined_and_written_with_one_shuffle(spark, tables, mo
         return latest
 
     monkeypatch.setattr(stored, "latest_versions", watched)
-    made = [jobs.land_pitches, jobs.pitch_quarantine]
+    monkeypatch.setattr(feed, "latest_versions", watched)
+    made = [jobs.land_pitches, jobs.pitch_quarantine, jobs.merge_pitch_versions]
     for job in made:
         assert job(spark, tables).count() > 0
     assert len(plans) == len(made)
