@@ -94,7 +94,7 @@ def test_stored_days_are_combined_and_written_with_one_shuffle(spark, tables, mo
 
     monkeypatch.setattr(stored, "latest_versions", watched)
     monkeypatch.setattr(feed, "latest_versions", watched)
-    made = [jobs.land_pitches, jobs.pitch_quarantine, jobs.merge_pitch_versions]
+    made = [jobs.land_pitches, jobs.pitch_quarantine, jobs.merge_pitch_versions, jobs.refresh_batter_daily]
     for job in made:
         assert job(spark, tables).count() > 0
     assert len(plans) == len(made)
