@@ -16,6 +16,7 @@ from pitchframe.functions.columns import XBA
 from pitchframe.operators.games import game_headers
 from pitchframe.operators.trailing import (FEATURE_COLUMNS, _form_ctes, features_of, game_features, lineups_with_dates,
                                            starters_with_dates, trailing_window)
+from pitchframe.operators.versions import whole_games
 from pitchframe.session import materialize
 from pitchframe.sources.tables import PITCH_KEY
 
@@ -28,15 +29,24 @@ def game_starts(deliveries: DataFrame) -> DataFrame:
 
 
 def known_versions(pitches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """All delivered versions that were ever the latest known of their pitch, with
-    ``known_from`` and ``known_to``, null for good. A game that begins after the one
-    and no later than the other knows this version."""
-    first = deliveries.groupBy(*PITCH_KEY, "updated_at").agg(F.min("published_at").alias("known_from"))
-    versions = pitches.dropDuplicates([*PITCH_KEY, "updated_at"]).join(first, [*PITCH_KEY, "updated_at"])
+    """All versions that were ever the latest known of their pitch, with ``known_from``
+    and ``known_to``, null for good. A game that begins after the one and no later than
+    the other knows this version. ``final`` marks the latest version of a pitch, which is
+    kept even when no delivery has it, with a null ``known_from``.
+
+    Pitches and deliveries of a game are brought together once, for all steps."""
+    version = [*PITCH_KEY, "updated_at"]
+    rows = pitches.select(*version, F.struct(*[c for c in pitches.columns if c not in version]).alias("pitch")).unionByName(
+        deliveries.select(*version, "published_at"), allowMissingColumns=True)
+    versions = whole_games(rows).groupBy(*version).agg(
+        F.min("published_at").alias("known_from"), F.any_value("pitch", True).alias("pitch")).where(F.col("pitch").isNotNull())
+    # Versions without a delivery come first and count for nothing here.
     arrival = Window.partitionBy(*PITCH_KEY).orderBy("known_from", "updated_at")
-    newest = F.max("updated_at").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
-    current = versions.withColumn("_newest", newest).where(F.col("_newest").isNull() | (F.col("updated_at") > F.col("_newest")))
-    return current.withColumn("known_to", F.lead("known_from").over(arrival)).drop("_newest")
+    newest = F.max(F.when(F.col("known_from").isNotNull(), F.col("updated_at"))).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    final = F.col("updated_at") == F.max("updated_at").over(Window.partitionBy(*PITCH_KEY))
+    known = F.col("known_from").isNotNull() & (F.col("_newest").isNull() | (F.col("updated_at") > F.col("_newest")))
+    kept = versions.withColumns({"_newest": newest, "final": final}).where(known | F.col("final"))
+    return kept.select(*version, "pitch.*", "final", "known_from", F.lead("known_from").over(arrival).alias("known_to"))
 
 
 def known_days(versions: DataFrame, starts: DataFrame, player: str) -> DataFrame:
@@ -63,14 +73,15 @@ def known_days(versions: DataFrame, starts: DataFrame, player: str) -> DataFrame
     return pa.unionByName(values, allowMissingColumns=True)
 
 
-def feature_lookahead_audit(current: DataFrame, pitches: DataFrame, deliveries: DataFrame) -> DataFrame:
+def feature_lookahead_audit(pitches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``game_pk, feature, game_date, known_value, final_value`` where the feature from
     what had been delivered before the game differs from the final one.
 
     Starters and lineups are those of the final table; games without a delivery have
     no row."""
+    stored = materialize(known_versions(pitches, deliveries))
+    current, versions = stored.where("final"), stored.where(F.col("known_from").isNotNull())
     starts = materialize(game_headers(current).join(game_starts(deliveries), "game_pk"))
-    versions = materialize(known_versions(pitches, deliveries))
     known = (F.coalesce(F.col("known_from") < F.col("begins"), F.lit(True))
              & F.coalesce(F.col("begins") <= F.col("known_to"), F.lit(True)))
 
