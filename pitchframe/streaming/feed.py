@@ -77,15 +77,15 @@ def merge_versions(batch: DataFrame, number: int, store: str) -> list:
                       lambda rows: latest_versions(rows, [DAY, *PITCH_KEY]), newer_versions)
 
 
-def report_keeper(store: str, name: str, report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A batch function that keeps ``{store}/{name}`` equal to ``report`` over the
-    current version of every pitch. The report's rows depend on one day each; those
+def report_keeper(store: str, table: str, report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A batch function that keeps the stored ``table`` equal to ``report`` over the
+    current version of every pitch, which it keeps below ``store``. The report's rows depend on one day each; those
     of a day that no longer has any go."""
     def take(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         days = merge_versions(batch, number, store)
         if days:
             current = spark.read.parquet(f"{store}/current_pitches").where(F.col(DAY).isin(days))
-            keep_days(report(current.select(*batch.columns)), days, f"{store}/{name}")
+            keep_days(report(current.select(*batch.columns)), days, table)
             remove_own(spark, version_staging(store, number))
     return take

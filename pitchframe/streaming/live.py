@@ -59,7 +59,7 @@ def start_view(spark: SparkSession, view: str, source: str, store: str, processi
     ``processing_time=None`` it takes every file present and stops."""
     report, inputs, _ = VIEWS[view]
     stream = pitch_stream(spark, source).select(*PITCH_KEY, DAY, "updated_at", *inputs)
-    return follow(stream, f"{store}/{view}/_checkpoint", report_keeper(f"{store}/{view}", "view", report),
+    return follow(stream, f"{store}/{view}/_checkpoint", report_keeper(f"{store}/{view}", f"{store}/{view}/view", report),
                   processing_time)
 
 

@@ -14,11 +14,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import oracle
+from pitchframe.functions.columns import XBA
 from pitchframe.operators import batting, validation, versions
 from pitchframe.operators.versions import current_pitches
 from pitchframe.plans import jobs, stored
 from pitchframe.sources import storage
-from pitchframe.sources.tables import PITCH_COLUMNS, PITCH_SCHEMA, SCHEMAS, read_table, typed_pitch_columns
+from pitchframe.sources.tables import PITCH_COLUMNS, PITCH_KEY, PITCH_SCHEMA, SCHEMAS, read_table, typed_pitch_columns
 
 
 def rows_of(df):
@@ -194,6 +195,9 @@ def test_refresh_batter_daily_batches(spark, data_root, raw):
     expected = batting.batter_daily_table(current_pitches(typed_pitch_columns(raw)), register,
                                           stints)
     assert rows_of(got) == rows_of(expected)
+    # Of the pitches, only what the table needs is kept.
+    kept = spark.read.parquet(f"{store}/batter_daily_pitches/current_pitches")
+    assert set(kept.columns) == {*PITCH_KEY, "game_date", "updated_at", "batter", XBA}
     # A batch of repeats changes no day, so the table's files stay.
     files = sorted(glob.glob(f"{store}/batter_daily/*/*.parquet"))
     write_file(raw.limit(300), folder, "4.parquet")
