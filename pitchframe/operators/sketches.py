@@ -7,7 +7,7 @@ is bounded by the sketch size, not by how many pitches a hot pitcher threw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import XBA, season_of
@@ -87,39 +87,29 @@ def trailing_form_windows(current: DataFrame, windows: tuple[int, ...] = FORM_DA
     """Approximate median xBA of every game's starters and batters over several
     windows before it: ``game_pk, side, role, player, days, n_xba, xba``.
 
-    Each player's days are merged into blocks of 1, 2, 4, ... days that hold one
-    sketch and its exact count. Any window is made of at most two blocks of each
-    length, so a year costs a target no more than a dozen small rows and history is
-    read once for all windows."""
-    levels = max(windows).bit_length()
+    A player's values of a day are one sketch with its exact count, and a window merges
+    those of its days. The days of a player are in one partition, as many as the calendar
+    has, so no sketch is sent to the games that use it."""
     roles = F.explode(F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("player"))
                                 for role in ("pitcher", "batter")])).alias("r")
-    days = (current.where(F.col(XBA).isNotNull()).select(roles, F.unix_date("game_date").alias("day"), XBA)
-            .groupBy("r.role", "r.player", "day")
-            .agg(F.kll_sketch_agg_double(F.col(XBA), F.lit(k)).alias("sketch"), F.count(F.lit(1)).alias("n")))
-    each_level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
-    blocks = (days.select("*", each_level).groupBy("role", "player", "level", F.expr("shiftright(day, level)").alias("block"))
-              .agg(F.kll_merge_agg_double(F.col("sketch"), F.lit(k)).alias("sketch"), F.sum("n").alias("n")))
-    starters = starters_with_dates(current).select("game_pk", "game_date", "side", F.lit("pitcher").alias("role"),
-                                                   F.col("pitcher").alias("player"))
-    lineups = lineups_with_dates(current).select("game_pk", "game_date", "side", F.lit("batter").alias("role"),
-                                                 F.col("batter").alias("player"))
-    as_of = F.unix_date("game_date")
-    targets = (starters.unionByName(lineups)
-               .select("*", F.explode(F.array(*map(F.lit, windows))).alias("days"))
-               .select("game_pk", "side", "role", "player", "days", each_level, (as_of - F.col("days")).alias("first"),
-                       as_of.alias("end"))
-               # Blocks of this length that begin at or after the first day and end before the last.
-               .withColumn("low", F.expr("shiftright(first + shiftleft(1, level) - 1, level)"))
-               .withColumn("high", F.expr("shiftright(end, level)")))
-    # An odd first or last block has no longer one that holds it within the window.
-    needed = F.when(F.col("low") < F.col("high"), F.array_compact(F.array(
-        F.when(F.col("low") % 2 != 0, F.col("low")), F.when(F.col("high") % 2 != 0, F.col("high") - 1))))
-    keys = ["game_pk", "side", "role", "player", "days"]
-    # Every target keeps a row, so that players without history stay.
-    pieces = targets.select(*keys, "level", F.explode_outer(F.array_distinct(needed)).alias("block"))
-    return (pieces.join(blocks, ["role", "player", "level", "block"], "left").groupBy(*keys)
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_xba"),
-                 F.kll_merge_agg_double(F.col("sketch"), F.lit(k)).alias("sketch"))
-            .select(*keys, "n_xba", F.when(F.col("n_xba") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
-                    .alias("xba")))
+    day = F.unix_date("game_date").alias("day")
+    keys = ["role", "player", "day"]
+    history = (current.where(F.col(XBA).isNotNull()).select(roles, day, XBA).select("r.*", "day", XBA)
+               .dropna(subset=keys).groupBy(*keys)
+               .agg(F.kll_sketch_agg_double(F.col(XBA), F.lit(k)).alias("sketch"), F.count(F.lit(1)).alias("n")))
+    starters = starters_with_dates(current).select("game_pk", "side", F.lit("pitcher").alias("role"), F.col("pitcher").alias("player"), day)
+    lineups = lineups_with_dates(current).select("game_pk", "side", F.lit("batter").alias("role"), F.col("batter").alias("player"), day)
+    games = (starters.unionByName(lineups).groupBy(*keys)
+             .agg(F.collect_list(F.struct("game_pk", "side")).alias("games")))
+
+    def form(days: int) -> Column:
+        before = Window.partitionBy("role", "player").orderBy("day").rangeBetween(-days, -1)
+        return F.struct(F.lit(days).alias("days"), F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long").alias("n_xba"),
+                        F.kll_merge_agg_double(F.col("sketch"), F.lit(k)).over(before).alias("sketch"))
+
+    forms = (history.unionByName(games, allowMissingColumns=True).select("role", "player", "games", F.array(*map(form, windows)).alias("forms"))
+             .where(F.col("games").isNotNull()).select("role", "player", "games", F.explode("forms").alias("form"))
+             .select("role", "player", "games", "form.days", "form.n_xba",
+                     F.when(F.col("form.n_xba") > 0, F.kll_sketch_get_quantile_double("form.sketch", F.lit(0.5))).alias("xba")))
+    return (forms.select("*", F.explode("games").alias("game"))
+            .select("game.game_pk", "game.side", "role", "player", "days", "n_xba", "xba"))

@@ -116,3 +116,8 @@ def test_reports_read_the_stored_current_pitches(spark, tables, scratch):
     plan = optimized(jobs.scan_team_day(spark, store, team, day))
     assert "Window" not in plan and "Exchange" not in plan
     assert f"PartitionFilters: [isnotnull(game_date#" in plan and f"= {day.isoformat()})" in plan
+
+
+def test_trailing_windows_are_merged_where_the_days_are(spark, tables):
+    """Sketches stay in their player's partition instead of going to every game."""
+    assert "Join" not in optimized(jobs.trailing_form_windows(spark, tables))
