@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.columns import dated_plate_appearance, plate_appearance, rounded_ratio
 from pitchframe.operators.versions import CURRENT_PITCHES_CTE as _CUR
 from pitchframe.operators.players import lookup_player_sql
+from pitchframe.session import shuffle_partitions
 
 PAIR = ["pitcher", "batter"]
 TOP_K = 10
@@ -39,10 +40,13 @@ def pitch_outcome_levels(current: DataFrame, levels: list[list[str]] = OUTCOME_L
     group, the others are null. Pitches with a null in any of them are left out, so
     each level has the same total.
 
-    The finest groups are counted first and the levels added up from them, so
-    pitches are read and shuffled once."""
+    The finest groups are counted first, within each game and then over all games, and
+    the levels added up from them. The number of partitions of these groups is given:
+    merged by their compressed bytes, a task would hold millions of groups."""
     names = list(dict.fromkeys(name for level in levels for name in level))
-    finest = current.dropna(subset=names).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    by_game = current.dropna(subset=names).groupBy(*dict.fromkeys(["game_pk", *names])).agg(F.count(F.lit(1)).alias("n"))
+    finest = (by_game.repartition(shuffle_partitions(current.sparkSession), *names)
+              .groupBy(*names).agg(F.sum("n").alias("n")))
     rows = F.explode(F.array(*[F.struct(F.lit(", ".join(level)).alias("level"), *[
         (F.col(n) if n in level else F.lit(None).cast(current.schema[n].dataType)).alias(n) for n in names])
         for level in levels])).alias("g")

@@ -118,6 +118,11 @@ def test_reports_read_the_stored_current_pitches(spark, tables, scratch):
     assert f"PartitionFilters: [isnotnull(game_date#" in plan and f"= {day.isoformat()})" in plan
 
 
+def test_outcome_levels_count_groups_in_a_given_number_of_partitions(spark, tables):
+    """Neither the pitches of games nor the finest groups are merged into larger tasks."""
+    assert executed(jobs.pitch_outcome_levels(spark, tables)).count("REPARTITION_BY_NUM") == 2
+
+
 def test_trailing_windows_are_merged_where_the_days_are(spark, tables):
     """Sketches stay in their player's partition instead of going to every game."""
     assert "Join" not in optimized(jobs.trailing_form_windows(spark, tables))
