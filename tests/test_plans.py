@@ -9,7 +9,8 @@ import pytest
 
 from pitchframe.operators import scans, versions
 from pitchframe.plans import jobs, stored
-from pitchframe.sources.tables import read_pitches
+from pitchframe.sources import storage
+from pitchframe.sources.tables import STEADY_PITCH_COLUMNS, read_pitches
 from pitchframe.streaming import feed
 
 
@@ -102,6 +103,14 @@ def test_stored_days_are_combined_and_written_with_one_shuffle(spark, tables, mo
         assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(game_date" in plan
 
 
+def test_columns_that_repeat_are_shuffled_side_by_side(spark, tables):
+    """Whole pitches compress better so; none of their columns is lost."""
+    pitches = read_pitches(spark, tables)
+    columns = storage.by_day(pitches).columns
+    assert sorted(columns) == sorted(pitches.columns)
+    assert set(columns[:len(STEADY_PITCH_COLUMNS)]) == set(STEADY_PITCH_COLUMNS)
+
+
 def test_reports_read_the_stored_current_pitches(spark, tables, scratch):
     """Beside a stored table of current versions, reports choose none themselves and
     read only the days they are about; their rows stay the same."""
